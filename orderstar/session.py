@@ -1,26 +1,31 @@
-"""A Spark session with the settings that suit the jobs of this library."""
+"""Spark sessions with the settings that suit the jobs of this library.
+
+Any other session gives the same results, so an application that has its own can keep it.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The jobs give the same results without these. They only make them faster.
-TUNING = {
-    # Split a skewed join even where that costs a shuffle, so that no stage waits for one task.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+# Recording the Python call site of every expression makes wide plans slow to build.
+_QUICK_PLANS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+_ON_ONE_MACHINE = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "8",
 }
 
 
+def submitted_session() -> SparkSession:
+    """The session of an application whose master and sizing come from `spark-submit`."""
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.config(map=_QUICK_PLANS).getOrCreate()
+
+
 def local_session(
     cores: int | str = "*", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on this machine, without the web UI. `settings` override the defaults."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
-    }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("orderstar")
-    return builder.config(map={**TUNING, **defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_QUICK_PLANS, **_ON_ONE_MACHINE, **(settings or {})}).getOrCreate()

@@ -10,6 +10,8 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstar.sources.files import resolve
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -39,7 +41,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        file_system, path = _resolve(spark.sparkContext, folder)
+        file_system, path = resolve(spark.sparkContext, folder)
         file_system.delete(path, True)
 
 
@@ -57,13 +59,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
     """A new subfolder that belongs to this application alone and goes away with it."""
     folder = f"{shared_folder}/orderstar-{uuid4().hex}"
-    file_system, path = _resolve(context, folder)
+    file_system, path = resolve(context, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
-
-
-def _resolve(context: SparkContext, folder: str):
-    """The Hadoop file system and path of `folder`."""
-    path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

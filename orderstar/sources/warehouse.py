@@ -2,15 +2,18 @@
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstar.sources.files import read_texts, write_text
 from orderstar.sources.scratch import scratch_path
 
 _STAGED = "__staged"
 _RETIRED = "__retired"
+_DEFINITION_FILE = "_definition.sql"
 
 
 class Warehouse:
@@ -18,24 +21,29 @@ class Warehouse:
 
     A table is replaced by writing its successor under another name and then swapping the two, so
     a job can read the table it replaces, and a stop at any point leaves a complete version.
-    Each table should have one writer at a time. Tables outlive the session if its catalog does,
-    as a Hive metastore's will.
+    Each table should have one writer at a time.
+
+    Without a metastore, Spark forgets its tables when the application ends. Opening the same
+    location again brings them back, from the definition that each keeps in its folder.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = _identifier(name)
+        if spark.catalog.databaseExists(name):
+            return
         if location is None:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :uri", {"uri": location})
+        self._register_stored_tables()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in scratch space, for trying a job out."""
         return cls(spark, f"scratch_{uuid4().hex}", scratch_path(spark, "warehouse"))
 
-    @property
+    @cached_property
     def location(self) -> str:
         """The folder that holds the tables."""
         return dict(self.spark.sql(f"DESCRIBE DATABASE {self.name}").collect())["Location"]
@@ -117,11 +125,32 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def _create(self, table: str, schema: str, partition_by: Sequence[str]) -> None:
-        statement = f"CREATE TABLE {self.qualified(table)} ({schema}) USING parquet"
+        definition = f"({schema}) USING parquet"
         if partition_by:
-            statement += " OPTIONS (partitionOverwriteMode 'dynamic')"
-            statement += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
-        self.spark.sql(statement)
+            definition += " OPTIONS (partitionOverwriteMode 'dynamic')"
+            definition += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} {definition}")
+        path = f"{self.location}/{table.lower()}/{_DEFINITION_FILE}"
+        write_text(self.spark.sparkContext, path, definition)
+
+    def _register_stored_tables(self) -> None:
+        stored = read_texts(self.spark.sparkContext, f"{self.location}/*/{_DEFINITION_FILE}")
+        if not stored:
+            return
+        # Spark creates a managed table only in an empty folder, so each starts out elsewhere.
+        self._relocate(f"DATABASE {self.name}", scratch_path(self.spark, "empty"))
+        try:
+            for path, definition in stored.items():
+                name = self.qualified(path.split("/")[-2])
+                self.spark.sql(f"CREATE TABLE {name} {definition}")
+                self._relocate(f"TABLE {name}", path.removesuffix(f"/{_DEFINITION_FILE}"))
+                if "PARTITIONED BY" in definition:
+                    self.spark.catalog.recoverPartitions(name)
+        finally:
+            self._relocate(f"DATABASE {self.name}", self.location)
+
+    def _relocate(self, target: str, location: str) -> None:
+        self.spark.sql(f"ALTER {target} SET LOCATION :uri", {"uri": location})
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool = False) -> None:
         name = self.qualified(table)

@@ -28,6 +28,7 @@ def append_stream(
     rows: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each row of a stream to `table` exactly once."""
+    warehouse.create(table, rows.schema.toDDL())
     with _state_defaults(warehouse.spark):
         writer = _writer(rows, warehouse, table, interval)
         return writer.toTable(warehouse.qualified(table), format="parquet")
