@@ -1,16 +1,19 @@
 """Joins that broadcast only behind a size check and spread hot keys otherwise."""
 
+import re
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.rules import any_null
 from orderstar.sources.scratch import materialize
 
-# So many of the most frequent keys are salted. Any other key has under 0.2% of the rows.
-HOT_KEYS = 500
+# So many of the most frequent keys are salted. Any other key has under 0.1% of the rows.
+HOT_KEYS = 1000
+# The hot keys share this many salts per shuffle partition, enough for hashing to even them out.
+SALTS_PER_PARTITION = 128
 
 JoinType = Literal["inner", "left"]
 
@@ -33,6 +36,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session of `rows` shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_lookups(rows: DataFrame, *lookups: Lookup, how: JoinType = "inner") -> DataFrame:
     """Add the columns of each lookup to `rows`, where one key may hold a large share of them.
 
@@ -80,20 +88,27 @@ def missing_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At most `HOT_KEYS` rows, written out so that both sides of a join see the same ones."""
+    """The `HOT_KEYS` most frequent keys, each with a number of `_salts` that fits its share.
+
+    They are written out so that both sides of a join see the same ones.
+    """
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     counts = rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("_rows"))
     hottest = counts.where("_rows > 1").orderBy(F.desc("_rows")).limit(HOT_KEYS)
-    return materialize(hottest.select(*keys, F.lit(True).alias("_hot")))
+    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
+    return materialize(hottest.select(*keys, F.ceil(share * salts).alias("_salts")))
 
 
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: DataFrame, how: JoinType
 ) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.col("_hot")
-    # The input partition as the salt splits even exact copies, and is the same in a retried task.
-    salt = F.when(hot | any_null(keys), F.spark_partition_id() % salts).otherwise(0)
+    # The input partition splits even exact copies. Floating-point columns are left out because a
+    # retried task has to deal its rows as before, and a recomputed sum can differ in the last bit.
+    exact = (column for column, kind in rows.dtypes if not re.search("double|float|map", kind))
+    scatter = F.xxhash64(F.spark_partition_id(), *exact)
+    salts = F.coalesce("_salts", F.lit(1))
+    salt = F.when(any_null(keys), scatter).otherwise(F.pmod(scatter, salts))
     salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    all_salts = F.explode(F.sequence(F.lit(0), salts - 1))
     copied = table.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", all_salts)
-    return salted.drop("_hot").join(copied.drop("_hot"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ class Warehouse:
     @cached_property
     def location(self) -> str:
         """The folder that holds the tables."""
-        return dict(self.spark.sql(f"DESCRIBE DATABASE {self.name}").collect())["Location"]
+        return unquote(self.spark.catalog.getDatabase(self.name).locationUri)
 
     def use(self) -> None:
         """Make this the session's current database, so that SQL can use bare table names."""

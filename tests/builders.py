@@ -4,13 +4,16 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.schema import FEED_SCHEMA, ORDER_SCHEMA, STAR_SCHEMAS
+from orderstar.sources.warehouse import Warehouse
 from orderstar.star.model import Star
 
 _PLAIN_TYPES = {
@@ -133,6 +136,22 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def fail_on_call(
+    warehouse: Warehouse, method: str, table: str | None = None, number: int = 1
+) -> Iterator[None]:
+    """Raise `Outage` instead of the `number`-th call of `method`, for `table` if one is given."""
+    original, calls = getattr(warehouse, method), count(1)
+
+    def failing(name: str, *args):
+        if table in (None, name) and next(calls) == number:
+            raise Outage
+        return original(name, *args)
+
+    with patch.object(warehouse, method, failing):
+        yield
+
+
 def _array(values: Sequence, kind: str) -> pa.Array:
     if kind.startswith("decimal"):
         precision, scale = map(int, kind.removeprefix("decimal(").removesuffix(")").split(","))
