@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.aggregates import commonest
 from orderstar.functions.text import without_accents, words
 from orderstar.operators.edit_blocks import one_edit_blocks
-from orderstar.operators.joins import Lookup, join_lookups
+from orderstar.operators.joins import Lookup, join_lookups, spread
 from orderstar.schema import DISH
 from orderstar.sources.scratch import materialize
 from orderstar.star.model import Star
@@ -42,7 +42,7 @@ def match_dish_variants(star: Star) -> DataFrame:
     words is a group of its own. Rank by `group_orders` for a ranking that variants do not split.
     """
     dishes = star.members(DISH)
-    name_words = materialize(_name_words(dishes))
+    name_words = materialize(_name_words(spread(dishes)))
     named = (
         dishes.join(_reduced_names(name_words), "dish_id", "left")
         .join(orders_by(star, "dish_id"), "dish_id", "left")

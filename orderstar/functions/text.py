@@ -26,6 +26,11 @@ def fold_text(rows: DataFrame, columns: Iterable[str] = TEXT_COLUMNS) -> DataFra
     return rows.withColumns({column: folded(column) for column in columns})
 
 
+def folded_columns(columns: Iterable[str]) -> list[Column]:
+    """Some columns of a flat order, under their own names, with the text ones folded."""
+    return [folded(name).alias(name) if name in TEXT_COLUMNS else F.col(name) for name in columns]
+
+
 def is_blank(text: Column | str) -> Column:
     """True for text that is empty or only spaces; false for null, tabs and no-break spaces."""
     return F.rtrim(text).eqNullSafe("")

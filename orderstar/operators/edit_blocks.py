@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.operators.joins import spread
+
 
 def one_edit_blocks(rows: DataFrame, text: str) -> DataFrame:
     """Repeat each row once per `block` that its `text` belongs to.
@@ -16,5 +18,5 @@ def one_edit_blocks(rows: DataFrame, text: str) -> DataFrame:
     head = F.substring(text, 1, F.shiftright(gap, 1))
     tail = F.substr(F.col(text), F.shiftright(gap + 1, 1) + 1)
     block = F.struct(F.xxhash64(head, tail), F.xxhash64(F.lit(1), tail, head))
-    gaps = rows.withColumn("_gap", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    gaps = spread(rows).withColumn("_gap", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
     return gaps.withColumn("block", block).drop("_gap")

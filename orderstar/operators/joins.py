@@ -1,6 +1,5 @@
 """Joins that broadcast only behind a size check and spread hot keys otherwise."""
 
-import re
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
@@ -15,6 +14,8 @@ HOT_KEYS = 1000
 # The hot keys share this many salts per shuffle partition, enough for hashing to even them out.
 SALTS_PER_PARTITION = 128
 
+_EXACT_TYPES = ("int", "bigint", "decimal", "date")
+
 JoinType = Literal["inner", "left"]
 
 
@@ -36,9 +37,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session of `rows` shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Hash `rows` over all shuffle partitions by `columns`, or by all columns.
+
+    Spark sizes tasks by bytes. This is for steps in which few bytes mean much work.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *(columns or rows.columns))
 
 
 def join_lookups(rows: DataFrame, *lookups: Lookup, how: JoinType = "inner") -> DataFrame:
@@ -82,9 +86,18 @@ def prefilter(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def missing_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `batch`, which is unique in `keys`, that no stored row equals in them."""
-    present = prefilter(stored.select(*keys), batch, keys).distinct()
-    return join_null_safe(batch, present, keys, "left_anti")
+    """The distinct combinations of `keys` in `batch` that are not stored; nulls are equal.
+
+    Unlike `subtract`, this combines the copies of a row on both sides before its one shuffle.
+    """
+    present = prefilter(stored.select(*keys), batch, keys).withColumn("_stored", F.lit(True))
+    both = present.union(batch.select(*keys, F.lit(False)))
+    marked = both.groupBy(*keys).agg(F.bool_or("_stored").alias("_stored"))
+    return marked.where("NOT _stored").drop("_stored")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,7 +105,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     They are written out so that both sides of a join see the same ones.
     """
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
+    salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
     counts = rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("_rows"))
     hottest = counts.where("_rows > 1").orderBy(F.desc("_rows")).limit(HOT_KEYS)
     share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
@@ -102,10 +115,10 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: DataFrame, how: JoinType
 ) -> DataFrame:
-    # The input partition splits even exact copies. Floating-point columns are left out because a
-    # retried task has to deal its rows as before, and a recomputed sum can differ in the last bit.
-    exact = (column for column, kind in rows.dtypes if not re.search("double|float|map", kind))
-    scatter = F.xxhash64(F.spark_partition_id(), *exact)
+    # A retried task has to deal its rows as before, so the salt is not random. It comes from the
+    # columns that are exact and narrow, and from the input partition, which parts exact copies.
+    numbers = (column for column, kind in rows.dtypes if kind.startswith(_EXACT_TYPES))
+    scatter = F.xxhash64(F.spark_partition_id(), *numbers)
     salts = F.coalesce("_salts", F.lit(1))
     salt = F.when(any_null(keys), scatter).otherwise(F.pmod(scatter, salts))
     salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt)

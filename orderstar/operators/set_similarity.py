@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.operators.joins import Lookup, join_lookups, shuffle_partitions
+from orderstar.operators.joins import Lookup, join_lookups, spread
 from orderstar.sources.scratch import materialize
 
 # A block of more sets than this is split up, and whatever stays larger is spread over tasks.
@@ -177,6 +177,4 @@ def _tiled_join(
     tiles = F.ceil(F.col(count) / BLOCK_SETS)
     left = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     right = right.withColumn("_tile", F.pmod(F.xxhash64(right_id), tiles)).drop(count)
-    # Few bytes can mean much work here, so a fixed count keeps Spark from merging the partitions.
-    spread = left.repartition(shuffle_partitions(left), key, "_tile")
-    return spread.join(right.hint("merge"), [key, "_tile"]).drop("_tile")
+    return spread(left, key, "_tile").join(right.hint("merge"), [key, "_tile"]).drop("_tile")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.rules import is_loadable
 from orderstar.operators.concurrency import run_together
-from orderstar.operators.joins import missing_from
+from orderstar.operators.joins import missing_from, prefilter
 from orderstar.operators.numbering import number_rows
 from orderstar.quality.losses import refused_rows
 from orderstar.schema import FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS, ORDER_COLUMNS
@@ -31,16 +31,16 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> Star:
     stored = read_star(warehouse).facts
     highest = stored.agg(*(F.max(key).alias(key) for key in ("order_id", *FOREIGN_KEYS))).first()
     last_order_id = highest.order_id or 0
-    orders = feed.where(is_loadable()).select(*ORDER_COLUMNS)
-    run_together(
-        warehouse.spark,
-        # A new member must not take an id that an orphaned fact points to, or it would adopt it.
-        lambda: extend_dimensions(warehouse, orders, reserved=highest.asDict()),
-        lambda: append_new(warehouse, REFUSED_MESSAGES_TABLE, refused_rows(feed), "message_id"),
-    )
     with scratch_scope(warehouse.spark):
+        orders, _ = run_together(
+            warehouse.spark,
+            lambda: materialize(feed.where(is_loadable()).select(*ORDER_COLUMNS)),
+            lambda: append_new(warehouse, REFUSED_MESSAGES_TABLE, refused_rows(feed), "message_id"),
+        )
+        # A new member must not take an id that an orphaned fact points to, or it would adopt it.
+        extend_dimensions(warehouse, orders, reserved=highest.asDict())
         star = read_star(warehouse)
-        arrived = materialize(lookup_fact_keys(orders, star).distinct())
+        arrived = materialize(lookup_fact_keys(orders, star))
         unknown = missing_from(facts_under_first_ids(star), arrived, FACT_CONTENT)
         warehouse.append(FACT_TABLE, number_rows(unknown, "order_id", after=last_order_id))
     merged = read_star(warehouse)
@@ -77,7 +77,8 @@ def insert_facts(warehouse: Warehouse, staged: DataFrame, batch: str) -> DataFra
 
 
 def append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
-    """Append those of `rows` whose unique `key` is not in `table` yet."""
+    """Append those of `rows` whose unique, non-null `key` is not in `table` yet."""
     if warehouse.has(table):
-        rows = missing_from(warehouse.read(table), rows, [key])
+        stored_keys = prefilter(warehouse.read(table).select(key), rows, [key])
+        rows = rows.join(stored_keys, key, "left_anti")
     warehouse.append(table, rows)

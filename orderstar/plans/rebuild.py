@@ -5,17 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.functions.rules import NULL_KEY, is_loadable
-from orderstar.functions.text import fold_text
+from orderstar.functions.rules import UNFIT
 from orderstar.operators.concurrency import run_together
-from orderstar.operators.numbering import number_rows
-from orderstar.quality.cleaning import deduplicate
 from orderstar.quality.losses import refused_orders
-from orderstar.schema import DIMENSIONS, FACT_TABLE, KEY_COLUMNS, ORDER_COLUMNS, Dimension
+from orderstar.schema import DIMENSIONS, FACT_TABLE, Dimension
 from orderstar.sources.scratch import scratch_scope
 from orderstar.sources.warehouse import Warehouse
 from orderstar.star.dimensions import build_dimension
-from orderstar.star.facts import lookup_fact_keys
+from orderstar.star.facts import build_facts
 from orderstar.star.integrity import require_sound_keys
 from orderstar.star.model import Star
 from orderstar.star.storage import publish_star
@@ -32,26 +29,18 @@ def rebuild(warehouse: Warehouse, raw: DataFrame) -> Star:
     All six tables are written and their keys checked while the earlier star is still in service.
     After a stop at any point, running the job again is all the recovery it needs.
     """
+    refused = warehouse.stage(QUARANTINE_TABLE, refused_orders(raw))
     with scratch_scope(warehouse.spark):
-        # Facts hold no text, so orders are compared folded and only members are ever respelled.
-        distinct = deduplicate(fold_text(raw.where(is_loadable()).select(*ORDER_COLUMNS)))
-        orders, refused = run_together(
-            warehouse.spark,
-            lambda: number_rows(distinct, "order_id"),
-            lambda: warehouse.stage(QUARANTINE_TABLE, refused_orders(raw)),
-        )
-        incomplete = refused.where(F.col("reason") == NULL_KEY)
-        keys = orders.select(*KEY_COLUMNS).union(incomplete.select(*KEY_COLUMNS))
-        dimensions = _stage_dimensions(warehouse, keys, raw)
-        facts = warehouse.stage(FACT_TABLE, lookup_fact_keys(orders, dimensions))
+        dimensions = _stage_dimensions(warehouse, raw, refused.where(F.col("reason") == UNFIT))
+        facts = warehouse.stage(FACT_TABLE, build_facts(raw, dimensions))
     require_sound_keys(dimensions.with_tables(fact_orders=facts))
     warehouse.publish(QUARANTINE_TABLE)
     return publish_star(warehouse)
 
 
-def _stage_dimensions(warehouse: Warehouse, keys: DataFrame, raw: DataFrame) -> Star:
+def _stage_dimensions(warehouse: Warehouse, raw: DataFrame, unfit: DataFrame) -> Star:
     def stage(dimension: Dimension) -> tuple[str, DataFrame]:
-        members = build_dimension(keys, dimension, spelled_as_in=raw)
+        members = build_dimension(raw, dimension, set_aside=unfit)
         return dimension.table, warehouse.stage(dimension.table, members)
 
     staged = run_together(warehouse.spark, *(partial(stage, dimension) for dimension in DIMENSIONS))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.rules import NULL_KEY, UNFIT, has_null_key, refusal_reason
-from orderstar.functions.text import fold_text
+from orderstar.functions.text import folded_columns
 from orderstar.quality.cleaning import deduplicate
 from orderstar.quality.spellings import respell, variant_spellings
 from orderstar.schema import KEY_COLUMNS, ORDER_COLUMNS, REVENUE_TYPE
@@ -23,10 +23,12 @@ def refused_rows(orders: DataFrame) -> DataFrame:
 
 
 def refused_orders(orders: DataFrame) -> DataFrame:
-    """Each order that cannot become a fact, once, as one of its copies was delivered."""
+    """Each order that cannot become a fact, as one of its `copies` was delivered."""
     refused = refused_rows(orders).withColumn("delivered", F.struct(*ORDER_COLUMNS, "reason"))
-    distinct = fold_text(refused).groupBy(*ORDER_COLUMNS).agg(F.min("delivered").alias("delivered"))
-    return distinct.select("delivered.*")
+    distinct = refused.groupBy(*folded_columns(ORDER_COLUMNS)).agg(
+        F.min("delivered").alias("delivered"), F.count("*").alias("copies")
+    )
+    return distinct.select("delivered.*", "copies")
 
 
 def load_reconciliation(orders: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def load_reconciliation(orders: DataFrame) -> DataFrame:
 
     Undated orders form one row. Revenue is summed from prices rounded as the star rounds them.
     """
-    distinct = fold_text(orders).groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("copies"))
+    distinct = orders.groupBy(*folded_columns(ORDER_COLUMNS)).agg(F.count("*").alias("copies"))
     reason = F.col("reason")
     rejected, loaded = reason == NULL_KEY, reason.isNull()
     return (

@@ -16,20 +16,32 @@ from orderstar.schema import TEXT_COLUMNS
 from orderstar.sources.scratch import materialize
 
 
-def family_spellings(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """(`column_name`, `spelling`, `canonical`) per family, `spelling` being its folded form.
+def canonical_by_family(counts: DataFrame, spelling: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each `family` with its `canonical` spelling, from the `row_count` of each `spelling`.
 
     Null is a family of its own.
     """
-    return _families(_spelling_counts(rows, columns)).withColumnRenamed("family", "spelling")
+    trimmed = counts.groupBy(*within, F.rtrim(spelling).alias("trimmed")).agg(
+        F.sum("row_count").alias("uses")
+    )
+    return trimmed.groupBy(*within, F.lower("trimmed").alias("family")).agg(
+        commonest("trimmed", "uses").alias("canonical")
+    )
+
+
+def family_spellings(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """(`column_name`, `spelling`, `canonical`) per family, `spelling` being its folded form."""
+    families = canonical_by_family(_spelling_counts(rows, columns), "spelling", ["column_name"])
+    return families.withColumnRenamed("family", "spelling")
 
 
 def variant_spellings(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """(`column_name`, `spelling`, `canonical`, `row_count`) per value that cleaning changes."""
     counts = _spelling_counts(rows, columns).where("spelling IS NOT NULL")
     members = counts.withColumn("family", folded("spelling"))
+    families = canonical_by_family(counts, "spelling", ["column_name"])
     return (
-        join_null_safe(members, _families(counts), ["column_name", "family"])
+        join_null_safe(members, families, ["column_name", "family"])
         .where("spelling != canonical")
         .select("column_name", "spelling", "canonical", "row_count")
     )
@@ -39,10 +51,10 @@ def respell(
     rows: DataFrame, spellings: DataFrame, columns: Sequence[str] = TEXT_COLUMNS
 ) -> DataFrame:
     """Replace each value that `spellings` lists for its column with the `canonical` one."""
-    spellings = materialize(spellings.select("column_name", "spelling", "canonical"))
+    spellings = materialize(spellings)
 
     def lookup(column: str) -> Lookup:
-        listed = spellings.where(F.col("column_name") == column).drop("column_name")
+        listed = spellings.where(F.col("column_name") == column).select("spelling", "canonical")
         return Lookup(listed.toDF(column, f"_canonical_{column}"), [column], derived_from=spellings)
 
     matched = join_lookups(rows, *map(lookup, columns), how="left")
@@ -58,12 +70,3 @@ def canonicalize_text(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) ->
 def _spelling_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = rows.unpivot([], list(columns), "column_name", "spelling")
     return values.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
-
-
-def _families(counts: DataFrame) -> DataFrame:
-    trimmed = counts.groupBy("column_name", F.rtrim("spelling").alias("trimmed")).agg(
-        F.sum("row_count").alias("uses")
-    )
-    return trimmed.groupBy("column_name", F.lower("trimmed").alias("family")).agg(
-        commonest("trimmed", "uses").alias("canonical")
-    )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import calendar_parts
-from orderstar.functions.text import fold_text
+from orderstar.functions.text import fold_text, folded_columns
+from orderstar.operators.joins import join_null_safe
 from orderstar.operators.numbering import number_rows
-from orderstar.quality.spellings import family_spellings
+from orderstar.quality.spellings import canonical_by_family
 from orderstar.schema import DATE, TEXT_LIMITS, Dimension
 from orderstar.star.model import Star
 
@@ -14,22 +15,16 @@ from orderstar.star.model import Star
 def build_dimension(
     orders: DataFrame,
     dimension: Dimension,
-    spelled_as_in: DataFrame | None = None,
+    set_aside: DataFrame | None = None,
     week_start: str = "sunday",
 ) -> DataFrame:
     """One member per distinct natural key of `orders`, numbered from 1 in the order of the keys.
 
-    Labels compare folded and take their canonical spelling in `spelled_as_in`, which defaults to
-    `orders`. Null and empty text are members, but a null date is not.
+    Labels compare folded and take their canonical spelling. Null and empty text are members, but
+    a null date is not. `set_aside` lists some of the orders, with their number of `copies`, that
+    count towards spellings but do not make a member by themselves.
     """
-    if spelled_as_in is None and len(dimension.text_columns) == 1:
-        # The families of a lone label are its members, so one scan finds and spells them.
-        families = family_spellings(orders, dimension.natural_key)
-        members = families.select("canonical").toDF(*dimension.natural_key)
-    else:
-        spellings = orders if spelled_as_in is None else spelled_as_in
-        members = _spelled(_distinct_keys(orders, dimension), dimension, spellings)
-    return _numbered(members, dimension, 0, week_start)
+    return _numbered(_members(orders, dimension, set_aside), dimension, 0, week_start)
 
 
 def new_members(star: Star, dimension: Dimension, orders: DataFrame, after: int) -> DataFrame:
@@ -37,27 +32,32 @@ def new_members(star: Star, dimension: Dimension, orders: DataFrame, after: int)
 
     Keys with a null, or with a label too long for the star, are left out.
     """
-    keys = _distinct_keys(orders, dimension).dropna()
-    known = fold_text(star.natural_keys(dimension), dimension.text_columns)
-    unknown = keys.join(known, list(dimension.natural_key), "left_anti")
-    members = _spelled(unknown, dimension, orders)
-    for column in dimension.text_columns:
-        members = members.where(F.length(column) <= TEXT_LIMITS[column])
-    return _numbered(members, dimension, after)
 
+    def with_folded_key(members: DataFrame) -> DataFrame:
+        return members.withColumn("key", F.struct(*folded_columns(dimension.natural_key)))
 
-def _distinct_keys(orders: DataFrame, dimension: Dimension) -> DataFrame:
-    keys = fold_text(orders.select(*dimension.natural_key), dimension.text_columns).distinct()
-    return keys.dropna() if dimension == DATE else keys
+    needed = _members(orders, dimension).dropna()
+    for column in dimension.text_columns:
+        needed = needed.where(F.length(column) <= TEXT_LIMITS[column])
+    known = with_folded_key(star.natural_keys(dimension)).select("key")
+    unknown = with_folded_key(needed).join(known, "key", "left_anti").drop("key")
+    return _numbered(unknown, dimension, after)
 
 
-def _spelled(keys: DataFrame, dimension: Dimension, orders: DataFrame) -> DataFrame:
-    """Folded `keys` in the canonical spelling of `orders`."""
+def _members(
+    orders: DataFrame, dimension: Dimension, set_aside: DataFrame | None = None
+) -> DataFrame:
+    """The canonical natural keys. Only the first count reads `orders`, and only its key columns."""
+    key = dimension.natural_key
+    counts = orders.groupBy(*key).agg(F.count("*").alias("row_count"))
+    net = counts if set_aside is None else counts.union(set_aside.select(*key, -F.col("copies")))
+    families = fold_text(net, dimension.text_columns).groupBy(*key)
+    members = families.agg(F.sum("row_count").alias("orders")).where("orders > 0")
     for column in dimension.text_columns:
-        spellings = family_spellings(orders, [column]).drop("column_name").toDF(column, "canonical")
-        matched = keys.join(spellings, column, "left")
-        keys = matched.drop(column).withColumnRenamed("canonical", column)
-    return keys.select(*dimension.natural_key)
+        spellings = canonical_by_family(counts, column).withColumnRenamed("family", column)
+        matched = join_null_safe(members, spellings, [column])
+        members = matched.drop(column).withColumnRenamed("canonical", column)
+    return members.select(*key).dropna() if dimension == DATE else members.select(*key)
 
 
 def _numbered(

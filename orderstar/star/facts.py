@@ -3,15 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.functions.rules import measures_fit, star_measures
+from orderstar.functions.rules import is_loadable, measures_fit, star_measures
 from orderstar.functions.text import fold_text
 from orderstar.operators.joins import JoinType, Lookup, join_lookups
-from orderstar.schema import DIMENSIONS, FACT_COLUMNS, ORDER_COLUMNS, Dimension
+from orderstar.operators.numbering import number_rows
+from orderstar.schema import (
+    CATEGORY,
+    DATE,
+    DIMENSIONS,
+    DISH,
+    FACT_COLUMNS,
+    LOCATION,
+    ORDER_COLUMNS,
+    RESTAURANT,
+    Dimension,
+)
 from orderstar.star.model import Star
 
 # What a fact says about its order: every column but its own id.
 FACT_CONTENT = FACT_COLUMNS[1:]
 
+# Only the last two can need a shuffle. Rows pass through it with ids for the others, not text.
+_SMALL_TO_LARGE = (DATE, CATEGORY, LOCATION, RESTAURANT, DISH)
+
+
+def build_facts(orders: DataFrame, dimensions: Star) -> DataFrame:
+    """One fact per distinct loadable order, numbered from 1.
+
+    Duplicates are removed after the labels have become ids, which makes the shuffle a fraction of
+    the size, and before the measures are rounded, which would make different orders look alike.
+    """
+    keyed = _with_member_ids(orders.where(is_loadable()), dimensions)
+    distinct = keyed.select(*FACT_CONTENT).distinct()
+    return number_rows(distinct.withColumns(star_measures()), "order_id")
+
 
 def lookup_fact_keys(orders: DataFrame, star: Star) -> DataFrame:
     """Swap the natural keys of `orders` for the ids of the star's members and round the measures.
@@ -20,10 +45,7 @@ def lookup_fact_keys(orders: DataFrame, star: Star) -> DataFrame:
     key is null or unknown, or a measure overflows. Other columns, such as an id, are carried along.
     """
     carried = [column for column in orders.columns if column not in ORDER_COLUMNS]
-    lookups = (
-        Lookup(_first_ids(star, dimension), dimension.natural_key) for dimension in DIMENSIONS
-    )
-    keyed = join_lookups(fold_text(orders.where(measures_fit())), *lookups)
+    keyed = _with_member_ids(orders.where(measures_fit()), star)
     return keyed.withColumns(star_measures()).select(*carried, *FACT_CONTENT)
 
 
@@ -48,7 +70,8 @@ def facts_under_first_ids(star: Star) -> DataFrame:
 def flat_orders(star: Star) -> DataFrame:
     """Every fact with its date and labels. A null or unmatched key gives nulls, not a lost row."""
     lookups = (
-        Lookup(star.natural_keys(dimension), [dimension.id_column]) for dimension in DIMENSIONS
+        Lookup(star.natural_keys(dimension), [dimension.id_column])
+        for dimension in reversed(_SMALL_TO_LARGE)
     )
     return join_lookups(star.facts, *lookups, how="left").select("order_id", *ORDER_COLUMNS)
 
@@ -59,6 +82,13 @@ def labelled_facts(star: Star, *labels: str, how: JoinType = "inner") -> DataFra
     return join_lookups(star.facts, *lookups, how=how)
 
 
+def _with_member_ids(orders: DataFrame, star: Star) -> DataFrame:
+    lookups = (
+        Lookup(_first_ids(star, dimension), dimension.natural_key) for dimension in _SMALL_TO_LARGE
+    )
+    return join_lookups(fold_text(orders), *lookups)
+
+
 def _first_ids(star: Star, dimension: Dimension) -> DataFrame:
     """The smallest id of each folded natural key."""
     members = fold_text(star.natural_keys(dimension), dimension.text_columns)

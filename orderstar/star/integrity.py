@@ -115,13 +115,14 @@ def screen_staged_facts(star: Star, staged: DataFrame) -> DataFrame:
 def _id_usage(star: Star, *id_columns: str) -> DataFrame:
     """Per `id_column` and `id`: how many rows own that id and how many facts use it.
 
-    One aggregation takes the place of a join per key, and sums up a hot id before the shuffle.
+    An aggregation takes the place of a join, so a hot id is summed up before the shuffle.
     """
-    used = star.facts.unpivot([], list(FOREIGN_KEYS), "id_column", "id")
-    mentions = used.withColumn("owned", F.lit(False))
-    for column in id_columns:
-        owned = star.table(PRIMARY_KEYS[column]).select(F.lit(column), column, F.lit(True))
-        mentions = mentions.union(owned)
-    return mentions.groupBy("id_column", "id").agg(
-        F.count_if("owned").alias("owners"), F.count_if(~F.col("owned")).alias("users")
-    )
+
+    def usage(column: str) -> DataFrame:
+        mentions = star.table(PRIMARY_KEYS[column]).selectExpr(f"{column} id", "1 owns", "0 uses")
+        if column in FOREIGN_KEYS:
+            mentions = mentions.union(star.facts.selectExpr(column, "0", "1"))
+        sums = F.sum("owns").alias("owners"), F.sum("uses").alias("users")
+        return mentions.groupBy("id").agg(*sums).withColumn("id_column", F.lit(column))
+
+    return reduce(DataFrame.union, map(usage, id_columns))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.functions.text import folded
-from orderstar.schema import FEED_SCHEMA, ORDER_COLUMNS, TEXT_COLUMNS
+from orderstar.functions.text import folded_columns
+from orderstar.schema import FEED_SCHEMA, ORDER_COLUMNS
 
 # The copies of one order are spread over this many keys before they meet.
 COPY_SALTS = 1024
@@ -26,9 +26,7 @@ def first_copies(messages: DataFrame) -> DataFrame:
     holds a SHA-256 digest per order instead of its text. Streaming de-duplication combines nothing
     before its shuffle, so a salted first step thins out an order that floods the feed.
     """
-    order = F.struct(
-        *(folded(name).alias(name) if name in TEXT_COLUMNS else name for name in ORDER_COLUMNS)
-    )
+    order = F.struct(*folded_columns(ORDER_COLUMNS))
     keyed = messages.withColumns(
         {
             "_digest": F.unhex(F.sha2(F.to_json(order), 256)),

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderstar.functions.rules import is_loadable
-from orderstar.quality.losses import refused_rows
+from orderstar.functions.rules import refusal_reason
 from orderstar.schema import DIMENSIONS, FACT_TABLE, ORDER_COLUMNS
 from orderstar.sources.warehouse import Warehouse
 from orderstar.star.facts import lookup_fact_keys
@@ -30,8 +29,8 @@ def keep_star_loaded(
         raise ValueError(f"{warehouse.name} holds a star that this stream did not load")
     for dimension in DIMENSIONS:
         warehouse.create(dimension.table, dimension.schema)
-    load = partial(_load_batch, warehouse)
-    return apply_batches(first_copies(feed), warehouse, FACT_TABLE, load, interval)
+    messages = first_copies(feed).withColumn("reason", refusal_reason())
+    return apply_batches(messages, warehouse, FACT_TABLE, partial(_load_batch, warehouse), interval)
 
 
 def _load_batch(warehouse: Warehouse, messages: DataFrame, batch_id: int) -> None:
@@ -41,8 +40,8 @@ def _load_batch(warehouse: Warehouse, messages: DataFrame, batch_id: int) -> Non
         batch = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         warehouse.overwrite_partitions(table, batch, ["batch_id"])
 
-    write(QUARANTINE_TABLE, refused_rows(messages))
+    write(QUARANTINE_TABLE, messages.where("reason IS NOT NULL"))
     order_id = F.col("message_id").alias("order_id")
-    orders = messages.where(is_loadable()).select(order_id, *ORDER_COLUMNS)
+    orders = messages.where("reason IS NULL").select(order_id, *ORDER_COLUMNS)
     extend_dimensions(warehouse, orders)
     write(FACT_TABLE, lookup_fact_keys(orders, read_star(warehouse)))

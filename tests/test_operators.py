@@ -46,8 +46,16 @@ def test_lookups_equal_plain_joins(spark, rng, either_size, how):
 
 
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
-def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark, as_if_large, hot_key):
-    rows = spark.range(0, 8000, numPartitions=8).selectExpr(f"if(id % 4 = 0, id, {hot_key}) AS id")
+@pytest.mark.parametrize(
+    ("price", "partitions"), [("id", 1), ("100", 200)], ids=["distinct rows", "exact copies"]
+)
+def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(
+    spark, as_if_large, hot_key, price, partitions
+):
+    """Distinct rows are dealt out one by one, and exact copies by input partition."""
+    rows = spark.range(0, 8000, numPartitions=partitions).selectExpr(
+        f"{price} AS price", f"if(id % 4 = 0, id, {hot_key}) AS id"
+    )
     names = spark.range(8000).selectExpr("id", "string(id) AS name")
     joined = join_lookups(rows, Lookup(names, ["id"]), how="left")
     tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "name")))
