@@ -19,9 +19,9 @@ SAMPLE_TABLE = "sampled_orders"
 # 2^14 HyperLogLog registers have a standard error of 0.8% and take about 8 KB.
 REGISTER_BITS = 14
 # A price's place is off by at most one in this many orders.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# Frequent-item sketches are merged in this many groups before the last merge.
+# The sketches of the scan's tasks are merged in this many groups before they meet in one.
 MERGE_GROUPS = 256
 
 _SKETCHES = ("restaurants", "dishes", "menu_items")
@@ -32,9 +32,9 @@ def store_monthly_activity(warehouse: Warehouse, star: Star) -> DataFrame:
     restaurant, dish = F.col("restaurant_id"), F.col("dish_id")
     menu_item = F.when(restaurant.isNotNull() & dish.isNotNull(), F.xxhash64(restaurant, dish))
     star = star.with_date_labels(month_start=F.trunc("full_date", "month"))
-    months = (
-        labelled_facts(star, "month_start")
-        .groupBy("month_start")
+    parts = (
+        _with_merge_group(labelled_facts(star, "month_start"))
+        .groupBy("month_start", "merge_group")
         .agg(
             F.count("*").alias("total_orders"),
             *(
@@ -43,7 +43,7 @@ def store_monthly_activity(warehouse: Warehouse, star: Star) -> DataFrame:
             ),
         )
     )
-    return warehouse.replace(ACTIVITY_TABLE, months)
+    return warehouse.replace(ACTIVITY_TABLE, _merged_activity(parts, "month_start"))
 
 
 def active_members(monthly_activity: DataFrame) -> DataFrame:
@@ -53,10 +53,8 @@ def active_members(monthly_activity: DataFrame) -> DataFrame:
     """
     month, year = (F.date_format("month_start", pattern) for pattern in ("yyyy-MM", "yyyy"))
     periods = monthly_activity.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
-    return periods.groupBy("period").agg(
-        F.sum("total_orders").alias("total_orders"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHES),
-    )
+    estimates = {name: F.hll_sketch_estimate(name) for name in _SKETCHES}
+    return _merged_activity(periods, "period").withColumns(estimates)
 
 
 def city_price_quantiles(star: Star) -> DataFrame:
@@ -82,8 +80,7 @@ def top_menu_items(star: Star, min_share: float = 0.001) -> DataFrame:
     tracked, listed = math.ceil(14 / min_share), math.ceil(2 / min_share)
     item = "concat(restaurant_id, ' ', dish_id)"
     groups = (
-        star.facts.dropna(subset=["restaurant_id", "dish_id"])
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        _with_merge_group(star.facts.dropna(subset=["restaurant_id", "dish_id"]))
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("orders"),
@@ -129,3 +126,12 @@ def state_kpi_estimates(sample: DataFrame) -> DataFrame:
         ratio(F.sum("price_inr"), F.count("price_inr")).alias("est_price"),
         ratio(F.sum("rating"), F.count("rating")).alias("est_rating"),
     )
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+
+
+def _merged_activity(activity: DataFrame, period: str) -> DataFrame:
+    sketches = (F.hll_union_agg(name).alias(name) for name in _SKETCHES)
+    return activity.groupBy(period).agg(F.sum("total_orders").alias("total_orders"), *sketches)

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.functions.aggregates import commonest
 from orderstar.functions.text import folded
 from orderstar.operators.components import connected_components
 from orderstar.operators.edit_blocks import one_edit_blocks
 from orderstar.operators.joins import Lookup, join_lookups
+from orderstar.operators.ranking import highest_first
 from orderstar.operators.set_similarity import similar_sets
 from orderstar.schema import RESTAURANT
 from orderstar.sources.scratch import materialize
 from orderstar.star.model import Star
+from orderstar.star.totals import orders_by
 
 
 def menu_overlap_pairs(star: Star, min_overlap: float = 0.7, min_dishes: int = 5) -> DataFrame:
@@ -49,3 +52,21 @@ def name_clusters(star: Star, min_length: int = 8) -> DataFrame:
         F.coalesce("component", "restaurant_id").alias("cluster_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def top_merged_restaurants(star: Star, n: int = 10) -> DataFrame:
+    """The `n` restaurants with the most orders once their misspelt listings are counted together.
+
+    Each goes by its most ordered name. `misfiled_orders` are those under its other names, which a
+    ranking by exact name leaves out.
+    """
+    listings = name_clusters(star).join(orders_by(star, "restaurant_id"), "restaurant_id")
+    names = listings.groupBy("cluster_id", "restaurant_name").agg(
+        F.sum("total_orders").alias("orders")
+    )
+    merged = names.groupBy("cluster_id").agg(
+        commonest("restaurant_name", "orders").alias("restaurant_name"),
+        F.sum("orders").alias("total_orders"),
+        (F.sum("orders") - F.max("orders")).alias("misfiled_orders"),
+    )
+    return highest_first(merged, "total_orders", "cluster_id").limit(n)

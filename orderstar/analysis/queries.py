@@ -45,6 +45,16 @@ def rolling_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_series.rolling_city_revenue(stored_star(spark, data_dir))
 
 
+def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's daily orders against the usual number, with dips and spikes marked."""
+    return time_series.daily_order_anomalies(stored_star(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's change in revenue, split into price, volume, and new and lost items."""
+    return time_series.revenue_bridge(stored_star(spark, data_dir))
+
+
 def city_leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's three leading restaurants per month, and their place the month before."""
     return time_series.city_leader_changes(stored_star(spark, data_dir))
@@ -85,6 +95,11 @@ def restaurant_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.name_clusters(stored_star(spark, data_dir))
 
 
+def top_merged_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten restaurants with the most orders, counting their misspelt listings too."""
+    return listings.top_merged_restaurants(stored_star(spark, data_dir))
+
+
 def match_dish_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dishes, grouped across house prefixes, portions and spellings."""
     return dish_variants.match_dish_variants(stored_star(spark, data_dir))

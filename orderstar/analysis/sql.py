@@ -179,3 +179,36 @@ reach(restaurant_id, other) AS (
     UNION SELECT restaurant_id, b FROM reach JOIN links ON other = a)
 SELECT restaurant_id, restaurant_name, min(other) AS cluster_id, count(*) AS cluster_size
 FROM hist_dim_restaurant JOIN reach USING (restaurant_id) GROUP BY ALL"""
+
+TOP_MERGED_RESTAURANTS_SQL = f"""
+SELECT cluster_id, first(restaurant_name ORDER BY n DESC, restaurant_name) AS restaurant_name,
+       sum(n)::BIGINT AS total_orders, (sum(n) - max(n))::BIGINT AS misfiled_orders
+FROM (SELECT cluster_id, restaurant_name, count(*) AS n
+      FROM hist_fact_orders JOIN ({RESTAURANT_NAME_CLUSTERS_SQL}) USING (restaurant_id)
+      GROUP BY ALL)
+GROUP BY 1 ORDER BY 3 DESC, 1 LIMIT 10"""
+
+DAILY_ORDER_ANOMALIES_SQL = f"""
+SELECT city, full_date, total_orders, avg(total_orders) OVER neighbours AS expected_orders,
+       2 * (sqrt(total_orders + 0.375) - sqrt(expected_orders + 0.375)) AS deviation,
+       CASE WHEN deviation < -4 THEN 'dip' WHEN deviation > 4 THEN 'spike' END AS anomaly
+FROM ({ROLLING_CITY_REVENUE_SQL})
+WINDOW neighbours AS (PARTITION BY city, dayofweek(full_date) ORDER BY full_date
+                      ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING EXCLUDE CURRENT ROW)"""
+
+REVENUE_BRIDGE_SQL = """
+WITH items AS (
+    SELECT date_trunc('quarter', full_date)::DATE AS quarter_start,
+           concat(restaurant_id, '/', dish_id) AS item, count(*) AS n, sum(price_inr) AS paid
+    FROM hist_fact_orders JOIN hist_dim_date USING (date_id)
+    WHERE price_inr IS NOT NULL GROUP BY ALL),
+earlier AS (
+    SELECT (quarter_start + INTERVAL 3 MONTH)::DATE AS quarter_start, item, n AS n0, paid AS paid0
+    FROM items)
+SELECT quarter_start, coalesce(sum(paid0), 0)::DECIMAL(20,2) AS previous_revenue,
+       coalesce(sum(n * (paid / n - paid0 / n0)), 0) AS price_effect,
+       coalesce(sum((n - n0) * paid0 / n0), 0) AS volume_effect,
+       coalesce(sum(paid) FILTER (n0 IS NULL), 0)::DECIMAL(20,2) AS new_item_revenue,
+       coalesce(sum(paid0) FILTER (n IS NULL), 0)::DECIMAL(20,2) AS lost_item_revenue,
+       sum(paid)::DECIMAL(20,2) AS revenue
+FROM items FULL JOIN earlier USING (quarter_start, item) GROUP BY 1 HAVING count(n) > 0"""

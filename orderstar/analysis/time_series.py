@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstar.functions.aggregates import ratio
 from orderstar.operators.joins import join_null_safe
 from orderstar.operators.ranking import ranks_of, top_n_per_group
+from orderstar.schema import REVENUE_TYPE
 from orderstar.sources.scratch import materialize
 from orderstar.star.model import Star
 from orderstar.star.totals import orders_by, totals_by
@@ -65,6 +67,69 @@ def rolling_city_revenue(star: Star) -> DataFrame:
     )
 
 
+def daily_order_anomalies(star: Star, weeks: int = 4, limit: float = 4.0) -> DataFrame:
+    """Each city's daily orders against those of the same weekday `weeks` before and after.
+
+    `deviation` is about the distance in standard deviations of a random count (Anscombe, 1948).
+    Beyond `limit`, the `anomaly` is a "dip" or a "spike": often a delivery of data that was lost
+    or loaded twice.
+    """
+    nearby = (
+        Window.partitionBy("city", F.dayofweek("full_date"))
+        .orderBy("full_date")
+        .rowsBetween(-weeks, weeks)
+    )
+    orders, deviation = F.col("total_orders"), F.col("deviation")
+    expected = ratio(F.sum(orders).over(nearby) - orders, F.count("*").over(nearby) - 1)
+    distance = 2 * (F.sqrt(orders + 3 / 8) - F.sqrt(F.col("expected_orders") + 3 / 8))
+    return (
+        rolling_city_revenue(star)
+        .select("city", "full_date", orders, expected.alias("expected_orders"))
+        .withColumn("deviation", distance)
+        .withColumn("anomaly", F.when(deviation < -limit, "dip").when(deviation > limit, "spike"))
+    )
+
+
+def revenue_bridge(star: Star) -> DataFrame:
+    """Why each quarter's revenue differs from that of the quarter before.
+
+    A menu item is a restaurant's dish. Items sold in both quarters contribute a `price_effect` and
+    a `volume_effect`, the latter at the old mean price. `revenue` is `previous_revenue` plus those
+    two and `new_item_revenue`, minus `lost_item_revenue`. Orders without a price take no part.
+    """
+    item = ["restaurant_id", "dish_id"]
+    priced = star.with_tables(fact_orders=star.facts.where("price_inr IS NOT NULL"))
+    sales = totals_by(
+        priced.with_date_labels(quarter_start=F.trunc("full_date", "quarter")),
+        ["quarter_start", *item],
+        orders=F.count("*"),
+        paid=F.sum("price_inr"),
+    )
+    carried_forward = sales.withColumn("quarter_start", F.add_months("quarter_start", 3))
+    earlier = carried_forward.withColumnsRenamed({"orders": "orders_before", "paid": "paid_before"})
+    at_old_prices = F.col("orders") * ratio("paid_before", "orders_before")
+
+    def rupees(amount: Column | str) -> Column:
+        return F.zeroifnull(F.sum(amount)).cast(REVENUE_TYPE)
+
+    measures = ("orders", "paid", "orders_before", "paid_before")
+    return (
+        sales.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("quarter_start", *item)
+        .agg(*(F.max(measure).alias(measure) for measure in measures))
+        .groupBy("quarter_start")
+        .agg(
+            rupees("paid_before").alias("previous_revenue"),
+            F.zeroifnull(F.sum(F.col("paid") - at_old_prices)).alias("price_effect"),
+            F.zeroifnull(F.sum(at_old_prices - F.col("paid_before"))).alias("volume_effect"),
+            rupees(F.when(F.isnull("paid_before"), F.col("paid"))).alias("new_item_revenue"),
+            rupees(F.when(F.isnull("paid"), F.col("paid_before"))).alias("lost_item_revenue"),
+            F.sum("paid").cast(REVENUE_TYPE).alias("revenue"),
+        )
+        .where("revenue IS NOT NULL")
+    )
+
+
 def city_leader_changes(star: Star, n: int = 3) -> DataFrame:
     """Each city's `n` busiest restaurants per month, with their place the month before.
 

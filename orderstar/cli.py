@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="orderstar", description=__doc__)
     parser.add_argument("--warehouse", default="orders", help="database name (default: orders)")
-    parser.add_argument("--location", help="absolute path or URI of the database's folder")
+    parser.add_argument("--location", help="path or URI of the database's folder")
     parser.add_argument("--local", action="store_true", help="run on this machine")
     parser.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.aggregates import commonest
-from orderstar.functions.text import folded, without_accents, words
+from orderstar.functions.text import folded, is_blank, without_accents, words
 from orderstar.operators.joins import Lookup, join_lookups
 from orderstar.operators.numbering import number_rows
 from orderstar.sources.scratch import materialize
@@ -44,6 +44,27 @@ def suggest_categories(orders: DataFrame) -> DataFrame:
     )
 
 
+def repair_categories(orders: DataFrame) -> DataFrame:
+    """`orders` with a folded category wherever theirs is null or blank and the dish has a name.
+
+    `repaired_from` is "same_dish" if other orders of the dish supplied it, "dish_name" if the
+    model did, and null for an unchanged row. A rebuild from the result keeps orders that it would
+    otherwise reject.
+    """
+    dishes = suggest_categories(orders).withColumnRenamed("dish_name", "dish")
+    lacking = F.isnull("category") | is_blank("category")
+    unsorted = orders.where(lacking).withColumn("dish", folded("dish_name"))
+    source = F.when(F.isnotnull("known_category"), "same_dish").when(
+        F.isnotnull("suggested_category"), "dish_name"
+    )
+    repaired = (
+        join_lookups(unsorted, Lookup(materialize(dishes), ["dish"]), how="left")
+        .withColumn("category", F.coalesce("known_category", "suggested_category", "category"))
+        .select(*orders.columns, source.alias("repaired_from"))
+    )
+    return repaired.unionByName(orders.where(~lacking), allowMissingColumns=True)
+
+
 def _known_categories(orders: DataFrame) -> DataFrame:
     pairs = orders.groupBy(
         folded("dish_name").alias("dish_name"),

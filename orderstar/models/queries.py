@@ -27,6 +27,12 @@ def suggest_dish_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.suggest_categories(raw_orders(spark, data_dir))
 
 
+def repair_order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw orders whose null or blank category could be filled in, as repaired."""
+    repaired = categories.repair_categories(raw_orders(spark, data_dir))
+    return repaired.where("repaired_from IS NOT NULL")
+
+
 def forecast_city_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's forecast and actual daily orders in the last four weeks."""
     return forecast.forecast_city_orders(stored_star(spark, data_dir), LAST_FOUR_WEEKS)

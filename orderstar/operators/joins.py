@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.rules import any_null
 from orderstar.sources.scratch import materialize
 
-# So many of the most frequent keys are salted. Any other key has under 0.1% of the rows.
-HOT_KEYS = 1000
-# The hot keys share this many salts per shuffle partition, enough for hashing to even them out.
+# A key with more than this share of the rows is hot. There are fewer than 1,000 such keys.
+HOT_SHARE = 0.001
+# A hot key is cut into pieces of which this many fill a partition, so that hashing evens them out.
 SALTS_PER_PARTITION = 128
 
 _EXACT_TYPES = ("int", "bigint", "decimal", "date")
@@ -80,7 +80,7 @@ def prefilter(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     The result holds at least the stored rows that match a row of the batch in `keys`.
     """
     wanted = batch.select(*keys)
-    if not fits_broadcast(wanted):
+    if fits_broadcast(stored) or not fits_broadcast(wanted):
         return stored
     return join_null_safe(stored, F.broadcast(wanted.distinct()), keys, "left_semi")
 
@@ -101,15 +101,15 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `HOT_KEYS` most frequent keys, each with a number of `_salts` that fits its share.
+    """The hot keys, each with a number of `_salts` that fits its share of the rows.
 
     They are written out so that both sides of a join see the same ones.
     """
     salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
-    counts = rows.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hottest = counts.where("_rows > 1").orderBy(F.desc("_rows")).limit(HOT_KEYS)
-    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
-    return materialize(hottest.select(*keys, F.ceil(share * salts).alias("_salts")))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    hot = counts.where(share > HOT_SHARE)
+    return materialize(hot.select(*keys, F.ceil(share * salts).alias("_salts")))
 
 
 def _salted_join(

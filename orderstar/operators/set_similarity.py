@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from orderstar.operators.joins import Lookup, join_lookups, spread
 from orderstar.sources.scratch import materialize
 
-# A block of more sets than this is split up, and whatever stays larger is spread over tasks.
+# A block of more sets than this is split by a further item.
 BLOCK_SETS = 200
+# About so many rows of one join key go to one task.
+TILE_ROWS = 200
 # The most items of one set that a task ranks together.
-SHARD_ITEMS = 100_000
+SHARD_ITEMS = 5000
 
 _CONTENT = ("size", "parity", "hash_1", "hash_2")
 
@@ -134,16 +136,16 @@ def _candidates(blocks: DataFrame, bound: Decimal) -> DataFrame:
     plausible = unshared * (1 + bound) <= F.expr("size_a + size_b") * (1 - bound)
     pairs = _tiled_join(left, right, "block", "sets", "set_b")
     pairs = pairs.where("set_a < set_b").where(plausible)
-    return pairs.select("set_a", "set_b", F.expr("size_a + size_b AS sizes")).distinct()
+    return pairs.select("set_a", "set_b", "size_a", "size_b").distinct()
 
 
 def _verified(candidates: DataFrame, ranked: DataFrame, bound: Decimal) -> DataFrame:
-    items = ranked.select("set_id", "item")
-    common = candidates.join(items.toDF("set_a", "item"), "set_a").join(
-        items.toDF("set_b", "item"), ["set_b", "item"]
-    )
-    overlaps = common.groupBy("set_a", "set_b", "sizes").agg(F.count("*").alias("shared"))
-    shared, either = F.col("shared"), F.expr("sizes - shared")
+    items_a = ranked.select("set_id", "size", "item").toDF("set_a", "size_a", "item")
+    items_b = ranked.select("set_id", "item").toDF("set_b", "item")
+    offered = _tiled_join(candidates, items_a, "set_a", "size_a", "item")
+    common = offered.join(items_b, ["set_b", "item"])
+    overlaps = common.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
+    shared, either = F.col("shared"), F.expr("size_a + size_b - shared")
     similar = overlaps.where(shared >= either * bound)
     return similar.select("set_a", "set_b", "shared", (shared / either).alias("jaccard"))
 
@@ -174,7 +176,7 @@ def _tiled_join(
     left: DataFrame, right: DataFrame, key: str, count: str, right_id: str
 ) -> DataFrame:
     """Join on `key`, cutting the `count` right rows of a key into tiles for separate tasks."""
-    tiles = F.ceil(F.col(count) / BLOCK_SETS)
+    tiles = F.ceil(F.col(count) / TILE_ROWS)
     left = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     right = right.withColumn("_tile", F.pmod(F.xxhash64(right_id), tiles)).drop(count)
     return spread(left, key, "_tile").join(right.hint("merge"), [key, "_tile"]).drop("_tile")

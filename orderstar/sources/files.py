@@ -9,6 +9,12 @@ def resolve(context: SparkContext, path: str):
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(context: SparkContext, path: str) -> str:
+    """`path` in full: absolute, and with the scheme of its file system."""
+    file_system, hadoop_path = resolve(context, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def write_text(context: SparkContext, path: str, text: str) -> None:
     """Write a new file that appears whole or not at all."""
     file_system, target = resolve(context, path)

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.sources.files import read_texts, write_text
+from orderstar.sources import files
 from orderstar.sources.scratch import scratch_path
 
 _STAGED = "__staged"
@@ -31,13 +31,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = _identifier(name)
-        if spark.catalog.databaseExists(name):
-            return
+        known = spark.catalog.databaseExists(name)
         if location is None:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
         else:
+            location = files.qualified(spark.sparkContext, location)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :uri", {"uri": location})
-        self._register_stored_tables()
+            if self.location != location:
+                raise ValueError(f"{name} already exists at {self.location}, not at {location}")
+        if not known:
+            self._register_stored_tables()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -132,10 +135,11 @@ class Warehouse:
             definition += f" PARTITIONED BY ({', '.join(map(_identifier, partition_by))})"
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} {definition}")
         path = f"{self.location}/{table.lower()}/{_DEFINITION_FILE}"
-        write_text(self.spark.sparkContext, path, definition)
+        files.write_text(self.spark.sparkContext, path, definition)
 
     def _register_stored_tables(self) -> None:
-        stored = read_texts(self.spark.sparkContext, f"{self.location}/*/{_DEFINITION_FILE}")
+        pattern = f"{self.location}/*/{_DEFINITION_FILE}"
+        stored = files.read_texts(self.spark.sparkContext, pattern)
         if not stored:
             return
         # Spark creates a managed table only in an empty folder, so each starts out elsewhere.

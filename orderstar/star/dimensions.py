@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import calendar_parts
 from orderstar.functions.text import fold_text, folded_columns
-from orderstar.operators.joins import join_null_safe
+from orderstar.operators.joins import join_null_safe, prefilter
 from orderstar.operators.numbering import number_rows
 from orderstar.quality.spellings import canonical_by_family
 from orderstar.schema import DATE, TEXT_LIMITS, Dimension
@@ -33,13 +33,14 @@ def new_members(star: Star, dimension: Dimension, orders: DataFrame, after: int)
     Keys with a null, or with a label too long for the star, are left out.
     """
 
-    def with_folded_key(members: DataFrame) -> DataFrame:
-        return members.withColumn("key", F.struct(*folded_columns(dimension.natural_key)))
+    def with_folded_key(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key", F.struct(*folded_columns(dimension.natural_key)))
 
     needed = _members(orders, dimension).dropna()
     for column in dimension.text_columns:
         needed = needed.where(F.length(column) <= TEXT_LIMITS[column])
-    known = with_folded_key(star.natural_keys(dimension)).select("key")
+    stored = with_folded_key(star.natural_keys(dimension)).select("key")
+    known = prefilter(stored, with_folded_key(orders), ["key"])
     unknown = with_folded_key(needed).join(known, "key", "left_anti").drop("key")
     return _numbered(unknown, dimension, after)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.rules import is_loadable, measures_fit, star_measures
 from orderstar.functions.text import fold_text
-from orderstar.operators.joins import JoinType, Lookup, join_lookups
+from orderstar.operators.joins import JoinType, Lookup, join_lookups, prefilter
 from orderstar.operators.numbering import number_rows
 from orderstar.schema import (
     CATEGORY,
@@ -54,9 +54,9 @@ def facts_under_first_ids(star: Star) -> DataFrame:
 
     def aliases(dimension: Dimension) -> Lookup:
         own_id, first_id = dimension.id_column, f"first_{dimension.id_column}"
-        members = fold_text(star.natural_keys(dimension), dimension.text_columns)
-        firsts = _first_ids(star, dimension).withColumnRenamed(own_id, first_id)
-        later = members.join(firsts, list(dimension.natural_key)).where(f"{own_id} != {first_id}")
+        members = star.folded_keys(dimension)
+        firsts = _first_ids(members, dimension, first_id)
+        later = join_lookups(members, firsts).where(f"{own_id} != {first_id}")
         return Lookup(later.select(own_id, first_id), [own_id], derived_from=members)
 
     first_ids = {
@@ -83,14 +83,16 @@ def labelled_facts(star: Star, *labels: str, how: JoinType = "inner") -> DataFra
 
 
 def _with_member_ids(orders: DataFrame, star: Star) -> DataFrame:
-    lookups = (
-        Lookup(_first_ids(star, dimension), dimension.natural_key) for dimension in _SMALL_TO_LARGE
-    )
-    return join_lookups(fold_text(orders), *lookups)
+    orders = fold_text(orders)
+
+    def ids(dimension: Dimension) -> Lookup:
+        members = prefilter(star.folded_keys(dimension), orders, dimension.natural_key)
+        return _first_ids(members, dimension, dimension.id_column)
+
+    return join_lookups(orders, *map(ids, _SMALL_TO_LARGE))
 
 
-def _first_ids(star: Star, dimension: Dimension) -> DataFrame:
-    """The smallest id of each folded natural key."""
-    members = fold_text(star.natural_keys(dimension), dimension.text_columns)
-    first_id = F.min(dimension.id_column).alias(dimension.id_column)
-    return members.groupBy(*dimension.natural_key).agg(first_id)
+def _first_ids(members: DataFrame, dimension: Dimension, name: str) -> Lookup:
+    """The smallest id of each natural key among `members`, as the column `name`."""
+    firsts = members.groupBy(*dimension.natural_key).agg(F.min(dimension.id_column).alias(name))
+    return Lookup(firsts, dimension.natural_key)

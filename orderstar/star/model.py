@@ -5,6 +5,7 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 
+from orderstar.functions.text import fold_text
 from orderstar.schema import DATE, DIMENSIONS, FACT_COLUMNS, FACT_TABLE, Dimension
 
 
@@ -41,6 +42,10 @@ class Star:
         members = self.members(dimension).withColumnRenamed("full_date", "order_date")
         return members.select(dimension.id_column, *dimension.natural_key)
 
+    def folded_keys(self, dimension: Dimension) -> DataFrame:
+        """`natural_keys` in the form in which orders are matched to them."""
+        return fold_text(self.natural_keys(dimension), dimension.text_columns)
+
     def label_tables(self, labels: Iterable[str]) -> dict[str, DataFrame]:
         """By id column, the ids and `labels` of each dimension that supplies one of them.
 

@@ -16,11 +16,13 @@ from orderstar.sources.scratch import materialize, scratch_scope
 from orderstar.sources.warehouse import Warehouse
 
 # State that grows with the feed belongs on disk, with only its changes uploaded per batch.
+# Counting its rows for the progress report would cost a read before every write.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

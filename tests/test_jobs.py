@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderstar.plans import increments, intake, publishing, revenue_report
 from orderstar.plans import rebuild as rebuilding
 from orderstar.schema import DISH, FACT_SCHEMA, FACT_TABLE, RAW_TABLE, STAR_TABLES
-from orderstar.star.facts import flat_orders, lookup_fact_keys
+from orderstar.star.facts import build_facts, flat_orders
 from orderstar.star.integrity import KeyViolationError, key_ranges
 from orderstar.star.storage import extend_dimension, read_star, write_star
 from tests.builders import (
@@ -98,11 +98,11 @@ def test_a_rebuild_that_stops_while_publishing_is_repaired_by_the_next(spark, st
 
 
 def test_a_star_with_broken_keys_is_never_published(stocked, raw, monkeypatch):
-    def faulty_lookup(rows, star):
-        return lookup_fact_keys(rows, star).withColumn("dish_id", F.col("dish_id") + 100)
+    def faulty_facts(rows, star):
+        return build_facts(rows, star).withColumn("dish_id", F.col("dish_id") + 100)
 
     before = contents(stocked, *STAR_TABLES)
-    monkeypatch.setattr(rebuilding, "lookup_fact_keys", faulty_lookup)
+    monkeypatch.setattr(rebuilding, "build_facts", faulty_facts)
     with pytest.raises(KeyViolationError, match="2 rows break the foreign key fact_orders.dish_id"):
         rebuilding.rebuild(stocked, raw)
     assert contents(stocked, *STAR_TABLES) == before

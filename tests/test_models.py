@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderstar.models import queries
-from orderstar.models.categories import suggest_categories
+from orderstar.models.categories import repair_categories, suggest_categories
 from orderstar.models.forecast import forecast_city_orders
 from orderstar.models.imputation import predict_prices, predict_ratings
 from orderstar.models.segments import restaurant_segments
@@ -105,6 +105,25 @@ def test_a_dish_without_a_category_follows_its_words_or_else_the_majority(spark)
     assert rows_of(suggest_categories(unlabelled)) == [("dosa", None, False, None)]
 
 
+def test_repairs_fill_only_missing_categories_and_keep_every_order(spark):
+    menu = [("Veg Soup", "Soups"), *[("veg soup ", None)] * 2, ("Crab Soup", " "), (None, "")]
+    raw = orders(spark, *(order(dish_name=dish, category=category) for dish, category in menu))
+    assert sorted_rows(repair_categories(raw).select("dish_name", "category", "repaired_from")) == [
+        (None, "", None),
+        ("Crab Soup", "soups", "dish_name"),
+        ("Veg Soup", "Soups", None),
+        *[("veg soup ", "soups", "same_dish")] * 2,
+    ]
+
+
+def test_every_named_dish_without_a_category_is_repaired(spark, data_dir):
+    expected = """
+        SELECT * REPLACE (true AS category) FROM raw_orders
+        WHERE coalesce(rtrim(category, ' '), '') = '' AND rtrim(dish_name, ' ') <> ''"""
+    repaired = queries.repair_order_categories(spark, data_dir).drop("repaired_from")
+    assert_matches_sql(repaired.withColumn("category", F.col("category") != ""), expected, data_dir)
+
+
 def test_a_held_out_category_is_never_learnt(spark):
     raw = orders(spark, *(order(dish_name=f"dish{k}", category=f"own{k}") for k in range(50)))
     result = suggest_categories(raw).selectExpr("held_out", "known_category = suggested_category")

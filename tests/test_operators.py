@@ -14,7 +14,7 @@ from orderstar.operators import set_similarity
 from orderstar.operators.components import connected_components
 from orderstar.operators.concurrency import run_together
 from orderstar.operators.edit_blocks import one_edit_blocks
-from orderstar.operators.joins import Lookup, join_lookups, missing_from
+from orderstar.operators.joins import Lookup, join_lookups, missing_from, prefilter
 from orderstar.operators.numbering import number_rows, with_running_total
 from orderstar.operators.quantiles import exact_quantiles
 from orderstar.operators.ranking import ranks_of, top_places_per_group
@@ -69,6 +69,13 @@ def test_missing_rows_treat_nulls_as_equal(spark, either_size):
     assert sorted_rows(missing_from(stored, batch, ["x", "y"])) == [(None, 1), (2, 3)]
 
 
+def test_a_small_batch_thins_out_a_large_table_before_any_shuffle(spark):
+    stored = spark.range(3_000_000).selectExpr("nullif(id, 7) AS id")
+    batch = frame(spark, "id bigint", [(5,), (5,), (None,), (-1,)])
+    assert sorted_rows(prefilter(stored, batch, ["id"])) == [(None,), (5,)]
+    assert rows_of(missing_from(stored, batch, ["id"])) == [(-1,)]
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_ordered_numbers_do_not_depend_on_partitioning(spark, rng, as_if_large, partitions):
     names = [(None,), ("",), ("Z",), ("a",), ("￿",), ("🌶",), *((str(k),) for k in range(200))]
@@ -174,6 +181,7 @@ def test_similar_sets_equal_all_pairs(
     spark, rng, monkeypatch, threshold, min_size, block_sets, shard_items
 ):
     monkeypatch.setattr(set_similarity, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(set_similarity, "TILE_ROWS", block_sets)
     monkeypatch.setattr(set_similarity, "SHARD_ITEMS", shard_items)
     sets = [{0, *rng.sample(range(1, 16), rng.randint(0, 9))} for _ in range(250)]
     sets += [set(range(20, 26))] * 9 + [set(range(20, 27))] * 4

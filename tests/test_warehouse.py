@@ -71,6 +71,12 @@ def test_tables_come_back_in_a_catalog_that_never_knew_them(spark, tmp_path):
     assert spark.read.parquet(str(folder / "plain")).count() == 1
 
 
+def test_a_database_is_not_opened_at_the_wrong_place(spark, warehouse, tmp_path):
+    assert Warehouse(spark, warehouse.name, warehouse.location + "/").location == warehouse.location
+    with pytest.raises(ValueError, match="already exists at"):
+        Warehouse(spark, warehouse.name, str(tmp_path))
+
+
 def test_sql_can_use_bare_table_names(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     warehouse.use()
