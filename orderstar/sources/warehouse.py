@@ -77,7 +77,7 @@ class Warehouse:
         # Registered before it is filled, so that the next run can drop a half-written table.
         self._create(staged, _schema_of(rows), partition_by)
         self._insert(staged, rows)
-        return self.read(staged)
+        return self.spark.table(self.qualified(staged))
 
     def publish(self, table: str) -> None:
         """Swap in the version of `table` that `stage` has just written."""

@@ -19,8 +19,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, in the order in which they come."""
-    columns = (table if isinstance(table, pa.Table) else table.toArrow()).columns
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def in_order(rows) -> list[tuple]:
@@ -33,9 +32,11 @@ def sorted_rows(table: DataFrame | pa.Table) -> list[tuple]:
     return in_order(rows_of(table))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
+def assert_matches_sql(
+    result: DataFrame | pa.Table, sql: str, data_dir: str, ordered: bool = False
+) -> None:
     """Names, types and rows must be the same; doubles may differ by rounding error."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
@@ -46,6 +47,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

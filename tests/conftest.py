@@ -7,12 +7,6 @@ from orderstar.sources.warehouse import Warehouse
 from tests import datasets
 from tests.builders import settings
 
-# These make small tables take the paths of large ones: no broadcasts, and many partitions.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -44,6 +38,11 @@ def empty_dir(tmp_path_factory):
     return datasets.write_empty(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def dataset_dirs(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)
@@ -51,13 +50,12 @@ def warehouse(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, datasets.AS_IF_LARGE):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request, spark):
-    """Each dataset in turn. The awkward one also gets the large-table paths and a foreign zone."""
-    hostile = AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"}
-    with settings(spark, hostile if request.param == "awkward" else {}):
-        yield request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=datasets.SESSION_SETTINGS)
+def data_dir(request, spark, dataset_dirs):
+    """Each dataset in turn, under its session settings."""
+    with settings(spark, datasets.SESSION_SETTINGS[request.param]):
+        yield dataset_dirs[request.param]

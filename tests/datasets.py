@@ -23,6 +23,18 @@ SCHEMAS = {
 }
 HEADER = ",".join(field.header for field in EXPORT_LAYOUT)
 
+# These make small tables take the paths of large ones: no broadcasts, and many partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+# The awkward dataset is run on those paths, and in a time zone with daylight saving.
+SESSION_SETTINGS = {
+    "sample": {},
+    "awkward": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
+}
+
 _ODD_VALUES = {
     "state": ["ka", "KA  ", "MH", "", None, "s" * 100 + " ", "s" * 101],
     "city": ["BENGALURU", " Bengaluru", "Pune", "Pune\t", "  ", None, "🌶" * 100, "🌶" * 101],

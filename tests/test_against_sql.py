@@ -1,13 +1,17 @@
 """Every query with a fixed result against its statement in SQL, on three datasets."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql
+from tests.datasets import SESSION_SETTINGS
 
 FREE_ORDER_IDS = ("rebuild_star", "merge_feed_into_star", "stream_star_load")
 
+pytestmark = pytest.mark.parametrize("dataset", SESSION_SETTINGS)
+
 
 def stated_queries(*packages: str) -> dict[str, tuple]:
     """Each `<NAME>_SQL` constant of the packages, with the query `<name>` that it states."""
@@ -25,22 +29,39 @@ REPORTS = stated_queries("reports")
 OTHERS = stated_queries("quality", "star", "plans", "streaming", "analysis")
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_has_the_stated_rows_in_order(spark, data_dir, name):
-    query, sql = REPORTS[name]
-    assert_matches_sql(query(spark, data_dir), sql, data_dir, ordered=True)
+@pytest.fixture(scope="module")
+def runs(request, spark, dataset_dirs):
+    """A future of (result, statement, folder) per selected case.
 
+    On tables this small a query mostly waits, so several run at a time.
+    """
+
+    def run(name: str, dataset: str) -> tuple:
+        session, folder = spark.newSession(), dataset_dirs[dataset]
+        for key, value in SESSION_SETTINGS[dataset].items():
+            session.conf.set(key, value)
+        query, sql = (REPORTS | OTHERS)[name]
+        return query(session, folder).toArrow(), sql, folder
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = [(test.callspec.params["name"], test.callspec.params["dataset"]) for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", [name for name in OTHERS if name not in FREE_ORDER_IDS])
-def test_query_has_the_stated_rows(spark, data_dir, name):
-    query, sql = OTHERS[name]
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_has_the_stated_rows_in_order(runs, name, dataset):
+    assert_matches_sql(*runs[name, dataset].result(), ordered=True)
 
 
 @pytest.mark.parametrize("name", FREE_ORDER_IDS)
-def test_load_has_the_stated_facts_under_unique_ids(spark, data_dir, name):
-    query, sql = OTHERS[name]
-    facts = query(spark, data_dir)
-    assert_matches_sql(facts.drop("order_id"), sql, data_dir)
-    ids = rows_of(facts.select("order_id"))
-    assert len(set(ids) - {(None,)}) == len(ids)
+def test_load_has_the_stated_facts_under_unique_ids(runs, name, dataset):
+    facts, sql, folder = runs[name, dataset].result()
+    assert_matches_sql(facts.drop_columns("order_id"), sql, folder)
+    assert len(facts["order_id"].drop_null().unique()) == facts.num_rows
+
+
+@pytest.mark.parametrize("name", [name for name in OTHERS if name not in FREE_ORDER_IDS])
+def test_query_has_the_stated_rows(runs, name, dataset):
+    assert_matches_sql(*runs[name, dataset].result())

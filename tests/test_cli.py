@@ -6,7 +6,7 @@ import orderstar
 from orderstar.cli import main
 from orderstar.schema import FACT_SCHEMA, FEED_SCHEMA, ORDER_SCHEMA
 from tests.builders import fact, message, order, write_parquet
-from tests.comparison import rows_of, sorted_rows
+from tests.comparison import sorted_rows
 
 
 def test_the_commands_take_files_to_reports(warehouse, tmp_path, capsys):
@@ -31,15 +31,20 @@ def test_the_commands_take_files_to_reports(warehouse, tmp_path, capsys):
 
 
 def test_a_stream_resumes_in_a_new_process(spark, tmp_path):
-    arguments = f"--local --location {tmp_path}/warehouse stream city-kpis {tmp_path}/feed"
-    for k in (1, 2):
-        messages = [message(k), message(k + 10, price_inr=k)]
+    def deliver(k: int) -> None:
+        messages = [message(k), message(k + 10, price_inr=k, city=f"City {k}")]
         write_parquet(tmp_path / "feed" / f"{k}.parquet", FEED_SCHEMA, messages)
-        subprocess.run(
-            [sys.executable, "-m", "orderstar", *arguments.split()],
-            cwd=Path(orderstar.__file__).parent.parent,
-            check=True,
-            timeout=300,
-        )
-    kpis = spark.read.parquet(f"{tmp_path}/warehouse/live_city_kpis")
-    assert rows_of(kpis.select("total_orders", "total_revenue")) == [(3, 103)]
+
+    options = f"--warehouse resumed --location {tmp_path}/warehouse"
+    arguments = f"{options} stream city-kpis {tmp_path}/feed".split()
+    deliver(1)
+    main(arguments)
+    deliver(2)
+    subprocess.run(
+        [sys.executable, "-m", "orderstar", "--local", *arguments],
+        cwd=Path(orderstar.__file__).parent.parent,
+        check=True,
+        timeout=300,
+    )
+    kpis = spark.read.parquet(f"{tmp_path}/warehouse/live_city_kpis").select("city", "total_orders")
+    assert sorted_rows(kpis) == [("bengaluru", 1), ("city 1", 1), ("city 2", 1)]

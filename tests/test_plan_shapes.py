@@ -50,7 +50,8 @@ def test_facts_are_summed_before_they_meet_a_large_dimension(
 
 def test_leaders_are_picked_before_the_shuffle_by_city(spark, sample_dir, final_plan):
     plan = final_plan(reports.top_restaurants_per_city(spark, sample_dir))
-    assert re.search(r"Exchange hashpartitioning\(city#\d+, \d.*\n.*WindowGroupLimit.*Partial", plan)
+    shuffle_by_city = r"Exchange hashpartitioning\(city#\d+, \d"
+    assert re.search(rf"{shuffle_by_city}.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_all_spellings_come_from_one_scan(spark, sample_dir, final_plan):
