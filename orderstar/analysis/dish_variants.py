@@ -95,6 +95,7 @@ def _corrections(vocabulary: DataFrame) -> DataFrame:
     proposals = established.groupBy("block").agg(
         commonest("word", "uses").alias("proposal"), F.max("uses").alias("proposal_uses")
     )
+    # Spark's size estimate ignores that each word became many rows, so it must not broadcast here.
     return (
         entries.join(proposals.hint("merge"), "block")
         .where(F.col("proposal_uses") >= F.col("uses") * CORRECTION_FACTOR)

@@ -1,16 +1,21 @@
 """Gap-free row numbers and running totals over a whole table, without a single-task window.
 
-Each task numbers its own slice of the rows. Only one summary row per slice meets in one place,
-to work out how much comes before that slice.
+Each task numbers its own slice of the rows. As in `RDD.zipWithIndex`, one summary per task is
+collected to work out how much comes before each slice; the rows themselves stay distributed.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderstar.sources.scratch import materialize
 
+# `monotonically_increasing_id` counts a task's rows from 0 in its lower 33 bits.
+_ROWS_PER_TASK = 2**33
+
 
 def number_rows(
     rows: DataFrame, id_column: str, order_by: Sequence[Column | str] = (), after: int = 0
@@ -21,12 +26,7 @@ def number_rows(
     rows are not shuffled and the assignment is arbitrary, but fixed once this function returns.
     """
     sliced = _sliced(rows, order_by)
-    slices = sliced.groupBy("_slice").agg(
-        F.count("*").alias("_rows"), F.min("_position").alias("_first")
-    )
-    shifts = slices.select("_slice", (_before("_rows") - F.col("_first")).alias("_shift"))
-    row_id = F.col("_position") + F.col("_shift") + (after + 1)
-    return sliced.join(F.broadcast(shifts), "_slice").select(row_id.alias(id_column), *rows.columns)
+    return sliced.select((_row_number(sliced) + after).alias(id_column), *rows.columns)
 
 
 def with_running_total(rows: DataFrame, value: str, order_by: Sequence[Column | str]) -> DataFrame:
@@ -35,37 +35,40 @@ def with_running_total(rows: DataFrame, value: str, order_by: Sequence[Column |
     `value` must not be null.
     """
     sliced = _sliced(rows, order_by)
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
-    offsets = slices.select(
-        "_slice",
-        _before("_rows").alias("_rows_before"),
-        _before("_sum").alias("_sum_before"),
-        F.sum("_sum").over(Window.partitionBy()).alias("grand_total"),
-    )
-    so_far = (
-        Window.partitionBy("_slice")
-        .orderBy("_position")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return sliced.join(F.broadcast(offsets), "_slice").select(
+    before, total = _across_slices(sliced, F.sum(value))
+    in_slice = F.sum(value).over(Window.partitionBy("_slice").orderBy("_position"))
+    return sliced.select(
         *rows.columns,
-        (F.col("_rows_before") + F.count("*").over(so_far)).alias("rank"),
-        (F.col("_sum_before") + F.sum(value).over(so_far)).alias("running_total"),
-        "grand_total",
+        _row_number(sliced).alias("rank"),
+        (before + in_slice).alias("running_total"),
+        total.alias("grand_total"),
     )
 
 
 def _sliced(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """`rows` with their task's number and consecutive positions within it.
+    """`rows` with their task's number and their position within it.
 
     They are written out because sort ranges are sampled and row order can differ in a retried
     task: the slice sizes and the rows have to come from one and the same evaluation.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
-    marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    position = F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
+    marks = {"_slice": F.spark_partition_id(), "_position": position}
     return materialize(ordered.withColumns(marks))
 
 
-def _before(column: str) -> Column:
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+def _row_number(sliced: DataFrame) -> Column:
+    rows_before, _ = _across_slices(sliced, F.count("*"))
+    return rows_before + F.col("_position")
+
+
+def _across_slices(sliced: DataFrame, measure: Column) -> tuple[Column, Column]:
+    """The sum of an aggregate over the slices before a row's own, and over all slices."""
+    summaries = sliced.groupBy("_slice").agg(measure.alias("amount"))
+    amounts = dict(summaries.collect())
+    slices = range(max(amounts, default=0) + 1)
+    sums = accumulate((amounts.get(number, 0) for number in slices), initial=0)
+    # Sent as one text, since a list literal costs a call to the JVM per element.
+    kind = ArrayType(summaries.schema["amount"].dataType)
+    offsets = F.split(F.lit(" ".join(map(str, sums))), " ").cast(kind)
+    return F.get(offsets, "_slice"), F.get(offsets, len(slices))

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.rules import is_loadable
 from orderstar.operators.concurrency import run_together
-from orderstar.operators.joins import missing_from, prefilter
+from orderstar.operators.joins import Lookup, join_lookups, missing_from, prefilter
 from orderstar.operators.numbering import number_rows
 from orderstar.quality.losses import refused_rows
-from orderstar.schema import FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS, ORDER_COLUMNS
+from orderstar.schema import DATE, FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS, ORDER_COLUMNS
 from orderstar.sources.scratch import materialize, scratch_scope
-from orderstar.sources.warehouse import Warehouse
+from orderstar.sources.warehouse import Warehouse, compacted
 from orderstar.star.facts import FACT_CONTENT, facts_under_first_ids, lookup_fact_keys
 from orderstar.star.integrity import INSERTED, screen_staged_facts
 from orderstar.star.model import Star
@@ -31,17 +31,19 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> Star:
     stored = read_star(warehouse).facts
     highest = stored.agg(*(F.max(key).alias(key) for key in ("order_id", *FOREIGN_KEYS))).first()
     last_order_id = highest.order_id or 0
+    refused = compacted(refused_rows(feed))
     with scratch_scope(warehouse.spark):
         orders, _ = run_together(
             warehouse.spark,
             lambda: materialize(feed.where(is_loadable()).select(*ORDER_COLUMNS)),
-            lambda: append_new(warehouse, REFUSED_MESSAGES_TABLE, refused_rows(feed), "message_id"),
+            lambda: append_new(warehouse, REFUSED_MESSAGES_TABLE, refused, "message_id"),
         )
         # A new member must not take an id that an orphaned fact points to, or it would adopt it.
         extend_dimensions(warehouse, orders, reserved=highest.asDict())
         star = read_star(warehouse)
         arrived = materialize(lookup_fact_keys(orders, star))
-        unknown = missing_from(facts_under_first_ids(star), arrived, FACT_CONTENT)
+        known = facts_under_first_ids(_on_days_of(orders, star))
+        unknown = missing_from(known, arrived, FACT_CONTENT)
         warehouse.append(FACT_TABLE, number_rows(unknown, "order_id", after=last_order_id))
     merged = read_star(warehouse)
     return merged.with_tables(fact_orders=merged.facts.where(F.col("order_id") > last_order_id))
@@ -60,17 +62,20 @@ def insert_facts(warehouse: Warehouse, staged: DataFrame, batch: str) -> DataFra
     def logged() -> DataFrame:
         return warehouse.read(INSERT_LOG_TABLE).where(F.col("batch") == batch)
 
-    if not warehouse.has(INSERT_LOG_TABLE) or logged().isEmpty():
+    first_attempt = not warehouse.has(INSERT_LOG_TABLE) or logged().isEmpty()
+    if first_attempt:
         with scratch_scope(warehouse.spark):
             screened = screen_staged_facts(read_star(warehouse), staged)
             screened = screened.withColumn("batch", F.lit(batch))
             warehouse.overwrite_partitions(INSERT_LOG_TABLE, screened, ["batch"])
     verdicts = logged()
     accepted = verdicts.where(F.col("status") == INSERTED).select(*FACT_COLUMNS)
-    refused = verdicts.where(F.col("status") != INSERTED)
+    if not first_attempt:
+        accepted = _not_yet_in(warehouse.read(FACT_TABLE), accepted, "order_id")
+    refused = compacted(verdicts.where(F.col("status") != INSERTED))
     run_together(
         warehouse.spark,
-        lambda: append_new(warehouse, FACT_TABLE, accepted, "order_id"),
+        lambda: warehouse.append(FACT_TABLE, accepted),
         lambda: warehouse.overwrite_partitions(REFUSED_FACTS_TABLE, refused, ["batch"]),
     )
     return verdicts.drop("batch")
@@ -79,6 +84,17 @@ def insert_facts(warehouse: Warehouse, staged: DataFrame, batch: str) -> DataFra
 def append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
     """Append those of `rows` whose unique, non-null `key` is not in `table` yet."""
     if warehouse.has(table):
-        stored_keys = prefilter(warehouse.read(table).select(key), rows, [key])
-        rows = rows.join(stored_keys, key, "left_anti")
+        rows = _not_yet_in(warehouse.read(table), rows, key)
     warehouse.append(table, rows)
+
+
+def _not_yet_in(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    return rows.join(prefilter(stored.select(key), rows, [key]), key, "left_anti")
+
+
+def _on_days_of(orders: DataFrame, star: Star) -> Star:
+    """The star with only the facts of those days that `orders` have too."""
+    dates = star.natural_keys(DATE)
+    days = dates.join(orders.select("order_date").distinct(), "order_date").select("date_id")
+    facts = join_lookups(star.facts, Lookup(days, ["date_id"], derived_from=dates))
+    return star.with_tables(fact_orders=facts)

@@ -9,7 +9,7 @@ from orderstar.quality.cleaning import clean, repeated_orders
 from orderstar.schema import RAW_TABLE
 from orderstar.sources.exports import audit_files, bad_lines, good_orders, read_exports
 from orderstar.sources.scratch import scratch_scope
-from orderstar.sources.warehouse import Warehouse
+from orderstar.sources.warehouse import Warehouse, compacted
 
 BAD_LINES_TABLE = "quarantined_lines"
 IMPORT_AUDIT_TABLE = "import_audit"
@@ -29,7 +29,7 @@ def import_exports(warehouse: Warehouse, path: str) -> DataFrame:
         run_together(
             warehouse.spark,
             lambda: warehouse.replace(RAW_TABLE, good_orders(parsed)),
-            lambda: warehouse.replace(BAD_LINES_TABLE, bad_lines(parsed)),
+            lambda: warehouse.replace(BAD_LINES_TABLE, compacted(bad_lines(parsed))),
             lambda: warehouse.replace(IMPORT_AUDIT_TABLE, audit_files(parsed)),
         )
     return warehouse.read(RAW_TABLE)
@@ -44,7 +44,7 @@ def validate(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
         duplicates, _ = run_together(
             warehouse.spark,
             lambda: warehouse.replace(DUPLICATES_TABLE, repeated_orders(orders)),
-            lambda: warehouse.replace(BLANK_ROWS_TABLE, blank_rows(orders)),
+            lambda: warehouse.replace(BLANK_ROWS_TABLE, compacted(blank_rows(orders))),
         )
     repeats = {
         ("duplicate_groups", WHOLE_ROW): F.lit(1),

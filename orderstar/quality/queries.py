@@ -54,4 +54,5 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good, malformed and mistyped lines of every export file."""
-    return exports.audit_files(exports.parse_lines(export_lines(spark, data_dir)))
+    parsed = exports.parse_lines(export_lines(spark, data_dir))
+    return exports.audit_files(parsed).drop("has_header")

@@ -5,7 +5,7 @@ An import has to account for every line, so CSV is read as text and checked agai
 layout instead. A bad line never affects another one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -57,22 +57,24 @@ def read_orders(
     spark: SparkSession,
     path: str,
     file_format: str = "csv",
-    headers: Mapping[str, str] | None = None,
+    layout: Sequence[ExportField] = EXPORT_LAYOUT,
 ) -> DataFrame:
     """The flat orders in the files at `path`.
 
-    CSV files give their good lines; `read_exports` shows the others as well. Files of a typed
-    format, such as Parquet or ORC, may use the order columns' names, the headers of
-    `EXPORT_LAYOUT`, or names that `headers` maps to columns.
+    CSV files have their fields in the order of `layout` and give their good lines; `read_exports`
+    shows the others as well. Files of a typed format, such as Parquet or ORC, are read by name
+    and may use either the layout's headers or its column names.
     """
     if file_format == "csv":
-        return good_orders(read_exports(spark, path))
-    names = {field.header: field.column for field in EXPORT_LAYOUT} | dict(headers or {})
+        return good_orders(read_exports(spark, path, layout))
+    names = {field.header: field.column for field in layout}
     source = spark.read.format(file_format).load(path).withColumnsRenamed(names)
-    return source.select(*(F.col(field.column).cast(field.kind) for field in EXPORT_LAYOUT))
+    return source.select(*(F.col(field.column).cast(field.kind) for field in layout))
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
+def read_exports(
+    spark: SparkSession, path: str, layout: Sequence[ExportField] = EXPORT_LAYOUT
+) -> DataFrame:
     """Every line of the CSV files under `path`, parsed, with its `file_name` and `line_no`.
 
     Large files are read in blocks by many tasks, and only once. A line's number is its position
@@ -85,7 +87,7 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         "line",
     )
-    parsed = materialize(parse_lines(lines))
+    parsed = materialize(parse_lines(lines, layout))
     blocks = parsed.groupBy("file_name", "block").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
@@ -96,22 +98,22 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return numbered.drop("block", "position", "shift")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Sequence[ExportField] = EXPORT_LAYOUT) -> DataFrame:
     """Add a `verdict` and the ten order columns to each `line`. Only bad lines keep their text.
 
-    A line is `MALFORMED` unless it has exactly ten fields, and `MISTYPED` if a date or number in
-    it breaks its pattern. An unquoted field that is empty or \\N is null; "" is empty text.
+    A line is `MALFORMED` unless it has just the layout's fields, and `MISTYPED` if a date or
+    number breaks its pattern. An unquoted field that is empty or \\N is null; "" is empty text.
     """
     line, fields = F.col("line"), F.col("fields")
     texts = {
         f"{field.column}_text": _field_text(F.get(fields, position))
-        for position, field in enumerate(EXPORT_LAYOUT)
+        for position, field in enumerate(layout)
     }
-    values = {field.column: _value(F.col(f"{field.column}_text"), field) for field in EXPORT_LAYOUT}
-    whole = (F.size(fields) == len(EXPORT_LAYOUT)) & (F.array_join(fields, ",") == line)
+    values = {field.column: _value(F.col(f"{field.column}_text"), field) for field in layout}
+    whole = (F.size(fields) == len(layout)) & (F.array_join(fields, ",") == line)
     unreadable = (
         F.isnotnull(f"{field.column}_text") & F.isnull(field.column)
-        for field in EXPORT_LAYOUT
+        for field in layout
         if field.pattern
     )
     verdict = (
@@ -140,8 +142,14 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return bad.select("file_name", "line_no", "verdict", "line")
 
 
-def audit_files(parsed: DataFrame) -> DataFrame:
-    """Per file, its data lines by verdict and the range of dates on the good ones."""
+def audit_files(parsed: DataFrame, layout: Sequence[ExportField] = EXPORT_LAYOUT) -> DataFrame:
+    """Per file, its data lines by verdict and the range of dates on the good ones.
+
+    Line 1 is never imported. `has_header` is false if it is not the layout's header: then the file
+    has lost an order, or its columns may be in another order.
+    """
+    header = ",".join(field.header for field in layout)
+    is_header = (F.col("line_no") == 1) & (F.replace("line", F.lit('"')) == header)
     good_date = F.when(_is_data_line(GOOD), F.col("order_date"))
     return parsed.groupBy("file_name").agg(
         F.count_if(_is_data_line(MALFORMED, MISTYPED, GOOD)).alias("data_lines"),
@@ -150,6 +158,7 @@ def audit_files(parsed: DataFrame) -> DataFrame:
         F.count_if(_is_data_line(GOOD)).alias("good_lines"),
         F.min(good_date).alias("first_date"),
         F.max(good_date).alias("last_date"),
+        (F.count_if(is_header) > 0).alias("has_header"),
     )
 
 

@@ -169,6 +169,11 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter leaves, or every input split would write a tiny file."""
+    return rows.hint("rebalance")
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{_identifier(column)} {kind}" for column, kind in rows.dtypes)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderstar.functions.rules import refusal_reason
 from orderstar.schema import DIMENSIONS, FACT_TABLE, ORDER_COLUMNS
-from orderstar.sources.warehouse import Warehouse
+from orderstar.sources.warehouse import Warehouse, compacted
 from orderstar.star.facts import lookup_fact_keys
 from orderstar.star.storage import extend_dimensions, read_star
 from orderstar.streaming.feed import first_copies
@@ -40,7 +40,7 @@ def _load_batch(warehouse: Warehouse, messages: DataFrame, batch_id: int) -> Non
         batch = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         warehouse.overwrite_partitions(table, batch, ["batch_id"])
 
-    write(QUARANTINE_TABLE, messages.where("reason IS NOT NULL"))
+    write(QUARANTINE_TABLE, compacted(messages.where("reason IS NOT NULL")))
     order_id = F.col("message_id").alias("order_id")
     orders = messages.where("reason IS NULL").select(order_id, *ORDER_COLUMNS)
     extend_dimensions(warehouse, orders)

@@ -4,7 +4,14 @@ import gzip
 
 from orderstar.plans.full_analysis import exports_to_kpis
 from orderstar.plans.intake import BAD_LINES_TABLE, IMPORT_AUDIT_TABLE, import_exports
-from orderstar.sources.exports import EXPORT_LAYOUT, parse_lines, read_exports, read_orders
+from orderstar.sources.exports import (
+    EXPORT_LAYOUT,
+    ExportField,
+    audit_files,
+    parse_lines,
+    read_exports,
+    read_orders,
+)
 from tests.builders import frame, order, orders, settings
 from tests.comparison import rows_of, sorted_rows
 from tests.datasets import HEADER
@@ -91,6 +98,21 @@ def test_import_quarantines_bad_lines_and_can_be_repeated(spark, warehouse, tmp_
         assert sorted_rows(audit) == [("a.csv", 4), ("b.csv.gz", 1), ("header_only.csv", 0)]
 
 
+def test_the_audit_notices_a_missing_or_different_header(spark, tmp_path):
+    starts = {"a": "\ufeff" + HEADER, "b": line(), "c": HEADER.replace("State,City", "City,State")}
+    for name, start in starts.items():
+        (tmp_path / name).write_text(f"{start}\n{line()}", encoding="utf-8")
+    audit = audit_files(read_exports(spark, str(tmp_path))).select("file_name", "has_header")
+    assert [found for _, found in sorted_rows(audit)] == [True, False, False]
+
+
+def test_csv_of_another_layout(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("header\n" + ",".join(["cash", *line().split(",")[::-1]]))
+    layout = [ExportField("Paid By", "paid_by"), *EXPORT_LAYOUT[::-1]]
+    read = read_orders(spark, str(tmp_path), layout=layout)
+    assert rows_of(read) == rows_of(orders(spark, order()))
+
+
 def test_from_files_to_kpis(warehouse, tmp_path):
     lines = [line(), line(city="BENGALURU "), line(price_inr="50.005", rating=""), line(rating=450)]
     (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines, line(state=""), "cut"]))
@@ -103,6 +125,7 @@ def test_typed_files_are_read_by_header(spark, tmp_path):
     source = expected.toDF(*(field.header for field in EXPORT_LAYOUT))
     source = source.select(source.columns[::-1]).withColumnRenamed("City", "Town")
     source.write.parquet(str(tmp_path / "orders"))
-    read = read_orders(spark, str(tmp_path / "orders"), "parquet", headers={"Town": "city"})
+    layout = [EXPORT_LAYOUT[0], ExportField("Town", "city"), *EXPORT_LAYOUT[2:]]
+    read = read_orders(spark, str(tmp_path / "orders"), "parquet", layout)
     assert read.dtypes == expected.dtypes
     assert sorted_rows(read) == sorted_rows(expected)
