@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from orderstar.functions.aggregates import commonest
 from orderstar.functions.text import without_accents, words
 from orderstar.operators.edit_blocks import one_edit_blocks
-from orderstar.operators.joins import Lookup, join_lookups, spread
+from orderstar.operators.joins import Lookup, join_lookups
+from orderstar.operators.partitioning import spread
 from orderstar.schema import DISH
 from orderstar.sources.scratch import materialize
 from orderstar.star.model import Star

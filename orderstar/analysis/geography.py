@@ -13,6 +13,9 @@ from orderstar.sources.scratch import materialize
 from orderstar.star.model import Star
 from orderstar.star.totals import totals_by
 
+# The price index cuts its lineage after this many iterations.
+ITERATIONS_PER_PLAN = 5
+
 
 def geo_kpi_rollup(star: Star) -> DataFrame:
     """The KPIs and share of revenue at each `level`: all, state, city and location.
@@ -66,11 +69,13 @@ def city_price_index(star: Star, iterations: int = 10) -> DataFrame:
     priced = star.with_tables(fact_orders=star.facts.where("price_inr > 0"))
     paid = F.sum(F.col("price_inr").cast("double"))
     sales = totals_by(priced, ["city", "dish_id"], orders=F.count("*"), paid=paid).dropna()
-    # All iterations share this one shuffle. A dish has a row per city, so its window is small.
+    # A plan's iterations share this shuffle. A dish has a row per city, so its window is small.
     sales = materialize(sales).repartition("dish_id")
 
     cities = _mark_ups(sales.withColumn("price_index", F.lit(1.0)))
-    for _ in range(iterations - 1):
+    for done in range(1, iterations):
+        if done % ITERATIONS_PER_PLAN == 0:
+            cities = materialize(cities)
         indexes = Lookup(cities, ["city"], derived_from=star.members(LOCATION))
         cities = _mark_ups(join_lookups(sales, indexes))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.operators.joins import spread
+from orderstar.operators.partitioning import spread
 
 
 def one_edit_blocks(rows: DataFrame, text: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.rules import any_null
+from orderstar.operators.partitioning import shuffle_partitions
 from orderstar.sources.scratch import materialize
 
 # A key with more than this share of the rows is hot. There are fewer than 1,000 such keys.
@@ -37,14 +38,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Hash `rows` over all shuffle partitions by `columns`, or by all columns.
-
-    Spark sizes tasks by bytes. This is for steps in which few bytes mean much work.
-    """
-    return rows.repartition(_shuffle_partitions(rows), *(columns or rows.columns))
-
-
 def join_lookups(rows: DataFrame, *lookups: Lookup, how: JoinType = "inner") -> DataFrame:
     """Add the columns of each lookup to `rows`, where one key may hold a large share of them.
 
@@ -96,8 +89,9 @@ def missing_from(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return marked.where("NOT _stored").drop("_stored")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def with_new_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of `batch` whose `key`, which is unique and never null, is not stored yet."""
+    return batch.join(prefilter(stored.select(key), batch, [key]), key, "left_anti")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,7 +99,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     They are written out so that both sides of a join see the same ones.
     """
-    salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     hot = counts.where(share > HOT_SHARE)

@@ -11,7 +11,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.operators.joins import Lookup, join_lookups, spread
+from orderstar.operators.joins import Lookup, join_lookups
+from orderstar.operators.partitioning import spread
 from orderstar.sources.scratch import materialize
 
 # A block of more sets than this is split by a further item.

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.rules import is_loadable
 from orderstar.operators.concurrency import run_together
-from orderstar.operators.joins import Lookup, join_lookups, missing_from, prefilter
+from orderstar.operators.joins import Lookup, join_lookups, missing_from, with_new_key
 from orderstar.operators.numbering import number_rows
+from orderstar.operators.partitioning import compacted
 from orderstar.quality.losses import refused_rows
 from orderstar.schema import DATE, FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS, ORDER_COLUMNS
 from orderstar.sources.scratch import materialize, scratch_scope
-from orderstar.sources.warehouse import Warehouse, compacted
+from orderstar.sources.warehouse import Warehouse
 from orderstar.star.facts import FACT_CONTENT, facts_under_first_ids, lookup_fact_keys
 from orderstar.star.integrity import INSERTED, screen_staged_facts
 from orderstar.star.model import Star
@@ -31,12 +32,11 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> Star:
     stored = read_star(warehouse).facts
     highest = stored.agg(*(F.max(key).alias(key) for key in ("order_id", *FOREIGN_KEYS))).first()
     last_order_id = highest.order_id or 0
-    refused = compacted(refused_rows(feed))
     with scratch_scope(warehouse.spark):
         orders, _ = run_together(
             warehouse.spark,
             lambda: materialize(feed.where(is_loadable()).select(*ORDER_COLUMNS)),
-            lambda: append_new(warehouse, REFUSED_MESSAGES_TABLE, refused, "message_id"),
+            lambda: _quarantine(warehouse, refused_rows(feed)),
         )
         # A new member must not take an id that an orphaned fact points to, or it would adopt it.
         extend_dimensions(warehouse, orders, reserved=highest.asDict())
@@ -68,10 +68,12 @@ def insert_facts(warehouse: Warehouse, staged: DataFrame, batch: str) -> DataFra
             screened = screen_staged_facts(read_star(warehouse), staged)
             screened = screened.withColumn("batch", F.lit(batch))
             warehouse.overwrite_partitions(INSERT_LOG_TABLE, screened, ["batch"])
+    elif not missing_from(logged(), staged, FACT_COLUMNS).isEmpty():
+        raise ValueError(f"batch {batch!r} was already applied with other rows")
     verdicts = logged()
     accepted = verdicts.where(F.col("status") == INSERTED).select(*FACT_COLUMNS)
     if not first_attempt:
-        accepted = _not_yet_in(warehouse.read(FACT_TABLE), accepted, "order_id")
+        accepted = with_new_key(warehouse.read(FACT_TABLE), accepted, "order_id")
     refused = compacted(verdicts.where(F.col("status") != INSERTED))
     run_together(
         warehouse.spark,
@@ -81,15 +83,10 @@ def insert_facts(warehouse: Warehouse, staged: DataFrame, batch: str) -> DataFra
     return verdicts.drop("batch")
 
 
-def append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str) -> None:
-    """Append those of `rows` whose unique, non-null `key` is not in `table` yet."""
-    if warehouse.has(table):
-        rows = _not_yet_in(warehouse.read(table), rows, key)
-    warehouse.append(table, rows)
-
-
-def _not_yet_in(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    return rows.join(prefilter(stored.select(key), rows, [key]), key, "left_anti")
+def _quarantine(warehouse: Warehouse, refused: DataFrame) -> None:
+    warehouse.create(REFUSED_MESSAGES_TABLE, refused.schema.toDDL())
+    unseen = missing_from(warehouse.read(REFUSED_MESSAGES_TABLE), refused, refused.columns)
+    warehouse.append(REFUSED_MESSAGES_TABLE, unseen)
 
 
 def _on_days_of(orders: DataFrame, star: Star) -> Star:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.concurrency import run_together
+from orderstar.operators.partitioning import compacted
 from orderstar.quality.checks import WHOLE_ROW, blank_rows, count_violations, missing_values
 from orderstar.quality.cleaning import clean, repeated_orders
 from orderstar.schema import RAW_TABLE
 from orderstar.sources.exports import audit_files, bad_lines, good_orders, read_exports
 from orderstar.sources.scratch import scratch_scope
-from orderstar.sources.warehouse import Warehouse, compacted
+from orderstar.sources.warehouse import Warehouse
 
 BAD_LINES_TABLE = "quarantined_lines"
 IMPORT_AUDIT_TABLE = "import_audit"

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.plans.increments import append_new
+from orderstar.operators.joins import with_new_key
 from orderstar.reports.trends import with_running_revenue
-from orderstar.schema import REVENUE_TYPE
-from orderstar.sources.scratch import materialize, scratch_scope
+from orderstar.schema import FACT_SCHEMA, REVENUE_TYPE
+from orderstar.sources.scratch import scratch_scope
 from orderstar.sources.warehouse import Warehouse
 from orderstar.star.integrity import INSERTED, screen_staged_facts
 from orderstar.star.model import Star
@@ -33,9 +33,11 @@ def refresh_revenue_report(warehouse: Warehouse, star: Star, staged: DataFrame)
     Run it before the same rows are inserted into the star. `added_orders` counts the late facts
     since the report was started. They are remembered by id, so none is ever counted twice.
     """
+    warehouse.create(LATE_FACTS_TABLE, FACT_SCHEMA)
     with scratch_scope(warehouse.spark):
         accepted = screen_staged_facts(star, staged).where(F.col("status") == INSERTED)
-        append_new(warehouse, LATE_FACTS_TABLE, materialize(accepted.drop("status")), "order_id")
+        unseen = with_new_key(warehouse.read(LATE_FACTS_TABLE), accepted, "order_id")
+        warehouse.append(LATE_FACTS_TABLE, unseen)
     late = totals_by(
         star.with_tables(fact_orders=warehouse.read(LATE_FACTS_TABLE)),
         ["year", "month"],

@@ -37,7 +37,7 @@ class Warehouse:
         else:
             location = files.qualified(spark.sparkContext, location)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :uri", {"uri": location})
-            if self.location != location:
+            if known and self.location != location:
                 raise ValueError(f"{name} already exists at {self.location}, not at {location}")
         if not known:
             self._register_stored_tables()
@@ -169,11 +169,6 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
 
-def compacted(rows: DataFrame) -> DataFrame:
-    """Gather the few rows that a filter leaves, or every input split would write a tiny file."""
-    return rows.hint("rebalance")
-
-
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{_identifier(column)} {kind}" for column, kind in rows.dtypes)
 

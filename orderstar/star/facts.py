@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.functions.rules import is_loadable, measures_fit, star_measures
+from orderstar.functions.rules import has_null_key, measures_fit, star_measures
 from orderstar.functions.text import fold_text
 from orderstar.operators.joins import JoinType, Lookup, join_lookups, prefilter
 from orderstar.operators.numbering import number_rows
@@ -16,6 +16,7 @@ from orderstar.schema import (
     LOCATION,
     ORDER_COLUMNS,
     RESTAURANT,
+    TEXT_COLUMNS,
     Dimension,
 )
 from orderstar.star.model import Star
@@ -28,13 +29,12 @@ _SMALL_TO_LARGE = (DATE, CATEGORY, LOCATION, RESTAURANT, DISH)
 
 
 def build_facts(orders: DataFrame, dimensions: Star) -> DataFrame:
-    """One fact per distinct loadable order, numbered from 1.
+    """One fact per distinct order that `lookup_fact_keys` would keep, numbered from 1.
 
     Duplicates are removed after the labels have become ids, which makes the shuffle a fraction of
     the size, and before the measures are rounded, which would make different orders look alike.
     """
-    keyed = _with_member_ids(orders.where(is_loadable()), dimensions)
-    distinct = keyed.select(*FACT_CONTENT).distinct()
+    distinct = _with_member_ids(orders, dimensions).select(*FACT_CONTENT).distinct()
     return number_rows(distinct.withColumns(star_measures()), "order_id")
 
 
@@ -45,7 +45,7 @@ def lookup_fact_keys(orders: DataFrame, star: Star) -> DataFrame:
     key is null or unknown, or a measure overflows. Other columns, such as an id, are carried along.
     """
     carried = [column for column in orders.columns if column not in ORDER_COLUMNS]
-    keyed = _with_member_ids(orders.where(measures_fit()), star)
+    keyed = _with_member_ids(orders, star)
     return keyed.withColumns(star_measures()).select(*carried, *FACT_CONTENT)
 
 
@@ -83,7 +83,8 @@ def labelled_facts(star: Star, *labels: str, how: JoinType = "inner") -> DataFra
 
 
 def _with_member_ids(orders: DataFrame, star: Star) -> DataFrame:
-    orders = fold_text(orders)
+    # Nothing is left to fill, but now Spark knows it and does not fold again for its null checks.
+    orders = fold_text(orders.where(measures_fit() & ~has_null_key())).fillna("", TEXT_COLUMNS)
 
     def ids(dimension: Dimension) -> Lookup:
         members = prefilter(star.folded_keys(dimension), orders, dimension.natural_key)

@@ -60,7 +60,9 @@ def extend_dimension(
     taken = F.zeroifnull(F.greatest(F.max(dimension.id_column), F.lit(reserved_up_to)))
     last_id = star.members(dimension).agg(taken).first()[0]
     with scratch_scope(warehouse.spark):
-        warehouse.append(dimension.table, new_members(star, dimension, orders, last_id))
+        added = new_members(star, dimension, orders, last_id)
+        if not added.isEmpty():
+            warehouse.append(dimension.table, added)
 
 
 def extend_dimensions(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderstar.functions.rules import refusal_reason
+from orderstar.operators.partitioning import compacted
 from orderstar.schema import DIMENSIONS, FACT_TABLE, ORDER_COLUMNS
-from orderstar.sources.warehouse import Warehouse, compacted
+from orderstar.sources.warehouse import Warehouse
 from orderstar.star.facts import lookup_fact_keys
 from orderstar.star.storage import extend_dimensions, read_star
 from orderstar.streaming.feed import first_copies

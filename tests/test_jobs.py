@@ -162,6 +162,8 @@ def test_inserting_a_batch_again_only_completes_it(spark, stocked):
             (4, "repeated_key"),
             (5, "missing_parent"),
         ]
+    with pytest.raises(ValueError, match="already applied with other rows"):
+        increments.insert_facts(stocked, frame(spark, FACT_SCHEMA, [fact(9)]), "march")
 
 
 def test_late_facts_enter_the_revenue_report_once(spark, warehouse):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderstar.functions.text import fold_text
-from orderstar.schema import FACT_TABLE, FEED_SCHEMA
+from orderstar.schema import FACT_TABLE, FEED_SCHEMA, ORDER_SCHEMA
 from orderstar.star.facts import flat_orders
 from orderstar.star.integrity import require_sound_keys
 from orderstar.star.storage import read_star, write_star
@@ -17,7 +17,7 @@ from orderstar.streaming import sql
 from orderstar.streaming.feed import read_feed
 from orderstar.streaming.sinks import STATE_DEFAULTS
 from orderstar.streaming.star_load import QUARANTINE_TABLE, keep_star_loaded
-from tests.builders import fact, fail_on_call, message, star_of, write_parquet
+from tests.builders import fact, fail_on_call, message, order, star_of, write_parquet
 from tests.comparison import assert_matches_sql, rows_of, sorted_rows
 
 LIVE_TABLES = {
@@ -90,6 +90,13 @@ def test_a_failure_between_members_and_facts_changes_no_id(warehouse, work_off):
     assert sorted_rows(refused) == [(2, "null_key"), (4, "unfit")]
 
 
+def test_files_of_an_unfinished_batch_are_not_read(warehouse, work_off):
+    work_off(live.keep_distinct_orders, message(1))
+    folder = Path(urlparse(warehouse.location).path, live.ORDERS_TABLE)
+    write_parquet(folder / "part-unfinished.parquet", ORDER_SCHEMA, [order(rating=1)])
+    assert warehouse.read(live.ORDERS_TABLE).count() == 1
+
+
 def test_the_stream_leaves_a_rebuilt_star_alone(spark, warehouse, work_off):
     write_star(warehouse, star_of(spark, [fact(1)]))
     with pytest.raises(ValueError, match="did not load"):
