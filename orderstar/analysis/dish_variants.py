@@ -70,7 +70,8 @@ def _name_words(dishes: DataFrame) -> DataFrame:
     plain = without_accents(F.lower("dish_name"))
     title = words(F.regexp_replace(plain, "(?s)" + "|".join(SERVING_PATTERNS), " "))
     titles = dishes.select("dish_id", title.alias("title")).withColumn("length", F.size("title"))
-    placed = titles.select("dish_id", "length", F.posexplode("title").alias("place", "word"))
+    # With an inner explode, Spark would split each name twice to filter out empty ones at the scan.
+    placed = titles.select("dish_id", "length", F.posexplode_outer("title").alias("place", "word"))
     return placed.withColumn("core", F.col("place") >= F.col("length") - CORE_WORDS).drop("length")
 
 

@@ -68,9 +68,10 @@ def city_price_index(star: Star, iterations: int = 10) -> DataFrame:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     priced = star.with_tables(fact_orders=star.facts.where("price_inr > 0"))
     paid = F.sum(F.col("price_inr").cast("double"))
-    sales = totals_by(priced, ["city", "dish_id"], orders=F.count("*"), paid=paid).dropna()
+    sales = totals_by(priced, ["city", "dish_id"], orders=F.count("*"), paid=paid)
+    sales = materialize(sales).where("city IS NOT NULL AND dish_id IS NOT NULL")
     # A plan's iterations share this shuffle. A dish has a row per city, so its window is small.
-    sales = materialize(sales).repartition("dish_id")
+    sales = sales.repartition("dish_id")
 
     cities = _mark_ups(sales.withColumn("price_index", F.lit(1.0)))
     for done in range(1, iterations):

@@ -28,35 +28,49 @@ def forecast_city_orders(
     days_on_record = -(past.agg(F.min("day")).first()[0] or 0)
     weeks = max(1, min(history_weeks, days_on_record // 7))
 
-    day = F.col("day")
-    weekday = F.pmod(day, F.lit(7))
-    weeks_from_middle = F.floor(day / 7) + (weeks + 1) / 2
-    recent = F.when(day >= -7 * weeks, F.col("total_orders")).otherwise(0)
-    sums = {
-        "orders": recent,
-        "lateness": recent * weeks_from_middle,
-        **{f"weekday_{k}": F.when(weekday == k, recent).otherwise(0) for k in range(7)},
-    }
-    totals = [F.sum(term).alias(name) for name, term in sums.items()]
-    country = past.agg(*totals).first()
-
-    def per_order(name: str) -> Column:
-        national = country[name] / country.orders if country.orders else 0.0
-        return (F.col(name) + PRIOR_ORDERS * national) / (F.col("orders") + PRIOR_ORDERS)
-
-    # Least squares: the slope relative to the level is the mean lateness over the weeks' variance.
-    week_variance = (weeks**2 - 1) / 12 or 1
-    growth = F.greatest(1 + per_order("lateness") / week_variance * weeks_from_middle, F.lit(0.0))
-    weekday_share = F.get(F.array(*(per_order(f"weekday_{k}") for k in range(7))), weekday)
+    growth = F.greatest(1 + F.col("trend") * _weeks_from_middle(weeks), F.lit(0.0))
+    forecast = F.col("weekly_orders") * growth * F.get("weekday_shares", _weekday())
     return (
-        past.groupBy("city")
-        .agg(*totals)
+        _demand_profiles(past, weeks)
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily.where("day >= 0"), ["city", "day"], "left")
         .select(
             "city",
-            F.date_add(F.lit(first_day), day).alias("full_date"),
+            F.date_add(F.lit(first_day), "day").alias("full_date"),
             F.zeroifnull("total_orders").alias("actual_orders"),
-            (F.col("orders") / weeks * growth * weekday_share).alias("forecast_orders"),
+            forecast.alias("forecast_orders"),
         )
     )
+
+
+def _demand_profiles(past: DataFrame, weeks: int) -> DataFrame:
+    """Each city's mean `weekly_orders`, relative `trend` per week and seven `weekday_shares`."""
+    recent = F.when(F.col("day") >= -7 * weeks, F.col("total_orders")).otherwise(0)
+    by_weekday = {f"weekday_{k}": F.when(_weekday() == k, recent).otherwise(0) for k in range(7)}
+    terms = {"orders": recent, "lateness": recent * _weeks_from_middle(weeks), **by_weekday}
+    sums = [F.sum(term).alias(name) for name, term in terms.items()]
+    country = past.agg(*sums).first()
+
+    def per_order(name: str) -> Column:
+        national = country[name] / country.orders if country.orders else 0.0
+        return (F.col(name) + PRIOR_ORDERS * national) / (F.col("orders") + PRIOR_ORDERS)
+
+    # Least squares: the slope relative to the level is the mean lateness over the weeks' variance.
+    week_variance = (weeks**2 - 1) / 12
+    trend = per_order("lateness") / week_variance if weeks > 1 else F.lit(0.0)
+    cities = past.groupBy("city").agg(*sums)
+    return cities.select(
+        "city",
+        (F.col("orders") / weeks).alias("weekly_orders"),
+        trend.alias("trend"),
+        F.array(*map(per_order, by_weekday)).alias("weekday_shares"),
+    )
+
+
+def _weekday() -> Column:
+    return F.pmod("day", F.lit(7))
+
+
+def _weeks_from_middle(weeks: int) -> Column:
+    """How far a `day`'s week lies after the middle of the last `weeks` before the forecast."""
+    return F.floor(F.col("day") / 7) + (weeks + 1) / 2

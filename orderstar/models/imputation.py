@@ -15,7 +15,7 @@ from orderstar.star.facts import labelled_facts
 from orderstar.star.model import Star
 
 MENU_ITEM = ("restaurant_id", "dish_id")
-PRICE_FACTORS = (("category_id",), ("city",), ("dish_id",), ("restaurant_id",), MENU_ITEM)
+PRICE_FACTORS = (("city",), ("dish_id",), ("restaurant_id",), MENU_ITEM)
 RATING_FACTORS = (("category_id",), ("restaurant_id",), ("dish_id",), MENU_ITEM)
 
 # The smallest and largest price above 0 that the star can hold, and the scale of ratings.
@@ -28,8 +28,8 @@ TYPICAL_PRICE = 200
 def predict_prices(star: Star, cutoff: date) -> DataFrame:
     """(`order_id`, `kind`, `price_inr`, `predicted_price`).
 
-    A price is modelled as a product of inflation and of factors for category, city, dish,
-    restaurant and the restaurant's version of the dish. Only prices above 0 count as known.
+    A price is modelled as a product of inflation and of factors for city, dish, restaurant and
+    the restaurant's version of the dish. Only prices above 0 count as known.
     """
     dated = star.with_tables(fact_orders=labelled_facts(star, "full_date"))
     orders = labelled_facts(dated, "city", how="left").withColumns(

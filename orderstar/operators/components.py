@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = (Lookup(merged.toDF(end, f"{end}_group"), [end]) for end in "ab")
         edges = _simplified(join_lookups(edges, *ends).select("a_group", "b_group").toDF("a", "b"))
 
-    groups = merges.pop()
-    for merged in reversed(merges):
-        later = Lookup(groups.toDF("group", "final"), ["group"])
-        followed = join_lookups(merged, later, how="left")
-        groups = materialize(followed.select("node", F.coalesce("final", "group").alias("group")))
-
+    groups = _final_groups(merges)
     totals = groups.groupBy("group").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -44,3 +41,13 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("group")))
+
+
+def _final_groups(merges: list[DataFrame]) -> DataFrame:
+    """The group in which each node ends up, traced back from the last and smallest pass."""
+    groups = merges[-1]
+    for later, earlier in pairwise(reversed(merges)):
+        finals = Lookup(groups.toDF("group", "final"), ["group"], derived_from=later)
+        followed = join_lookups(earlier, finals, how="left")
+        groups = followed.select("node", F.coalesce("final", "group").alias("group"))
+    return materialize(groups)

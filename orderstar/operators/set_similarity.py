@@ -6,9 +6,9 @@ Sets stay one row per item throughout; none is gathered into an array.
 """
 
 import math
-from decimal import Decimal
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.operators.joins import Lookup, join_lookups
@@ -33,7 +33,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    bound = Decimal(str(threshold))
+    bound = Fraction(threshold).limit_denominator()
     members = materialize(members.select("set_id", "item").distinct())
     sets = materialize(_sets_with_originals(members, min_size))
     ranked = materialize(_ranked_items(members, sets, bound))
@@ -61,7 +61,7 @@ def _sets_with_originals(members: DataFrame, min_size: int) -> DataFrame:
     return matched.select("set_id", "size", "parity", "original", "copies")
 
 
-def _ranked_items(members: DataFrame, sets: DataFrame, bound: Decimal) -> DataFrame:
+def _ranked_items(members: DataFrame, sets: DataFrame, bound: Fraction) -> DataFrame:
     """The shared items of the original sets, each with its `position` from the rarest.
 
     `slack` is how many of a set's items a similar set can lack. A huge set is ranked in shards,
@@ -74,11 +74,12 @@ def _ranked_items(members: DataFrame, sets: DataFrame, bound: Decimal) -> DataFr
     )
     shard = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / SHARD_ITEMS))
     rarest_first = Window.partitionBy("set_id", shard).orderBy("frequency", "item")
+    lacking = 1 - bound
     ranked = items.withColumns(
         {
             "position": F.row_number().over(rarest_first),
             "rarity": F.struct("frequency", "item"),
-            "slack": F.floor(F.col("size") * (1 - bound)).cast("bigint"),
+            "slack": F.expr(f"size * {lacking.numerator} DIV {lacking.denominator}"),
         }
     )
     return ranked.where("frequency > 1").drop("frequency")
@@ -122,7 +123,7 @@ def _comparisons(blocks: DataFrame) -> float:
     return blocks.agg(F.sum(F.col("sets").cast("double"))).first()[0] or 0
 
 
-def _candidates(blocks: DataFrame, bound: Decimal) -> DataFrame:
+def _candidates(blocks: DataFrame, bound: Fraction) -> DataFrame:
     """The pairs that share a block and that neither their sizes nor their parities rule out.
 
     Each item flips one bit of its set's parity, so differing bits are a lower bound on differing
@@ -134,23 +135,29 @@ def _candidates(blocks: DataFrame, bound: Decimal) -> DataFrame:
         for side in "ab"
     )
     unshared = F.expr("greatest(abs(size_a - size_b), bit_count(parity_a ^ parity_b))")
-    plausible = unshared * (1 + bound) <= F.expr("size_a + size_b") * (1 - bound)
     pairs = _tiled_join(left, right, "block", "sets", "set_b")
-    pairs = pairs.where("set_a < set_b").where(plausible)
+    pairs = pairs.where("set_a < set_b").where(_close_enough(unshared, bound))
     return pairs.select("set_a", "set_b", "size_a", "size_b").distinct()
 
 
-def _verified(candidates: DataFrame, ranked: DataFrame, bound: Decimal) -> DataFrame:
+def _verified(candidates: DataFrame, ranked: DataFrame, bound: Fraction) -> DataFrame:
+    """The candidates that reach `bound` once their shared items are counted."""
     items_a = ranked.select("set_id", "size", "item").toDF("set_a", "size_a", "item")
     items_b = ranked.select("set_id", "item").toDF("set_b", "item")
     offered = _tiled_join(candidates, items_a, "set_a", "size_a", "item")
     common = offered.join(items_b, ["set_b", "item"])
     overlaps = common.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
     shared, either = F.col("shared"), F.expr("size_a + size_b - shared")
-    similar = overlaps.where(shared >= either * bound)
+    similar = overlaps.where(_close_enough(either - shared, bound))
     return similar.select("set_a", "set_b", "shared", (shared / either).alias("jaccard"))
 
 
+def _close_enough(unshared: Column, bound: Fraction) -> Column:
+    """Whether two sets that differ in `unshared` items reach `bound`, in exact whole numbers."""
+    allowed = (1 - bound) / (1 + bound)
+    return unshared * allowed.denominator <= F.expr("size_a + size_b") * allowed.numerator
+
+
 def _for_all_copies(matches: DataFrame, sets: DataFrame) -> DataFrame:
     """Turn matches between originals into those between their copies, and among the copies."""
     copied = sets.where("set_id = original AND copies > 1")
