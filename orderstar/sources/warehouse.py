@@ -109,8 +109,7 @@ class Warehouse:
         """Replace the partitions of `table` that `rows` fall into and keep all others."""
         self.create(table, _schema_of(rows), partition_by)
         current = self._current(table)
-        columns = self.spark.catalog.listColumns(self.qualified(current))
-        if [column.name for column in columns if column.isPartition] != list(partition_by):
+        if self._partition_columns(current) != list(partition_by):
             raise ValueError(f"{self.qualified(table)} is not partitioned by {list(partition_by)}")
         self._insert(current, rows, overwrite=True)
 
@@ -128,6 +127,11 @@ class Warehouse:
     def _exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
 
+    def _partition_columns(self, table: str) -> list[str]:
+        description = self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()
+        names = [row.col_name for row in description]
+        return names[names.index("# col_name") + 1 :] if "# col_name" in names else []
+
     def _create(self, table: str, schema: str, partition_by: Sequence[str]) -> None:
         definition = f"({schema}) USING parquet"
         if partition_by:
@@ -163,6 +167,9 @@ class Warehouse:
 
     def _rename(self, table: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(new_name)}")
+        if self._partition_columns(new_name):
+            # Spark's own catalog leaves partitions at the old path if that path needs escaping.
+            self.spark.sql(f"REPAIR TABLE {self.qualified(new_name)} SYNC PARTITIONS")
 
     def _drop(self, table: str) -> None:
         if self._exists(table):

@@ -47,6 +47,13 @@ def test_overwriting_partitions_keeps_the_others(spark, warehouse):
     assert sorted_rows(warehouse.read("parts")) == [("new", 1), ("new", 2), ("old", 0)]
 
 
+def test_partitions_follow_a_swap_in_a_folder_with_an_awkward_name(spark, tmp_path):
+    warehouse = Warehouse(spark, "awkward_folder", str(tmp_path / "100% my orders"))
+    for size in (3, 2):
+        rows = spark.range(size).selectExpr("id", "id AS month")
+        assert sorted_rows(warehouse.replace("by_month", rows, ["month"])) == sorted_rows(rows)
+
+
 def test_an_unpartitioned_table_is_never_overwritten_by_partition(spark, warehouse):
     rows = warehouse.replace("whole", spark.range(2).selectExpr("id p", "'old' v"))
     with pytest.raises(ValueError, match="not partitioned"):
