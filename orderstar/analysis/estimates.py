@@ -76,8 +76,10 @@ def top_menu_items(star: Star, min_share: float = 0.001) -> DataFrame:
     Only frequent-item sketches are shuffled, never the pairs. A count is off by at most a quarter
     of `min_share` of all orders, so no such pair is missed and none below half of it is listed.
     """
+    max_error = min_share / 4
+    cut_off = min_share - max_error
     # Tracking k items bounds the error by 3.5 / k of the orders.
-    tracked, listed = math.ceil(14 / min_share), math.ceil(2 / min_share)
+    tracked, listed = math.ceil(3.5 / max_error), math.ceil(2 / min_share)
     item = "concat(restaurant_id, ' ', dish_id)"
     groups = (
         _with_merge_group(star.facts.dropna(subset=["restaurant_id", "dish_id"]))
@@ -95,7 +97,7 @@ def top_menu_items(star: Star, min_share: float = 0.001) -> DataFrame:
     ids = F.split("item", " ").cast("array<bigint>")
     return (
         merged.selectExpr("orders", f"inline(approx_top_k_estimate(sketch, {listed}))")
-        .where(F.col("count") >= 0.75 * min_share * F.col("orders"))
+        .where(F.col("count") >= cut_off * F.col("orders"))
         .select(ids[0], ids[1], "count")
         .toDF("restaurant_id", "dish_id", "est_orders")
     )

@@ -16,12 +16,13 @@ from orderstar.schema import MEASURE_COLUMNS, ORDER_COLUMNS
 from orderstar.sources.warehouse import Warehouse
 from orderstar.streaming.feed import first_copies
 from orderstar.streaming.sinks import append_stream, apply_batches, upsert_stream
+from orderstar.streaming.upserts import KeyedTable
 
 ORDERS_TABLE = "live_orders"
-QUALITY_TABLE = "live_hourly_quality"
-CITY_KPIS_TABLE = "live_city_kpis"
 LEADERBOARD_TABLE = "live_leaderboard"
-MENU_TABLE = "live_menu"
+HOURLY_QUALITY = KeyedTable("live_hourly_quality", ("hour_start",))
+CITY_KPIS = KeyedTable("live_city_kpis", ("order_date", "city"))
+MENU = KeyedTable("live_menu", ("city", "restaurant_name", "dish_name"), max_waiting_share=0.1)
 
 LATE_AFTER_DAYS = 2
 
@@ -46,7 +47,7 @@ def keep_hourly_quality(
         F.count_if(any_blank()).alias("blank_rows"),
         F.count_if(days_late >= LATE_AFTER_DAYS).alias("late_rows"),
     )
-    return upsert_stream(hours, warehouse, QUALITY_TABLE, ["hour_start"], interval)
+    return upsert_stream(hours, warehouse, HOURLY_QUALITY, interval)
 
 
 def keep_city_kpis(
@@ -57,13 +58,12 @@ def keep_city_kpis(
     It counts the orders that would become facts. A late one updates the day that it belongs to.
     """
     orders = fold_text(first_copies(feed.where(is_loadable()))).withColumns(star_measures())
-    keys = ["order_date", "city"]
-    kpis = orders.groupBy(*keys).agg(
+    kpis = orders.groupBy(*CITY_KPIS.keys).agg(
         F.count("*").alias("total_orders"),
         F.sum("price_inr").alias("total_revenue"),
         ratio(F.sum("rating"), F.count("rating")).alias("avg_rating"),
     )
-    return upsert_stream(kpis, warehouse, CITY_KPIS_TABLE, keys, interval)
+    return upsert_stream(kpis, warehouse, CITY_KPIS, interval)
 
 
 def keep_leaderboard(
@@ -91,14 +91,14 @@ def keep_leaderboard(
 def keep_latest_menu(
     warehouse: Warehouse, feed: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the latest price and rating of each restaurant's dishes per city in `live_menu`.
+    """Keep the latest price and rating of each restaurant's dishes per city, for `MENU.read`.
 
     The newest order wins, then the last message, so a late old order never replaces a newer one.
     Orders without a price, or dated after their own arrival, say nothing about the menu.
     """
-    keys = ["city", "restaurant_name", "dish_name"]
+    keys = MENU.keys
     usable = feed.dropna(subset=[*keys, "price_inr"]).where("order_date <= date(received_at)")
     latest = F.max(F.struct("order_date", "message_id", *MEASURE_COLUMNS)).alias("latest")
     items = fold_text(usable, keys).groupBy(*keys).agg(latest).select(*keys, "latest.*")
     menu = items.select(*keys, "message_id", "order_date", *MEASURE_COLUMNS)
-    return upsert_stream(menu, warehouse, MENU_TABLE, keys, interval)
+    return upsert_stream(menu, warehouse, MENU, interval)

@@ -24,12 +24,12 @@ def stream_deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's nulls, blanks and late orders per hour."""
-    return _work_off(spark, data_dir, live.keep_hourly_quality).read(live.QUALITY_TABLE)
+    return live.HOURLY_QUALITY.read(_work_off(spark, data_dir, live.keep_hourly_quality))
 
 
 def stream_daily_city_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's orders, revenue and mean rating per day and city."""
-    return _work_off(spark, data_dir, live.keep_city_kpis).read(live.CITY_KPIS_TABLE)
+    return live.CITY_KPIS.read(_work_off(spark, data_dir, live.keep_city_kpis))
 
 
 def stream_top_restaurants_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_top_restaurants_per_city(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_latest_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest price and rating of each restaurant's dishes, per city."""
-    return _work_off(spark, data_dir, live.keep_latest_menu).read(live.MENU_TABLE)
+    return live.MENU.read(_work_off(spark, data_dir, live.keep_latest_menu))
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,17 @@ an `interval`, a stream works off what has arrived and ends; with one, such as "
 until it is stopped.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderstar.operators.joins import join_null_safe
 from orderstar.sources.scratch import materialize, scratch_scope
 from orderstar.sources.warehouse import Warehouse
+from orderstar.streaming.upserts import KeyedTable
 
 # State that grows with the feed belongs on disk, with only its changes uploaded per batch.
 # Counting its rows for the progress report would cost a read before every write.
@@ -40,21 +41,10 @@ def append_stream(
 
 
 def upsert_stream(
-    updates: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    keys: Sequence[str],
-    interval: str | None = None,
+    updates: DataFrame, warehouse: Warehouse, table: KeyedTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregate that is grouped by `keys`."""
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if warehouse.has(table):
-            unchanged = join_null_safe(warehouse.read(table), changed, keys, "left_anti")
-            changed = changed.unionByName(unchanged)
-        warehouse.replace(table, changed)
-
-    return apply_batches(updates, warehouse, table, upsert, interval)
+    """Keep `table` equal to a streaming aggregate that is grouped by its keys."""
+    return apply_batches(updates, warehouse, table.name, partial(table.upsert, warehouse), interval)
 
 
 def apply_batches(

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderstar.functions.text import fold_text
 from orderstar.schema import FACT_TABLE, FEED_SCHEMA, ORDER_SCHEMA
@@ -17,15 +18,16 @@ from orderstar.streaming import sql
 from orderstar.streaming.feed import read_feed
 from orderstar.streaming.sinks import STATE_DEFAULTS
 from orderstar.streaming.star_load import QUARANTINE_TABLE, keep_star_loaded
-from tests.builders import fact, fail_on_call, message, order, star_of, write_parquet
+from orderstar.streaming.upserts import KeyedTable
+from tests.builders import Outage, fact, fail_on_call, message, order, star_of, write_parquet
 from tests.comparison import assert_matches_sql, rows_of, sorted_rows
 
 LIVE_TABLES = {
     live.ORDERS_TABLE: (live.keep_distinct_orders, sql.STREAM_DEDUPLICATE_ORDERS_SQL),
-    live.QUALITY_TABLE: (live.keep_hourly_quality, sql.STREAM_QUALITY_BY_HOUR_SQL),
-    live.CITY_KPIS_TABLE: (live.keep_city_kpis, sql.STREAM_DAILY_CITY_KPIS_SQL),
+    live.HOURLY_QUALITY.name: (live.keep_hourly_quality, sql.STREAM_QUALITY_BY_HOUR_SQL),
+    live.CITY_KPIS.name: (live.keep_city_kpis, sql.STREAM_DAILY_CITY_KPIS_SQL),
     live.LEADERBOARD_TABLE: (live.keep_leaderboard, sql.STREAM_TOP_RESTAURANTS_PER_CITY_SQL),
-    live.MENU_TABLE: (live.keep_latest_menu, sql.STREAM_LATEST_MENU_SQL),
+    live.MENU.name: (live.keep_latest_menu, sql.STREAM_LATEST_MENU_SQL),
 }
 
 
@@ -114,10 +116,39 @@ def test_an_overtaken_restaurant_leaves_the_leaderboard(warehouse, work_off):
 def test_late_and_future_orders_do_not_change_the_menu(warehouse, work_off):
     work_off(live.keep_latest_menu, message(1, order_date="2025-02-01", price_inr=120, rating=None))
     work_off(live.keep_latest_menu, message(2), message(3, order_date="2025-03-02"))
-    menu = warehouse.read(live.MENU_TABLE).select("message_id", "price_inr", "rating")
+    menu = live.MENU.read(warehouse).select("message_id", "price_inr", "rating")
     assert rows_of(menu) == [(1, 120, None)]
 
 
+def test_small_batches_update_a_large_menu_without_rewriting_it(warehouse, work_off):
+    def prices() -> dict:
+        return dict(rows_of(live.MENU.read(warehouse).groupBy("price_inr").count()))
+
+    work_off(live.keep_latest_menu, *(message(k, dish_name=f"dish {k}") for k in range(35)))
+    files = warehouse.read(live.MENU.name).inputFiles()
+    work_off(live.keep_latest_menu, message(40, dish_name="dish 1", price_inr=120), message(41))
+    work_off(live.keep_latest_menu, message(42, dish_name="dish 1", price_inr=90))
+    assert prices() == {100: 35, 90: 1}
+    assert sorted(warehouse.read(live.MENU.name).inputFiles()) == sorted(files)
+
+    work_off(live.keep_latest_menu, message(43, dish_name="dish 2", price_inr=80))
+    assert prices() == {100: 34, 90: 1, 80: 1}
+    assert sorted_rows(warehouse.read(live.MENU.name)) == sorted_rows(live.MENU.read(warehouse))
+
+
+def test_a_stop_while_waiting_changes_are_written_in_loses_nothing(spark, warehouse):
+    table = KeyedTable("counts", ["id"], max_waiting_share=0.5)
+    batches = [spark.range(size).withColumn("n", F.lit(size)) for size in (4, 1, 2)]
+    table.upsert(warehouse, batches[0], 0)
+    table.upsert(warehouse, batches[1], 1)
+    with fail_on_call(warehouse, "drop"), pytest.raises(Outage):
+        table.upsert(warehouse, batches[2], 2)
+    expected = [(0, 2), (1, 2), (2, 4), (3, 4)]
+    assert sorted_rows(table.read(warehouse)) == expected
+    table.upsert(warehouse, batches[2], 2)
+    assert sorted_rows(table.read(warehouse)) == expected
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
     query = live.keep_distinct_orders(warehouse, read_feed(spark, str(tmp_path)), "1 second")
     try:
