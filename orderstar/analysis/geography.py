@@ -11,7 +11,7 @@ from orderstar.operators.joins import Lookup, join_lookups
 from orderstar.schema import LOCATION, REVENUE_TYPE
 from orderstar.sources.scratch import materialize
 from orderstar.star.model import Star
-from orderstar.star.totals import totals_by
+from orderstar.star.totals import STANDARD_SUMS, sums_by, totals_by
 
 # The price index cuts its lineage after this many iterations.
 ITERATIONS_PER_PLAN = 5
@@ -22,14 +22,7 @@ def geo_kpi_rollup(star: Star) -> DataFrame:
 
     The columns below a row's level are null; `level` tells those apart from null labels.
     """
-    sums = {
-        "orders": F.count("*"),
-        "revenue": F.sum("price_inr"),
-        "priced": F.count("price_inr"),
-        "rating_sum": F.sum("rating"),
-        "rated": F.count("rating"),
-    }
-    places = materialize(totals_by(star, LOCATION.natural_key, **sums))
+    places = materialize(sums_by(star, LOCATION.natural_key, *STANDARD_SUMS))
     level = (
         F.when(F.grouping("state") == 1, "all")
         .when(F.grouping("city") == 1, "state")
@@ -37,16 +30,16 @@ def geo_kpi_rollup(star: Star) -> DataFrame:
         .otherwise("location")
     )
     kpis = places.rollup(*LOCATION.natural_key).agg(
-        level.alias("level"), *(F.sum(name).alias(name) for name in sums)
+        level.alias("level"), *(F.sum(name).alias(name) for name in STANDARD_SUMS)
     )
     return kpis.select(
         "level",
         *LOCATION.natural_key,
-        F.col("orders").alias("total_orders"),
-        F.col("revenue").cast(REVENUE_TYPE).alias("total_revenue"),
-        ratio("revenue", "priced").alias("avg_price"),
-        ratio("rating_sum", "rated").alias("avg_rating"),
-        ratio("revenue", places.agg(F.sum("revenue")).scalar()).alias("revenue_share"),
+        "total_orders",
+        F.col("total_revenue").cast(REVENUE_TYPE),
+        ratio("total_revenue", "priced_orders").alias("avg_price"),
+        ratio("rating_sum", "rated_orders").alias("avg_rating"),
+        ratio("total_revenue", places.agg(F.sum("total_revenue")).scalar()).alias("revenue_share"),
     )
 
 

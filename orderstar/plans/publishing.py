@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.concurrency import run_together
-from orderstar.reports.pack import REPORTS
+from orderstar.reports.pack import REPORT_GROUPS, REPORTS, Report, ReportGroup
 from orderstar.sources.scratch import scratch_scope
 from orderstar.sources.warehouse import Warehouse
 from orderstar.star.facts import flat_orders
 from orderstar.star.model import Star
+from orderstar.star.totals import summarized
 
 EXPORT_TABLE = "flat_orders"
 EXPORT_FOLDERS = ("order_year", "order_month")
@@ -21,13 +22,19 @@ UNDATED = "undated"
 def publish_reports(warehouse: Warehouse, star: Star) -> DataFrame:
     """Store each of the 19 reports as a table of its name; return (`report`, `row_count`).
 
-    No earlier result is replaced until all the new ones are written.
+    The facts are read four times, a few columns each, into summaries that the reports share. No
+    earlier result is replaced until all the new ones are written.
     """
 
-    def stage(name: str) -> None:
-        warehouse.stage(name, REPORTS[name](star))
+    def stage(report: Report, summary: Star) -> None:
+        warehouse.stage(report.__name__, report(summary))
 
-    run_together(warehouse.spark, *(partial(stage, name) for name in REPORTS))
+    def stage_group(group: ReportGroup) -> None:
+        summary = summarized(star, group.keys, group.summed)
+        run_together(warehouse.spark, *(partial(stage, each, summary) for each in group.reports))
+
+    with scratch_scope(warehouse.spark):
+        run_together(warehouse.spark, *(partial(stage_group, group) for group in REPORT_GROUPS))
     for name in REPORTS:
         warehouse.publish(name)
     return row_counts({name: warehouse.read(name) for name in REPORTS}, "report")

@@ -9,7 +9,7 @@ from orderstar.functions.aggregates import exact_mean_rating
 from orderstar.functions.money import price_band, standard_price_range
 from orderstar.operators.ranking import highest_first
 from orderstar.star.model import Star
-from orderstar.star.totals import orders_by, revenue_by, totals_by
+from orderstar.star.totals import orders_by, revenue_by, sums_by
 
 
 def revenue_by_state(star: Star) -> DataFrame:
@@ -24,13 +24,7 @@ def orders_by_category(star: Star) -> DataFrame:
 
 def cuisine_performance(star: Star) -> DataFrame:
     """Orders and mean rating per category. Unrated orders are counted but not averaged."""
-    totals = totals_by(
-        star,
-        ["category"],
-        total_orders=F.count("*"),
-        rating_sum=F.sum("rating"),
-        rated_orders=F.count("rating"),
-    )
+    totals = sums_by(star, ["category"], "total_orders", "rating_sum", "rated_orders")
     mean = exact_mean_rating("rating_sum", "rated_orders").alias("avg_rating")
     categories = totals.select("category", "total_orders", mean)
     return highest_first(categories, "total_orders", "category")
@@ -44,11 +38,12 @@ def orders_by_price_range(star: Star, edges: Sequence[int] | None = None) -> Dat
     """
     price = F.col("price_inr")
     label = standard_price_range(price) if edges is None else price_band(price, edges)
-    counts = star.facts.groupBy(label.alias("price_range")).agg(F.count("*").alias("total_orders"))
+    ranges = orders_by(star, "price_inr").groupBy(label.alias("price_range"))
+    counts = ranges.agg(F.sum("total_orders").alias("total_orders"))
     return highest_first(counts, "total_orders", "price_range")
 
 
 def rating_distribution(star: Star) -> DataFrame:
     """Orders per exact rating, unrated ones too. Here `rating_count` counts orders, not votes."""
-    counts = totals_by(star, ["rating"], rating_count=F.count("*"))
+    counts = orders_by(star, "rating").withColumnRenamed("total_orders", "rating_count")
     return highest_first(counts, "rating_count", "rating")

@@ -6,35 +6,37 @@ from pyspark.sql import functions as F
 from orderstar.functions.aggregates import exact_mean_rating, ratio
 from orderstar.functions.money import display_amount
 from orderstar.star.model import Star
+from orderstar.star.totals import STANDARD_SUMS, sums_by
 
 
 def total_orders(star: Star) -> DataFrame:
     """The number of orders, whatever their measures and keys."""
-    return star.facts.agg(F.count("*").alias("total_orders"))
+    return sums_by(star, [], "total_orders")
 
 
 def total_revenue(star: Star) -> DataFrame:
     """Revenue as text such as "1,234.50 INR Million"; null if no order has a price."""
-    millions = F.sum("price_inr") / 1_000_000
-    return star.facts.agg(display_amount(millions, "INR Million").alias("total_revenue"))
+    text = display_amount(F.col("total_revenue") / 1_000_000, "INR Million")
+    return sums_by(star, [], "total_revenue").select(text.alias("total_revenue"))
 
 
 def avg_dish_price(star: Star) -> DataFrame:
     """The mean price per order, not per dish, as text such as "268.44 INR"."""
-    mean = F.try_divide(F.sum("price_inr"), F.count("price_inr"))
-    return star.facts.agg(display_amount(mean, "INR").alias("avg_dish_price"))
+    text = display_amount(F.try_divide("total_revenue", "priced_orders"), "INR")
+    return sums_by(star, [], "total_revenue", "priced_orders").select(text.alias("avg_dish_price"))
 
 
 def avg_rating(star: Star) -> DataFrame:
     """The mean rating to six places. Every rated order weighs the same, whatever its votes."""
-    return star.facts.agg(exact_mean_rating(F.sum("rating"), F.count("rating")).alias("avg_rating"))
+    mean = exact_mean_rating("rating_sum", "rated_orders")
+    return sums_by(star, [], "rating_sum", "rated_orders").select(mean.alias("avg_rating"))
 
 
 def headline_numbers(star: Star) -> DataFrame:
     """All four KPIs from one scan, as plain numbers instead of display text."""
-    return star.facts.agg(
-        F.count("*").alias("total_orders"),
-        F.sum("price_inr").alias("total_revenue"),
-        ratio(F.sum("price_inr"), F.count("price_inr")).alias("avg_dish_price"),
-        ratio(F.sum("rating"), F.count("rating")).alias("avg_rating"),
+    return sums_by(star, [], *STANDARD_SUMS).select(
+        "total_orders",
+        "total_revenue",
+        ratio("total_revenue", "priced_orders").alias("avg_dish_price"),
+        ratio("rating_sum", "rated_orders").alias("avg_rating"),
     )

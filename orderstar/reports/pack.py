@@ -1,30 +1,68 @@
-"""The reports of the standard pack, by the name of the table that each is published as."""
+"""The reports of the standard pack. Each is published as a table of its function's name."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from orderstar.reports import breakdowns, kpis, leaders, trends
 from orderstar.star.model import Star
 
-REPORTS: dict[str, Callable[[Star], DataFrame]] = {
-    "total_orders": kpis.total_orders,
-    "total_revenue": kpis.total_revenue,
-    "avg_dish_price": kpis.avg_dish_price,
-    "avg_rating": kpis.avg_rating,
-    "monthly_orders": trends.monthly_orders,
-    "quarterly_orders": trends.quarterly_orders,
-    "yearly_orders": trends.yearly_orders,
-    "orders_by_weekday": trends.orders_by_weekday,
-    "running_revenue": trends.running_revenue,
-    "revenue_by_state": breakdowns.revenue_by_state,
-    "orders_by_category": breakdowns.orders_by_category,
-    "cuisine_performance": breakdowns.cuisine_performance,
-    "orders_by_price_range": breakdowns.orders_by_price_range,
-    "rating_distribution": breakdowns.rating_distribution,
-    "top_cities": leaders.top_cities,
-    "top_restaurants": leaders.top_restaurants,
-    "top_dishes": leaders.top_dishes,
-    "top_restaurants_per_city": leaders.top_restaurants_per_city,
-    "top_dishes_per_category": leaders.top_dishes_per_category,
-}
+Report = Callable[[Star], DataFrame]
+
+
+class ReportGroup(NamedTuple):
+    """Reports that can share one summary of the facts, by `keys` and with sums of `summed`."""
+
+    keys: tuple[str, ...]
+    summed: tuple[str, ...]
+    reports: tuple[Report, ...]
+
+
+REPORT_GROUPS = (
+    ReportGroup(
+        keys=("price_inr", "rating"),
+        summed=("price_inr", "rating"),
+        reports=(
+            kpis.total_orders,
+            kpis.total_revenue,
+            kpis.avg_dish_price,
+            kpis.avg_rating,
+            breakdowns.orders_by_price_range,
+            breakdowns.rating_distribution,
+        ),
+    ),
+    ReportGroup(
+        keys=("date_id",),
+        summed=("price_inr",),
+        reports=(
+            trends.monthly_orders,
+            trends.quarterly_orders,
+            trends.yearly_orders,
+            trends.orders_by_weekday,
+            trends.running_revenue,
+        ),
+    ),
+    ReportGroup(
+        keys=("location_id", "restaurant_id"),
+        summed=("price_inr",),
+        reports=(
+            breakdowns.revenue_by_state,
+            leaders.top_cities,
+            leaders.top_restaurants,
+            leaders.top_restaurants_per_city,
+        ),
+    ),
+    ReportGroup(
+        keys=("category_id", "dish_id"),
+        summed=("rating",),
+        reports=(
+            breakdowns.orders_by_category,
+            breakdowns.cuisine_performance,
+            leaders.top_dishes,
+            leaders.top_dishes_per_category,
+        ),
+    ),
+)
+
+REPORTS = {report.__name__: report for group in REPORT_GROUPS for report in group.reports}

@@ -1,15 +1,36 @@
 """Aggregating the facts by the labels of their dimensions."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.joins import fits_broadcast
-from orderstar.schema import FACT_COLUMNS
+from orderstar.schema import FACT_COLUMNS, REVENUE_TYPE
+from orderstar.sources.scratch import materialize
 from orderstar.star.model import Star
 
 
+class StandardSum(NamedTuple):
+    """How a measure of a fact `column` is computed from facts, and from a summary of them."""
+
+    column: str | None
+    from_facts: str
+    from_summary: str
+
+
+STANDARD_SUMS = {
+    "total_orders": StandardSum(None, "count(*)", "coalesce(sum(total_orders), 0)"),
+    "total_revenue": StandardSum(
+        "price_inr", "sum(price_inr)", f"cast(sum(total_revenue) AS {REVENUE_TYPE})"
+    ),
+    "priced_orders": StandardSum("price_inr", "count(price_inr)", "sum(priced_orders)"),
+    "rating_sum": StandardSum("rating", "sum(rating)", "sum(rating_sum)"),
+    "rated_orders": StandardSum("rating", "count(rating)", "sum(rated_orders)"),
+}
+
+
 def totals_by(star: Star, labels: Sequence[str], **measures: Column) -> DataFrame:
     """One row per combination of `labels` that has orders, with its `measures`.
 
@@ -42,11 +63,30 @@ def totals_by(star: Star, labels: Sequence[str], **measures: Column) -> DataFram
     )
 
 
+def sums_by(star: Star, labels: Sequence[str], *names: str) -> DataFrame:
+    """`totals_by` for some of the `STANDARD_SUMS`. The star may be a `summarized` one."""
+    summary = "total_orders" in star.facts.columns
+
+    def aggregate(measure: StandardSum) -> Column:
+        return F.expr(measure.from_summary if summary else measure.from_facts)
+
+    return totals_by(star, labels, **{name: aggregate(STANDARD_SUMS[name]) for name in names})
+
+
+def summarized(star: Star, keys: Sequence[str], summed: Sequence[str]) -> Star:
+    """The star with its facts counted per `keys`, and its `summed` measure columns summed.
+
+    Whatever `sums_by` needs only those columns for, it can then answer without reading the facts.
+    """
+    names = (name for name, measure in STANDARD_SUMS.items() if measure.column in (None, *summed))
+    return star.with_tables(fact_orders=materialize(sums_by(star, keys, *names)))
+
+
 def orders_by(star: Star, *labels: str) -> DataFrame:
     """`total_orders` per combination of `labels`."""
-    return totals_by(star, labels, total_orders=F.count("*"))
+    return sums_by(star, labels, "total_orders")
 
 
 def revenue_by(star: Star, *labels: str) -> DataFrame:
     """`total_revenue` per combination of `labels`; null where no order has a price."""
-    return totals_by(star, labels, total_revenue=F.sum("price_inr"))
+    return sums_by(star, labels, "total_revenue")

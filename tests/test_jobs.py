@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from orderstar.plans import increments, intake, publishing, revenue_report
 from orderstar.plans import rebuild as rebuilding
+from orderstar.reports import sql as report_sql
+from orderstar.reports.pack import REPORTS
 from orderstar.schema import DISH, FACT_SCHEMA, FACT_TABLE, RAW_TABLE, STAR_TABLES
+from orderstar.sources.datasets import stored_star
 from orderstar.star.facts import build_facts, flat_orders
 from orderstar.star.integrity import KeyViolationError, key_ranges
 from orderstar.star.storage import extend_dimension, read_star, write_star
@@ -24,7 +27,7 @@ from tests.builders import (
     orders,
     star_of,
 )
-from tests.comparison import rows_of, sorted_rows
+from tests.comparison import assert_matches_sql, rows_of, sorted_rows
 
 
 def contents(warehouse, *tables: str) -> dict:
@@ -199,6 +202,13 @@ def test_an_export_has_a_folder_per_month_and_replaces_the_last(spark, warehouse
     }
 
 
+def test_reports_from_shared_summaries_equal_their_statements(spark, warehouse, data_dir):
+    publishing.publish_reports(warehouse, stored_star(spark, data_dir))
+    for name in REPORTS:
+        statement = getattr(report_sql, f"{name.upper()}_SQL")
+        assert_matches_sql(warehouse.read(name), statement, data_dir)
+
+
 def test_reports_are_replaced_only_once_all_are_written(spark, stocked):
     publishing.publish_reports(stocked, read_star(stocked))
     newer = star_of(spark, [fact(1)])
