@@ -7,8 +7,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Recording the Python call site of every expression makes wide plans slow to build.
-_QUICK_PLANS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_QUICK_PLANS = {
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A star load has about as many stages as the default cache holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 _ON_ONE_MACHINE = {
     "spark.ui.enabled": "false",
