@@ -25,11 +25,15 @@ class Lookup(NamedTuple):
 
     For a computed table, `derived_from` names a stored one that is about as large or larger. If
     that one is small, so is the lookup. If not, the lookup is written out to learn its real size.
+
+    `key_counts` is a stored table of the keys and a `count` of the rows that will look each one
+    up. If given, hot keys are taken from it; rough counts cost balance but never a row.
     """
 
     table: DataFrame
     keys: Sequence[str]
     derived_from: DataFrame | None = None
+    key_counts: DataFrame | None = None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -43,10 +47,10 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, how: JoinType = "inner") ->
 
     A small lookup is broadcast. A large one is joined by a shuffle in which the rows of each hot
     key are dealt out over all partitions. Null keys match nothing. Every key must be a column of
-    `rows` itself, which is read once more per large lookup to find the hot keys.
+    `rows` itself, which is read once more for each large lookup that brings no `key_counts`.
     """
     joined = rows
-    for table, keys, derived_from in lookups:
+    for table, keys, derived_from, key_counts in lookups:
         small = fits_broadcast(table if derived_from is None else derived_from)
         if not small and derived_from is not None:
             table = materialize(table)
@@ -54,7 +58,8 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, how: JoinType = "inner") ->
         if small:
             joined = joined.join(F.broadcast(table), list(keys), how)
         else:
-            joined = _salted_join(joined, table, list(keys), _hot_keys(rows, keys), how)
+            counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
+            joined = _salted_join(joined, table, list(keys), _hot_keys(counts, keys), how)
     return joined
 
 
@@ -94,14 +99,13 @@ def with_new_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return batch.join(prefilter(stored.select(key), batch, [key]), key, "left_anti")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hot keys, each with a number of `_salts` that fits its share of the rows.
 
     They are written out so that both sides of a join see the same ones.
     """
-    salts = SALTS_PER_PARTITION * shuffle_partitions(rows)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+    salts = SALTS_PER_PARTITION * shuffle_partitions(counts)
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.where(share > HOT_SHARE)
     return materialize(hot.select(*keys, F.ceil(share * salts).alias("_salts")))
 

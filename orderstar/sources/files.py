@@ -16,12 +16,17 @@ def qualified(context: SparkContext, path: str) -> str:
 
 
 def write_text(context: SparkContext, path: str, text: str) -> None:
+    """Write a new text file that appears whole or not at all."""
+    write_bytes(context, path, text.encode())
+
+
+def write_bytes(context: SparkContext, path: str, content: bytes) -> None:
     """Write a new file that appears whole or not at all."""
     file_system, target = resolve(context, path)
     draft = target.suffix(".draft")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, target):

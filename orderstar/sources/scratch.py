@@ -28,8 +28,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing `scratch_scope` or the application ends."""
-    parent = _scope_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{parent}/{label}-{uuid4().hex}"
+    if scope := _scope_folder.get():
+        return f"{scope}/{label}-{uuid4().hex}"
+    return application_path(spark, label)
+
+
+def application_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the application ends."""
+    folder = _application_folder(spark.sparkContext, _shared_folder(spark))
+    return f"{folder}/{label}-{uuid4().hex}"
 
 
 @contextmanager
