@@ -52,6 +52,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, not at some later garbage collection.
+
+    This suits a run of steps that each `materialize` their result, as nothing reads those again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
