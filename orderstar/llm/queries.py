@@ -2,10 +2,14 @@
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm import language_id, mixing, packing, tables
+from orderstar.llm import language_id, mixing, packing, pii, tables, toxicity, vector_search
+from orderstar.llm.linking import Similarity
+from orderstar.llm.near_duplicates import near_duplicate_groups
+from orderstar.llm.pii_candidates import CERTAIN
+from orderstar.llm.pii_examples import made_up_examples
 from orderstar.llm.tokenizing import Vocabulary
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -26,12 +30,62 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(tables.documents(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a fifth are `held_out` of training."""
+    docs = tables.documents(spark, data_dir)
+    score = toxicity.toxicity_score("text", toxicity_model(docs, tables.labels(spark, data_dir)))
+    scored = docs.select("doc_id", (tables.fold(5) == 0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one, at 8 fractional bits."""
+    vector = vector_search.quantize("embedding", scale=256).alias("vector")
+    vectors = tables.embeddings(spark, data_dir).select("vec_id", vector)
+    index = vector_search.build_index(vectors)
+    return vector_search.top_matches(index, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share 80% of their four-word shingles."""
+    return near_duplicate_groups(tables.documents(spark, data_dir), Similarity(shingle_words=4))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, all `spans` of personal data, and the counts and a digest of the certain ones.
+
+    Spans are listed as `kind:start:end`, by kind and then by start.
+    """
+    model = pii.fit_span_model(made_up_examples(spark))
+    found = pii.find_personal_data(tables.documents(spark, data_dir), model)
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span.kind == kind)
+
+    def listed(kinds) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN),
+        F.sha2(listed(CERTAIN), 256).alias("base_sha256"),
+        listed(pii.KINDS).alias("spans"),
+    )
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document."""
     taken = mixing.taken_per_document(weighted_mix(tables.documents(spark, data_dir)))
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model of `docs` that has not seen the held-out fifth of the `labels`."""
+    return toxicity.fit_toxicity(docs, labels.where(tables.fold(5) != 0))
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of `docs`, each with the CRC-32 of its ids in place of the ids."""
     pieces = packing.cut_pieces(docs, Vocabulary(docs.sparkSession, VOCABULARY_FILE))
