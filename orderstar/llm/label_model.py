@@ -35,12 +35,14 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
 
     Known labels stay fixed and together weigh at least as much as the unknown ones, which keeps
     the hidden label from drifting to some other trait of the corpus. Without any, the fit starts
-    from the guess that two votes mean yes.
+    from the guess that two unrelated votes mean yes.
     """
     known = ~np.isnan(labels)
     boost = max(1, counts[~known].sum() / max(counts[known].sum(), 1))
     weights = counts * np.where(known, boost, 1)
-    belief = np.where(votes.sum(axis=1) >= 2, 0.9, 0.01)
+    shared = _mutual_information(votes, weights)
+    echoes = np.maximum((shared > 0.5 * np.diag(shared)).sum(axis=0), 1)
+    belief = np.where(votes @ (1 / echoes) > 1.5, 0.9, 0.01)
     if len(np.unique(labels[known])) == 2:
         belief = _maximise(votes[known], weights[known], labels[known]).posterior(votes)
     for _ in range(_STEPS):

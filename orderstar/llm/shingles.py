@@ -56,16 +56,18 @@ class Banding:
 
     def half_keys(self, sets: list[np.ndarray]) -> np.ndarray:
         """For each set, one number per collection that stands for all its minhashes."""
-        lowest = np.full((len(sets), len(self._multipliers)), np.iinfo(np.uint64).max, np.uint64)
+        multipliers, offsets = self._permutations
+        lowest = np.full((len(sets), len(offsets)), np.iinfo(np.uint64).max, np.uint64)
         for own, shingles in zip(lowest, sets):
             for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                permuted = self._multipliers * shingles[start : start + _SHINGLES_AT_ONCE]
+                permuted = multipliers * shingles[start : start + _SHINGLES_AT_ONCE]
+                permuted += offsets
                 np.minimum(own, permuted.min(axis=1), out=own)
         return scramble(lowest).reshape(-1, self.collections, self.rows).sum(axis=2).view(np.int64)
 
     @cached_property
-    def _multipliers(self) -> np.ndarray:
-        return (random_words(self.seed, self.collections * self.rows) | 1)[:, None]
+    def _permutations(self) -> np.ndarray:
+        return (random_words(self.seed, 2 * self.collections * self.rows) | 1).reshape(2, -1, 1)
 
 
 def parity_bitmap(shingles: np.ndarray) -> bytes:
