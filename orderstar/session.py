@@ -3,7 +3,8 @@
 Any other session gives the same results, so an application that has its own can keep it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,19 @@ def local_session(
     """A session on this machine, without the web UI. `settings` override the defaults."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("orderstar")
     return builder.config(map={**_QUICK_PLANS, **_ON_ONE_MACHINE, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstar.session import is_local, setting
 from orderstar.sources.files import resolve
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -52,19 +53,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each query's shuffle files as it ends, not at some later garbage collection.
 
     This suits a run of steps that each `materialize` their result, as nothing reads those again.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -72,7 +66,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.startswith("local"):
+    if is_local(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstar.session import is_local
 from orderstar.sources import files
 from orderstar.sources.scratch import scratch_path
 
@@ -26,6 +27,9 @@ class Warehouse:
 
     Without a metastore, Spark forgets its tables when the application ends. Opening the same
     location again brings them back, from the definition that each keeps in its folder.
+
+    On a cluster, a new warehouse needs a `location` or a `spark.sql.warehouse.dir`. Spark's default
+    is a folder on one machine's disk, and is refused.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -33,6 +37,8 @@ class Warehouse:
         self.name = _identifier(name)
         known = spark.catalog.databaseExists(name)
         if location is None:
+            if not known:
+                _require_shared_default(spark)
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
         else:
             location = files.qualified(spark.sparkContext, location)
@@ -98,20 +104,27 @@ class Warehouse:
         if not self.has(table):
             self._create(table, schema, partition_by)
 
+    def create_like(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Create `table`, empty, with the columns of `rows`, unless it exists."""
+        self.create(table, _schema_of(rows), partition_by)
+
+    def partition_columns(self, table: str) -> list[str]:
+        """The columns that `table` is partitioned by."""
+        return self._partition_columns(self._current(table))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add `rows` to `table`, which is created if it is missing."""
-        self.create(table, _schema_of(rows))
+        self.create_like(table, rows)
         self._insert(self._current(table), rows)
 
     def overwrite_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str]
     ) -> None:
         """Replace the partitions of `table` that `rows` fall into and keep all others."""
-        self.create(table, _schema_of(rows), partition_by)
-        current = self._current(table)
-        if self._partition_columns(current) != list(partition_by):
+        self.create_like(table, rows, partition_by)
+        if self.partition_columns(table) != list(partition_by):
             raise ValueError(f"{self.qualified(table)} is not partitioned by {list(partition_by)}")
-        self._insert(current, rows, overwrite=True)
+        self._insert(self._current(table), rows, overwrite=True)
 
     def drop(self, table: str) -> None:
         """Drop `table` if it exists. A staged successor stays."""
@@ -176,6 +189,15 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
 
+def _require_shared_default(spark: SparkSession) -> None:
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not is_local(spark) and folder.startswith("file:") and folder.endswith("/spark-warehouse"):
+        raise RuntimeError(
+            f"Executors cannot reach {folder}. Give the warehouse a location, "
+            "or set spark.sql.warehouse.dir to a shared folder."
+        )
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{_identifier(column)} {kind}" for column, kind in rows.dtypes)
 

@@ -114,3 +114,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+def test_a_cluster_refuses_the_default_warehouse_folder():
+    cluster = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "file:/home/etl/spark-warehouse"},
+        sparkContext=SimpleNamespace(master="yarn"),
+        catalog=SimpleNamespace(databaseExists=lambda name: False),
+    )
+    with pytest.raises(RuntimeError, match="Executors cannot reach"):
+        Warehouse(cluster, "orders")
