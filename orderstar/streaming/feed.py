@@ -1,13 +1,8 @@
 """The order feed as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderstar.functions.text import folded_columns
-from orderstar.schema import FEED_SCHEMA, ORDER_COLUMNS
-
-# The copies of one order are spread over this many keys before they meet.
-COPY_SALTS = 1024
+from orderstar.schema import FEED_SCHEMA
 
 
 def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = 16 * 2**30) -> DataFrame:
@@ -17,21 +12,3 @@ def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = 16 * 2**30)
     """
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(path)
-
-
-def first_copies(messages: DataFrame) -> DataFrame:
-    """One message per order, as it was sent. Orders compare on folded text and unrounded numbers.
-
-    A copy may come any time later, so there is no watermark and nothing is forgotten; the state
-    holds a SHA-256 digest per order instead of its text. Streaming de-duplication combines nothing
-    before its shuffle, so a salted first step thins out an order that floods the feed.
-    """
-    order = F.struct(*folded_columns(ORDER_COLUMNS))
-    keyed = messages.withColumns(
-        {
-            "_digest": F.unhex(F.sha2(F.to_json(order), 256)),
-            "_salt": F.pmod(F.hash("message_id"), F.lit(COPY_SALTS)),
-        }
-    )
-    thinned = keyed.dropDuplicates(["_digest", "_salt"])
-    return thinned.dropDuplicates(["_digest"]).drop("_digest", "_salt")

@@ -14,15 +14,19 @@ from orderstar.functions.text import fold_text
 from orderstar.operators.ranking import top_n_per_group
 from orderstar.schema import MEASURE_COLUMNS, ORDER_COLUMNS
 from orderstar.sources.warehouse import Warehouse
-from orderstar.streaming.feed import first_copies
-from orderstar.streaming.sinks import append_stream, apply_batches, upsert_stream
+from orderstar.streaming.appends import append_batch
+from orderstar.streaming.new_orders import apply_new_orders
+from orderstar.streaming.sinks import upsert_stream
 from orderstar.streaming.upserts import KeyedTable
 
 ORDERS_TABLE = "live_orders"
 LEADERBOARD_TABLE = "live_leaderboard"
 HOURLY_QUALITY = KeyedTable("live_hourly_quality", ("hour_start",))
 CITY_KPIS = KeyedTable("live_city_kpis", ("order_date", "city"))
-MENU = KeyedTable("live_menu", ("city", "restaurant_name", "dish_name"), max_waiting_share=0.1)
+MENU = KeyedTable("live_menu", ("city", "restaurant_name", "dish_name"), buckets=64)
+# The running sums behind the KPIs and the leaderboard.
+CITY_SUMS = KeyedTable("live_city_sums", CITY_KPIS.keys)
+RESTAURANT_ORDERS = KeyedTable("live_restaurant_orders", ("city", "restaurant_name"), buckets=16)
 
 LATE_AFTER_DAYS = 2
 
@@ -31,8 +35,11 @@ def keep_distinct_orders(
     warehouse: Warehouse, feed: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append each order to `live_orders` once, folded, even if a copy arrives weeks later."""
-    orders = fold_text(first_copies(feed)).select(*ORDER_COLUMNS)
-    return append_stream(orders, warehouse, ORDERS_TABLE, interval)
+
+    def append(messages: DataFrame, batch_id: int) -> None:
+        append_batch(warehouse, ORDERS_TABLE, fold_text(messages).select(*ORDER_COLUMNS), batch_id)
+
+    return apply_new_orders(feed, warehouse, ORDERS_TABLE, append, interval)
 
 
 def keep_hourly_quality(
@@ -57,13 +64,20 @@ def keep_city_kpis(
 
     It counts the orders that would become facts. A late one updates the day that it belongs to.
     """
-    orders = fold_text(first_copies(feed.where(is_loadable()))).withColumns(star_measures())
-    kpis = orders.groupBy(*CITY_KPIS.keys).agg(
-        F.count("*").alias("total_orders"),
-        F.sum("price_inr").alias("total_revenue"),
-        ratio(F.sum("rating"), F.count("rating")).alias("avg_rating"),
-    )
-    return upsert_stream(kpis, warehouse, CITY_KPIS, interval)
+
+    def update(messages: DataFrame, batch_id: int) -> None:
+        orders = fold_text(messages, ["city"]).withColumns(star_measures())
+        amounts = orders.groupBy(*CITY_SUMS.keys).agg(
+            F.count("*").alias("total_orders"),
+            F.sum("price_inr").alias("total_revenue"),
+            F.sum("rating").alias("rating_sum"),
+            F.count("rating").alias("rated_orders"),
+        )
+        sums = CITY_SUMS.add(warehouse, amounts, batch_id)
+        kpis = sums.withColumn("avg_rating", ratio("rating_sum", "rated_orders"))
+        CITY_KPIS.upsert(warehouse, kpis.drop("rating_sum", "rated_orders"))
+
+    return apply_new_orders(feed.where(is_loadable()), warehouse, CITY_KPIS.name, update, interval)
 
 
 def keep_leaderboard(
@@ -74,24 +88,25 @@ def keep_leaderboard(
     Counts never fall, so the new leaders are among the old ones and the restaurants that a batch
     has changed. No other restaurant needs ranking.
     """
-    keys = ["city", "restaurant_name"]
-    orders = fold_text(first_copies(feed.where(~has_null_key())))
-    counts = orders.groupBy(*keys).agg(F.count("*").alias("total_orders"))
+    keys = RESTAURANT_ORDERS.keys
 
-    def rerank(changed: DataFrame, batch_id: int) -> None:
+    def rerank(messages: DataFrame, batch_id: int) -> None:
+        counts = fold_text(messages, keys).groupBy(*keys).agg(F.count("*").alias("total_orders"))
+        changed = RESTAURANT_ORDERS.add(warehouse, counts, batch_id)
         if warehouse.has(LEADERBOARD_TABLE):
             contenders = changed.unionByName(warehouse.read(LEADERBOARD_TABLE).drop("rn"))
             changed = contenders.groupBy(*keys).agg(F.max("total_orders").alias("total_orders"))
         leaders = top_n_per_group(changed, ["city"], "total_orders", "restaurant_name", n)
         warehouse.replace(LEADERBOARD_TABLE, leaders)
 
-    return apply_batches(counts, warehouse, LEADERBOARD_TABLE, rerank, interval)
+    orders = feed.where(~has_null_key())
+    return apply_new_orders(orders, warehouse, LEADERBOARD_TABLE, rerank, interval)
 
 
 def keep_latest_menu(
     warehouse: Warehouse, feed: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the latest price and rating of each restaurant's dishes per city, for `MENU.read`.
+    """Keep the latest price and rating of each restaurant's dishes per city in `live_menu`.
 
     The newest order wins, then the last message, so a late old order never replaces a newer one.
     Orders without a price, or dated after their own arrival, say nothing about the menu.

@@ -13,13 +13,15 @@ from orderstar.sources.warehouse import Warehouse
 from orderstar.star.facts import flat_orders
 from orderstar.star.storage import read_star
 from orderstar.streaming import live_tables as live
+from orderstar.streaming.appends import BATCH_COLUMNS
 from orderstar.streaming.feed import read_feed
 from orderstar.streaming.star_load import keep_star_loaded
 
 
 def stream_deduplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order of the feed once."""
-    return _work_off(spark, data_dir, live.keep_distinct_orders).read(live.ORDERS_TABLE)
+    warehouse = _work_off(spark, data_dir, live.keep_distinct_orders)
+    return warehouse.read(live.ORDERS_TABLE).drop(*BATCH_COLUMNS)
 
 
 def stream_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ until it is stopped.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,21 +29,15 @@ STATE_DEFAULTS = {
 _starting = Lock()
 
 
-def append_stream(
-    rows: DataFrame, warehouse: Warehouse, table: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append each row of a stream to `table` exactly once."""
-    warehouse.create(table, rows.schema.toDDL())
-    with _state_defaults(warehouse.spark):
-        writer = _writer(rows, warehouse, table, interval)
-        return writer.toTable(warehouse.qualified(table), format="parquet")
-
-
 def upsert_stream(
     updates: DataFrame, warehouse: Warehouse, table: KeyedTable, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `table` equal to a streaming aggregate that is grouped by its keys."""
-    return apply_batches(updates, warehouse, table.name, partial(table.upsert, warehouse), interval)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(warehouse, changed)
+
+    return apply_batches(updates, warehouse, table.name, upsert, interval)
 
 
 def apply_batches(
@@ -53,16 +46,17 @@ def apply_batches(
     name: str,
     apply: Callable[[DataFrame, int], None],
     interval: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Call `apply` with the new or changed rows of each batch and the batch's id.
 
     A batch that was under way at a stop comes again, so `apply` must be safe to repeat. It gets a
-    written copy of the rows, which it can read many times without running the stream's state again.
+    written copy of the rows, as `prepare` leaves them, which it can read many times.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            apply(materialize(batch, warehouse.spark), batch_id)
+            apply(materialize(prepare(batch), warehouse.spark), batch_id)
 
     with _state_defaults(warehouse.spark):
         writer = _writer(updates, warehouse, name, interval)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderstar.functions.rules import refusal_reason
+from orderstar.functions.rules import is_loadable
 from orderstar.operators.partitioning import compacted
+from orderstar.quality.losses import refused_rows
 from orderstar.schema import DIMENSIONS, FACT_TABLE, ORDER_COLUMNS
 from orderstar.sources.warehouse import Warehouse
 from orderstar.star.facts import lookup_fact_keys
 from orderstar.star.storage import extend_dimensions, read_star
-from orderstar.streaming.feed import first_copies
-from orderstar.streaming.sinks import apply_batches
+from orderstar.streaming.appends import append_batch
+from orderstar.streaming.new_orders import apply_new_orders
 
 QUARANTINE_TABLE = "live_quarantine"
 
@@ -30,19 +31,13 @@ def keep_star_loaded(
         raise ValueError(f"{warehouse.name} holds a star that this stream did not load")
     for dimension in DIMENSIONS:
         warehouse.create(dimension.table, dimension.schema)
-    messages = first_copies(feed).withColumn("reason", refusal_reason())
-    return apply_batches(messages, warehouse, FACT_TABLE, partial(_load_batch, warehouse), interval)
+    return apply_new_orders(feed, warehouse, FACT_TABLE, partial(_load_batch, warehouse), interval)
 
 
 def _load_batch(warehouse: Warehouse, messages: DataFrame, batch_id: int) -> None:
-    """Members go in before the facts that use them. A repeated batch overwrites its own rows."""
-
-    def write(table: str, rows: DataFrame) -> None:
-        batch = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        warehouse.overwrite_partitions(table, batch, ["batch_id"])
-
-    write(QUARANTINE_TABLE, compacted(messages.where("reason IS NOT NULL")))
+    """Members go in before the facts that use them."""
+    append_batch(warehouse, QUARANTINE_TABLE, compacted(refused_rows(messages)), batch_id)
     order_id = F.col("message_id").alias("order_id")
-    orders = messages.where("reason IS NULL").select(order_id, *ORDER_COLUMNS)
+    orders = messages.where(is_loadable()).select(order_id, *ORDER_COLUMNS)
     extend_dimensions(warehouse, orders)
-    write(FACT_TABLE, lookup_fact_keys(orders, read_star(warehouse)))
+    append_batch(warehouse, FACT_TABLE, lookup_fact_keys(orders, read_star(warehouse)), batch_id)

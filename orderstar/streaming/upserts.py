@@ -7,48 +7,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.joins import join_null_safe
+from orderstar.sources.compaction import in_partitions, partition_values
+from orderstar.sources.scratch import materialize
 from orderstar.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per value of `keys`.
+    """A table with one row per value of `keys`, which is current after every batch.
 
-    By default each batch rewrites it, which suits a small table. A large one lets changes wait in
-    `<name>_changes` until they reach `max_waiting_share` of its rows, so that the cost per batch
-    follows the size of the batch and not that of the table. `read` includes the waiting changes.
+    By default each batch rewrites it, which suits a small table. A large one is partitioned by a
+    `key_bucket` column into so many `buckets`, and a batch rewrites only those that it touches.
     """
 
     name: str
     keys: Sequence[str]
-    max_waiting_share: float = 0.0
+    buckets: int | None = None
 
     @property
-    def _changes(self) -> str:
-        return f"{self.name}_changes"
+    def _pending(self) -> str:
+        return f"{self.name}_pending"
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current row of each key."""
-        stored = warehouse.read(self.name)
-        if not warehouse.has(self._changes):
-            return stored
-        newest = F.max_by(F.struct(*stored.columns), "batch_id").alias("newest")
-        waiting = warehouse.read(self._changes).groupBy(*self.keys).agg(newest)
-        return self._overlaid(stored, waiting.select("newest.*"))
-
-    def upsert(self, warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
-        """Add the `changed` rows of a batch, in place of any earlier rows with their keys."""
+        """The table without its `key_bucket`."""
+        return warehouse.read(self.name).drop("key_bucket")
+
+    def upsert(self, warehouse: Warehouse, changed: DataFrame) -> None:
+        """Add the `changed` rows, in place of any earlier rows with their keys."""
         if not warehouse.has(self.name):
-            warehouse.replace(self.name, changed)
-        elif not self.max_waiting_share:
-            warehouse.replace(self.name, self._overlaid(warehouse.read(self.name), changed))
+            warehouse.replace(self.name, self._bucketed(changed), self._partitioning)
+            return
+        kept = join_null_safe(self._near(warehouse, changed), changed, self.keys, "left_anti")
+        if self.buckets:
+            warehouse.replace(self._pending, changed.unionByName(kept))
+            self._finish_pending(warehouse)
         else:
-            batch = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            warehouse.append(self._changes, batch)
-            limit = self.max_waiting_share * warehouse.read(self.name).count()
-            if warehouse.read(self._changes).count() >= limit:
-                warehouse.replace(self.name, self.read(warehouse))
-                warehouse.drop(self._changes)
-
-    def _overlaid(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(join_null_safe(stored, changed, self.keys, "left_anti"))
+            warehouse.replace(self.name, changed.unionByName(kept))
+
+    def add(self, warehouse: Warehouse, amounts: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's `amounts` to the sums of their keys, and return those keys' new rows.
+
+        A row remembers the `batch_id` that it was last raised by, so no batch counts twice.
+        """
+        rows = amounts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if warehouse.has(self.name):
+            stored = join_null_safe(self._near(warehouse, rows), rows, self.keys, "left_semi")
+            raised = stored.where(F.col("batch_id") == batch_id)
+            sums = (
+                F.sum(name).cast(kind).alias(name)
+                for name, kind in amounts.dtypes
+                if name not in self.keys
+            )
+            both = stored.unionByName(join_null_safe(rows, raised, self.keys, "left_anti"))
+            rows = both.groupBy(*self.keys).agg(*sums, F.max("batch_id").alias("batch_id"))
+        rows = materialize(rows)
+        self.upsert(warehouse, rows)
+        return rows.drop("batch_id")
+
+    @property
+    def _partitioning(self) -> list[str]:
+        return ["key_bucket"] if self.buckets else []
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        if not self.buckets:
+            return rows
+        return self._with_bucket(rows).hint("rebalance", "key_bucket")
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key_bucket", F.pmod(F.hash(*self.keys), F.lit(self.buckets)))
+
+    def _near(self, warehouse: Warehouse, changed: DataFrame) -> DataFrame:
+        """The stored rows that have to be rewritten along with `changed`."""
+        if not self.buckets:
+            return warehouse.read(self.name)
+        self._finish_pending(warehouse)
+        touched = partition_values(self._with_bucket(changed), "key_bucket")
+        return in_partitions(warehouse.read(self.name), "key_bucket", touched).drop("key_bucket")
+
+    def _finish_pending(self, warehouse: Warehouse) -> None:
+        """Overwriting buckets is not atomic, so their new content is kept until it is done."""
+        if warehouse.has(self._pending):
+            rows = self._bucketed(warehouse.read(self._pending))
+            warehouse.overwrite_partitions(self.name, rows, self._partitioning)
+            warehouse.drop(self._pending)

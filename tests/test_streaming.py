@@ -1,5 +1,6 @@
 """The streams over several batches, with stops in between and in the middle of a batch."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,17 +10,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderstar.functions.text import fold_text
-from orderstar.schema import FACT_TABLE, FEED_SCHEMA, ORDER_SCHEMA
+from orderstar.schema import FACT_TABLE, FEED_SCHEMA
 from orderstar.star.facts import flat_orders
 from orderstar.star.integrity import require_sound_keys
 from orderstar.star.storage import read_star, write_star
+from orderstar.streaming import appends, sql
 from orderstar.streaming import live_tables as live
-from orderstar.streaming import sql
 from orderstar.streaming.feed import read_feed
+from orderstar.streaming.new_orders import digest_table, first_copies
 from orderstar.streaming.sinks import STATE_DEFAULTS
 from orderstar.streaming.star_load import QUARANTINE_TABLE, keep_star_loaded
 from orderstar.streaming.upserts import KeyedTable
-from tests.builders import Outage, fact, fail_on_call, message, order, star_of, write_parquet
+from tests.builders import Outage, fact, fail_on_call, feed, message, star_of, write_parquet
 from tests.comparison import assert_matches_sql, rows_of, sorted_rows
 
 LIVE_TABLES = {
@@ -67,7 +69,8 @@ def run_interrupted(warehouse, awkward_dir, tmp_path, work_off):
 def test_batches_and_restarts_change_no_result(warehouse, awkward_dir, run_interrupted, table):
     start, statement = LIVE_TABLES[table]
     run_interrupted(start)
-    assert_matches_sql(warehouse.read(table), statement, awkward_dir)
+    stored = warehouse.read(table).drop("key_bucket", *appends.BATCH_COLUMNS)
+    assert_matches_sql(stored, statement, awkward_dir)
 
 
 def test_batches_and_restarts_give_the_same_star(warehouse, awkward_dir, run_interrupted):
@@ -80,7 +83,7 @@ def test_batches_and_restarts_give_the_same_star(warehouse, awkward_dir, run_int
 
 def test_a_failure_between_members_and_facts_changes_no_id(warehouse, work_off):
     work_off(keep_star_loaded, message(1, dish_name="Vada"), message(2, city=None))
-    with fail_on_call(warehouse, "overwrite_partitions", FACT_TABLE):
+    with fail_on_call(warehouse, "append", FACT_TABLE):
         with pytest.raises(StreamingQueryException, match="Outage"):
             work_off(keep_star_loaded, message(3), message(4, rating=100))
     work_off(keep_star_loaded, message(5, dish_name="VADA"), message(6, dish_name="vada", rating=1))
@@ -92,11 +95,49 @@ def test_a_failure_between_members_and_facts_changes_no_id(warehouse, work_off):
     assert sorted_rows(refused) == [(2, "null_key"), (4, "unfit")]
 
 
-def test_files_of_an_unfinished_batch_are_not_read(warehouse, work_off):
-    work_off(live.keep_distinct_orders, message(1))
-    folder = Path(urlparse(warehouse.location).path, live.ORDERS_TABLE)
-    write_parquet(folder / "part-unfinished.parquet", ORDER_SCHEMA, [order(rating=1)])
-    assert warehouse.read(live.ORDERS_TABLE).count() == 1
+def test_a_half_written_batch_is_completed_and_not_repeated(spark, warehouse):
+    rows = spark.range(6).selectExpr("id % 3 AS value")
+    appends.append_batch(warehouse, "numbers", rows.limit(2), 7)
+    for _ in range(2):
+        appends.append_batch(warehouse, "numbers", rows, 7)
+        assert sorted_rows(warehouse.read("numbers").select("value")) == sorted_rows(rows)
+
+
+@pytest.mark.parametrize(
+    ("table", "orders"),
+    [
+        (live.ORDERS_TABLE, "count(*)"),
+        (live.CITY_KPIS.name, "sum(total_orders)"),
+        (live.LEADERBOARD_TABLE, "sum(total_orders)"),
+    ],
+)
+def test_a_stop_before_the_digests_counts_no_order_twice(warehouse, work_off, table, orders):
+    start, _ = LIVE_TABLES[table]
+    work_off(start, message(1), message(2))
+    with fail_on_call(warehouse, "append", digest_table(table)):
+        with pytest.raises(StreamingQueryException, match="Outage"):
+            work_off(start, message(3, city="BENGALURU"), message(4, rating=1), message(5, rating=1))
+    work_off(start)
+    assert rows_of(warehouse.read(table).selectExpr(orders)) == [(2,)]
+    assert warehouse.read(digest_table(table)).count() == 2
+
+
+def test_a_flooded_order_is_combined_in_every_task_before_the_shuffle(spark, capsys):
+    flood = spark.range(10_000, numPartitions=8).withColumnRenamed("id", "message_id")
+    firsts = first_copies(flood.join(feed(spark, message(0)).drop("message_id")))
+    assert rows_of(firsts.select("message_id")) == [(0,)]
+    firsts.explain()
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_min_by", capsys.readouterr().out)
+
+
+def test_a_stream_merges_its_small_files(warehouse, work_off, tmp_path, monkeypatch):
+    monkeypatch.setattr(appends, "BATCHES_PER_GROUP", 3)
+    for k in range(4):
+        write_parquet(tmp_path / f"{k}.parquet", FEED_SCHEMA, [message(k, rating=k), message(k + 9)])
+    work_off(live.keep_distinct_orders)
+    for table in (live.ORDERS_TABLE, digest_table(live.ORDERS_TABLE)):
+        assert warehouse.read(table).count() == 5
+        assert warehouse.read(table).select(F.input_file_name()).distinct().count() == 2
 
 
 def test_the_stream_leaves_a_rebuilt_star_alone(spark, warehouse, work_off):
@@ -120,33 +161,28 @@ def test_late_and_future_orders_do_not_change_the_menu(warehouse, work_off):
     assert rows_of(menu) == [(1, 120, None)]
 
 
-def test_small_batches_update_a_large_menu_without_rewriting_it(warehouse, work_off):
-    def prices() -> dict:
-        return dict(rows_of(live.MENU.read(warehouse).groupBy("price_inr").count()))
-
+def test_one_message_updates_the_stored_menu_without_rewriting_it(spark, warehouse, work_off):
     work_off(live.keep_latest_menu, *(message(k, dish_name=f"dish {k}") for k in range(35)))
-    files = warehouse.read(live.MENU.name).inputFiles()
-    work_off(live.keep_latest_menu, message(40, dish_name="dish 1", price_inr=120), message(41))
-    work_off(live.keep_latest_menu, message(42, dish_name="dish 1", price_inr=90))
-    assert prices() == {100: 35, 90: 1}
-    assert sorted(warehouse.read(live.MENU.name).inputFiles()) == sorted(files)
-
-    work_off(live.keep_latest_menu, message(43, dish_name="dish 2", price_inr=80))
-    assert prices() == {100: 34, 90: 1, 80: 1}
-    assert sorted_rows(warehouse.read(live.MENU.name)) == sorted_rows(live.MENU.read(warehouse))
-
-
-def test_a_stop_while_waiting_changes_are_written_in_loses_nothing(spark, warehouse):
-    table = KeyedTable("counts", ["id"], max_waiting_share=0.5)
-    batches = [spark.range(size).withColumn("n", F.lit(size)) for size in (4, 1, 2)]
-    table.upsert(warehouse, batches[0], 0)
-    table.upsert(warehouse, batches[1], 1)
-    with fail_on_call(warehouse, "drop"), pytest.raises(Outage):
-        table.upsert(warehouse, batches[2], 2)
-    expected = [(0, 2), (1, 2), (2, 4), (3, 4)]
-    assert sorted_rows(table.read(warehouse)) == expected
-    table.upsert(warehouse, batches[2], 2)
-    assert sorted_rows(table.read(warehouse)) == expected
+    files = set(warehouse.read(live.MENU.name).inputFiles())
+    work_off(live.keep_latest_menu, message(40, dish_name="dish 1", price_inr=120))
+
+    by_name = warehouse.read(live.MENU.name)
+    for menu in (by_name, spark.read.parquet(f"{warehouse.location}/{live.MENU.name}")):
+        assert dict(rows_of(menu.groupBy("price_inr").count())) == {100: 34, 120: 1}
+    assert len(files) > 10 and len(files - set(by_name.inputFiles())) == 1
+
+
+def test_a_stop_while_buckets_are_overwritten_loses_nothing(spark, warehouse):
+    table = KeyedTable("counts", ["id"], buckets=2)
+    batches = [spark.range(size).withColumn("n", F.lit(size)) for size in (6, 2)]
+    table.upsert(warehouse, batches[0])
+    with fail_on_call(warehouse, "overwrite_partitions"), pytest.raises(Outage):
+        table.upsert(warehouse, batches[1])
+    # At worst, the stop came after Spark had deleted a bucket that it was to replace.
+    lost = warehouse.read("counts").where("id = 0").first().key_bucket
+    spark.sql(f"ALTER TABLE {warehouse.qualified('counts')} DROP PARTITION (key_bucket = {lost})")
+    table.upsert(warehouse, batches[1])
+    assert sorted_rows(table.read(warehouse)) == [(0, 2), (1, 2), *((k, 6) for k in range(2, 6))]
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
