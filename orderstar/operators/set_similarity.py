@@ -15,8 +15,10 @@ from orderstar.operators.joins import Lookup, join_lookups
 from orderstar.operators.partitioning import spread
 from orderstar.sources.scratch import materialize
 
-# A block of more sets than this is split by a further item.
+# A block of more sets than this may be split by a further item.
 BLOCK_SETS = 200
+# Writing and shuffling a row of a finer block costs about as much as so many comparisons.
+COMPARISONS_PER_ROW = 10
 # About so many rows of one join key go to one task.
 TILE_ROWS = 200
 # The most items of one set that a task ranks together.
@@ -89,28 +91,46 @@ def _blocks(ranked: DataFrame, max_depth: int) -> DataFrame:
     """Each set under every block in which it can meet a similar set.
 
     The k-th item that two similar sets share is among the first `slack` + k of both. A crowded
-    block is therefore split by the next shared item, for as long as that saves comparisons.
+    block can therefore be split by the next shared item. Whether that pays is worked out for each
+    block before any row of the split is made, and checked again afterwards.
     """
     prefixes = ranked.where("position <= slack + 1").withColumn("block", F.xxhash64("item"))
-    blocks = _sized(prefixes.drop("item", "position"))
+    blocks = _sized(prefixes.drop("item"))
+    settled = blocks.limit(0)
     for depth in range(2, max_depth + 1):
-        crowded = blocks.where(F.col("sets") > BLOCK_SETS)
-        comparisons = _comparisons(crowded)
-        if not comparisons:
+        worthwhile = materialize(_worth_splitting(blocks, depth))
+        if worthwhile.isEmpty():
             break
-        next_items = ranked.where(f"position <= slack + {depth}").select(
-            "set_id", "item", F.col("rarity").alias("next_rarity")
-        )
-        split = (
-            crowded.join(next_items, "set_id")
-            .where("next_rarity > rarity")
-            .withColumns({"block": F.xxhash64("block", "item"), "rarity": F.col("next_rarity")})
-        )
-        finer = _sized(split.drop("item", "next_rarity", "sets"))
-        if _comparisons(finer) >= comparisons:
-            break
-        blocks = blocks.where(F.col("sets") <= BLOCK_SETS).unionByName(finer)
-    return blocks
+        crowded = join_lookups(blocks, Lookup(worthwhile.select("block"), ["block"]))
+        finer = _sized(_split(crowded, ranked, depth))
+        left = finer.groupBy(F.col("parent").alias("block")).agg(_comparisons().alias("left"))
+        replaced = worthwhile.join(left, "block", "left").where("coalesce(left, 0) < comparisons")
+        replaced = materialize(replaced.select("block", F.col("block").alias("parent")))
+        marked = join_lookups(blocks, Lookup(replaced, ["block"]), how="left")
+        settled = settled.unionByName(marked.where("parent IS NULL").drop("parent"))
+        blocks = join_lookups(finer, Lookup(replaced.drop("block"), ["parent"])).drop("parent")
+    return settled.unionByName(blocks)
+
+
+def _worth_splitting(blocks: DataFrame, depth: int) -> DataFrame:
+    """The crowded blocks whose `comparisons` cost more than the rows that a split would make."""
+    shards = F.ceil(F.col("size") / SHARD_ITEMS)
+    later_items = shards * (F.col("slack") + depth) - F.col("position")
+    crowded = blocks.where(F.col("sets") > BLOCK_SETS).groupBy("block")
+    costs = crowded.agg(_comparisons().alias("comparisons"), F.sum(later_items).alias("rows"))
+    return costs.where(F.col("rows") * COMPARISONS_PER_ROW < F.col("comparisons"))
+
+
+def _split(crowded: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
+    """Each entry once for every later item in its set's prefix, with its block as the `parent`."""
+    next_items = ranked.where(f"position <= slack + {depth}").select(
+        "set_id", "item", "position", "rarity", (F.col("slack") + depth).alias("prefix")
+    )
+    entries = crowded.selectExpr(
+        "block AS parent", "rarity AS reached", "set_id", "size", "parity", "slack"
+    ).withColumn("prefix", F.col("slack") + depth)
+    split = _tiled_join(entries, next_items, "set_id", "prefix", "item").where("rarity > reached")
+    return split.withColumn("block", F.xxhash64("parent", "item")).drop("item", "reached", "prefix")
 
 
 def _sized(entries: DataFrame) -> DataFrame:
@@ -119,8 +139,9 @@ def _sized(entries: DataFrame) -> DataFrame:
     return materialize(join_lookups(entries, Lookup(sizes, ["block"], derived_from=entries)))
 
 
-def _comparisons(blocks: DataFrame) -> float:
-    return blocks.agg(F.sum(F.col("sets").cast("double"))).first()[0] or 0
+def _comparisons() -> Column:
+    """Aggregate: about how many pairs some entries make within their blocks."""
+    return F.sum(F.col("sets") / 2)
 
 
 def _candidates(blocks: DataFrame, bound: Fraction) -> DataFrame:

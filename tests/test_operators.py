@@ -181,6 +181,7 @@ def test_similar_sets_equal_all_pairs(
     spark, rng, monkeypatch, threshold, min_size, block_sets, shard_items
 ):
     monkeypatch.setattr(set_similarity, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(set_similarity, "COMPARISONS_PER_ROW", 1)
     monkeypatch.setattr(set_similarity, "TILE_ROWS", block_sets)
     monkeypatch.setattr(set_similarity, "SHARD_ITEMS", shard_items)
     sets = [{0, *rng.sample(range(1, 16), rng.randint(0, 9))} for _ in range(250)]
@@ -198,6 +199,23 @@ def test_similar_sets_equal_all_pairs(
     assert sorted_rows(set_similarity.similar_sets(table, threshold, min_size)) == expected
 
 
+def test_block_rows_grow_with_the_size_of_the_sets_not_its_square(spark, monkeypatch):
+    def block_rows(size: int) -> int:
+        made = []
+        monkeypatch.setattr(
+            set_similarity, "_sized", lambda rows: made.append(rows.count()) or sized(rows)
+        )
+        grid = spark.range(300 * size * 5 // 4).selectExpr("id % 300 set_id", "id DIV 300 item")
+        set_similarity.similar_sets(grid.where("pmod(hash(set_id, item), 5) > 0"), 0.7, 5)
+        return sum(made)
+
+    sized, candidates = set_similarity._sized, set_similarity._candidates
+    # Only the blocks are of interest here, so no pair is verified.
+    monkeypatch.setattr(set_similarity, "_candidates", lambda *given: candidates(*given).limit(0))
+    small, large = block_rows(200), block_rows(800)
+    assert large <= 4.5 * small and large <= 300 * 800
+
+
 def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
     def fail():
         raise Outage
