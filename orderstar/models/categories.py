@@ -12,6 +12,7 @@ from orderstar.functions.aggregates import commonest
 from orderstar.functions.text import folded, is_blank, without_accents, words
 from orderstar.operators.joins import Lookup, join_lookups
 from orderstar.operators.numbering import number_rows
+from orderstar.quality.spellings import canonical_by_family
 from orderstar.sources.scratch import materialize
 
 HOLD_OUT_ONE_IN = 5
@@ -45,13 +46,17 @@ def suggest_categories(orders: DataFrame) -> DataFrame:
 
 
 def repair_categories(orders: DataFrame) -> DataFrame:
-    """`orders` with a folded category wherever theirs is null or blank and the dish has a name.
+    """`orders` with a category wherever theirs is null or blank and the dish has a name.
 
     `repaired_from` is "same_dish" if other orders of the dish supplied it, "dish_name" if the
     model did, and null for an unchanged row. A rebuild from the result keeps orders that it would
-    otherwise reject.
+    otherwise reject. Categories are written in their canonical spelling, which so stays canonical.
     """
+    counts = orders.groupBy("category").agg(F.count("*").alias("row_count"))
+    spellings = Lookup(materialize(canonical_by_family(counts, "category")), ["family"])
     dishes = suggest_categories(orders).withColumnRenamed("dish_name", "dish")
+    dishes = dishes.withColumn("family", F.coalesce("known_category", "suggested_category"))
+    dishes = join_lookups(dishes, spellings, how="left")
     lacking = F.isnull("category") | is_blank("category")
     unsorted = orders.where(lacking).withColumn("dish", folded("dish_name"))
     source = F.when(F.isnotnull("known_category"), "same_dish").when(
@@ -59,7 +64,7 @@ def repair_categories(orders: DataFrame) -> DataFrame:
     )
     repaired = (
         join_lookups(unsorted, Lookup(materialize(dishes), ["dish"]), how="left")
-        .withColumn("category", F.coalesce("known_category", "suggested_category", "category"))
+        .withColumn("category", F.coalesce("canonical", "category"))
         .select(*orders.columns, source.alias("repaired_from"))
     )
     return repaired.unionByName(orders.where(~lacking), allowMissingColumns=True)

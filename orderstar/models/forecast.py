@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,27 +12,29 @@ from orderstar.star.totals import orders_by
 
 # A city's trend and weekly pattern lean on the country's as if it had this many more orders.
 PRIOR_ORDERS = 2000
+# However steep a fall, the line is followed only down to this share of the weighted mean.
+MIN_GROWTH = 0.1
 
 
 def forecast_city_orders(
-    star: Star, first_day: date, days: int = 28, history_weeks: int = 12
+    star: Star, first_day: date, days: int = 28, half_life_weeks: float = 8
 ) -> DataFrame:
     """(`city`, `full_date`, `actual_orders`, `forecast_orders`) for `days` from `first_day`.
 
-    Only earlier orders inform the forecast, and only cities that have some get one. A straight
-    line through the weekly totals of the last `history_weeks` gives each coming week's total,
-    which is split by the city's shares of the weekdays.
+    All earlier orders, and only those, inform the forecast, and every city that has some gets one.
+    A straight line through its weekly totals gives each coming week's total, which is split by the
+    city's shares of the weekdays. A week's weight halves with every `half_life_weeks` of age.
     """
     counts = orders_by(star, "city", "full_date").where("city IS NOT NULL")
     daily = materialize(counts.withColumn("day", F.datediff("full_date", F.lit(first_day))))
     past = daily.where("day < 0")
     days_on_record = -(past.agg(F.min("day")).first()[0] or 0)
-    weeks = max(1, min(history_weeks, days_on_record // 7))
+    weights = _WeekWeights(days_on_record, half_life_weeks)
 
-    growth = F.greatest(1 + F.col("trend") * _weeks_from_middle(weeks), F.lit(0.0))
+    growth = F.greatest(1 + F.col("trend") * weights.lateness(), F.lit(MIN_GROWTH))
     forecast = F.col("weekly_orders") * growth * F.get("weekday_shares", _weekday())
     return (
-        _demand_profiles(past, weeks)
+        _demand_profiles(past, weights)
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily.where("day >= 0"), ["city", "day"], "left")
         .select(
@@ -43,11 +46,31 @@ def forecast_city_orders(
     )
 
 
-def _demand_profiles(past: DataFrame, weeks: int) -> DataFrame:
+class _WeekWeights:
+    """The weights of the weeks on record, of which the oldest may be a part week."""
+
+    def __init__(self, days_on_record: int, half_life_weeks: float):
+        self._decay = 0.5 ** (1 / half_life_weeks)
+        weeks = np.arange(-max(days_on_record, 7), 0) // 7
+        weights = self._decay ** -(weeks + 1.0) / 7
+        self.total = float(weights.sum())
+        self._middle = float(np.average(weeks, weights=weights))
+        self.variance = float(np.average((weeks - self._middle) ** 2, weights=weights))
+
+    def weight(self) -> Column:
+        """The weight of a `day`'s week; that of the last one on record is 1."""
+        return F.pow(F.lit(self._decay), -(F.floor(F.col("day") / 7) + 1))
+
+    def lateness(self) -> Column:
+        """How far a `day`'s week lies after the weighted middle of the record."""
+        return F.floor(F.col("day") / 7) - self._middle
+
+
+def _demand_profiles(past: DataFrame, weights: _WeekWeights) -> DataFrame:
     """Each city's mean `weekly_orders`, relative `trend` per week and seven `weekday_shares`."""
-    recent = F.when(F.col("day") >= -7 * weeks, F.col("total_orders")).otherwise(0)
+    recent = F.col("total_orders") * weights.weight()
     by_weekday = {f"weekday_{k}": F.when(_weekday() == k, recent).otherwise(0) for k in range(7)}
-    terms = {"orders": recent, "lateness": recent * _weeks_from_middle(weeks), **by_weekday}
+    terms = {"orders": recent, "lateness": recent * weights.lateness(), **by_weekday}
     sums = [F.sum(term).alias(name) for name, term in terms.items()]
     country = past.agg(*sums).first()
 
@@ -56,12 +79,12 @@ def _demand_profiles(past: DataFrame, weeks: int) -> DataFrame:
         return (F.col(name) + PRIOR_ORDERS * national) / (F.col("orders") + PRIOR_ORDERS)
 
     # Least squares: the slope relative to the level is the mean lateness over the weeks' variance.
-    week_variance = (weeks**2 - 1) / 12
-    trend = per_order("lateness") / week_variance if weeks > 1 else F.lit(0.0)
+    # A record of barely a week has too little of that for a slope.
+    trend = per_order("lateness") / weights.variance if weights.variance > 0.2 else F.lit(0.0)
     cities = past.groupBy("city").agg(*sums)
     return cities.select(
         "city",
-        (F.col("orders") / weeks).alias("weekly_orders"),
+        (F.col("orders") / weights.total).alias("weekly_orders"),
         trend.alias("trend"),
         F.array(*map(per_order, by_weekday)).alias("weekday_shares"),
     )
@@ -69,8 +92,3 @@ def _demand_profiles(past: DataFrame, weeks: int) -> DataFrame:
 
 def _weekday() -> Column:
     return F.pmod("day", F.lit(7))
-
-
-def _weeks_from_middle(weeks: int) -> Column:
-    """How far a `day`'s week lies after the middle of the last `weeks` before the forecast."""
-    return F.floor(F.col("day") / 7) + (weeks + 1) / 2

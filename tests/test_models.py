@@ -110,9 +110,9 @@ def test_repairs_fill_only_missing_categories_and_keep_every_order(spark):
     raw = orders(spark, *(order(dish_name=dish, category=category) for dish, category in menu))
     assert sorted_rows(repair_categories(raw).select("dish_name", "category", "repaired_from")) == [
         (None, "", None),
-        ("Crab Soup", "soups", "dish_name"),
+        ("Crab Soup", "Soups", "dish_name"),
         ("Veg Soup", "Soups", None),
-        *[("veg soup ", "soups", "same_dish")] * 2,
+        *[("veg soup ", "Soups", "same_dish")] * 2,
     ]
 
 
@@ -163,6 +163,13 @@ def test_the_forecast_continues_a_trend_and_ignores_what_came_later(spark):
     assert forecast == pytest.approx([4, 8, 0, 0, 0, 0, 0, 5, 10])
 
 
+def test_orders_of_long_ago_still_inform_the_forecast(spark):
+    days = [date_member(1, CUTOFF - timedelta(140))]
+    forecast = forecast_city_orders(star_of(spark, map(fact, range(50)), dim_date=days), CUTOFF, 7)
+    first_day, *others = (row[-1] for row in sorted_rows(forecast))
+    assert 0 < first_day < 5 and not any(others)
+
+
 def test_every_restaurant_with_enough_orders_gets_a_segment(spark, data_dir):
     expected = """
         SELECT restaurant_id, count(*) AS total_orders, avg(price_inr) AS avg_price,
