@@ -1,12 +1,16 @@
 """Grouping the names under which one dish is sold.
 
-Menu names run from decoration to substance: "Nawabi Royal Paneer Biriyani (Half)". So a name is
-reduced to its last two words, plus any earlier word that other names often have in that place,
-as "paneer" in "Paneer Butter Masala". House names and adjectives rarely end a name and drop out.
-The vocabulary is learnt from the names themselves, and so are the right spellings.
+Two names mean the same dish if they have the same words, in any order, before "with" and the same
+after it. Case, accents, brackets and punctuation do not matter. A word is dropped or changed only
+on evidence:
+
+- A portion, such as "(Half)" or "500 g", is known by its pattern.
+- A house name is a word that only ever stands first, and stands before a word that many other such
+  words stand before, as "Udupi" and "Zaika" do before "Masala".
+- A misspelling is a rare word one edit from a common one, in a name that exists with the common one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.aggregates import commonest
@@ -14,93 +18,174 @@ from orderstar.functions.text import without_accents, words
 from orderstar.operators.edit_blocks import one_edit_blocks
 from orderstar.operators.joins import Lookup, join_lookups
 from orderstar.operators.partitioning import spread
+from orderstar.operators.ranking import top_n_per_group
 from orderstar.schema import DISH
 from orderstar.sources.scratch import materialize
 from orderstar.star.model import Star
 from orderstar.star.totals import orders_by
 
-# The parts of a name that say how a dish is served: notes, sides, quantities and sizes.
-SERVING_PATTERNS = (
-    r"\([^)]*\)",
-    r"\[[^\]]*\]",
-    r"\swith\s.*",
-    r"\bserves\s*\d+",
+# The parts of a name that give a quantity, a size or the packaging.
+PORTION_PATTERNS = (
+    r"\b(serves|pack of)\s*\d+",
     r'\b\d+(\.\d+)?\s*("|(inch|pcs?|pieces?|gm?|kg|ml|l)\b)',
-    r"\b(quarter|half|full|mini|small|regular|medium|large|jumbo)\b",
+    r"\b(quarter|half|full|mini|small|regular|medium|large|jumbo)(\s+(plate|pack|size))?\b",
+    r"\b(family|party|value)\s+pack\b",
+    r"\bboxed\b",
 )
-CORE_WORDS = 2
-# A word names food if at least this share of its uses is among the last words of a name.
-FOOD_WORD_SHARE = 0.2
-# A word is a misspelling of one that is one edit away, at least this long and this much commoner.
-MIN_CORRECTED_LENGTH = 5
+# Common ingredients, flavours and styles. However rare in a menu, these are never dropped or changed.
+FOOD_WORDS = """
+    almond aloo apple baked banana beef butter butterscotch caramel chana cheese chicken chilli
+    chocolate coconut coffee cold corn crab curd dal egg fish fried fries garlic ghee ginger gobi
+    grilled hot jeera kadai keema lamb lemon malai mango masala mushroom mutton onion orange palak
+    paneer pineapple pista plain pork potato prawn rava roasted salted schezwan spicy steamed
+    strawberry sweet tandoori tofu tomato vanilla veg
+""".split()
+# A word that opens dishes follows at least so many house names, in at least so many dishes.
+MIN_HOUSES = 10
+MIN_DISHES = 5
+# A house name is not first in at most this share of its uses.
+STRAY_SHARE = 0.02
+# For each use of a word beyond the first, its correction needs so many.
 CORRECTION_FACTOR = 10
+MIN_CORRECTION_LENGTH = 3
 
 
 def match_dish_variants(star: Star) -> DataFrame:
     """Each dish with the group of its variants, and the orders of the dish and of the group.
 
-    `group_name` is the reduced name and `group_id` its smallest dish id. A dish whose name has no
-    words is a group of its own. Rank by `group_orders` for a ranking that variants do not split.
+    Rank by `group_orders` for a ranking that variants do not split. See `group_variants`.
     """
-    dishes = star.members(DISH)
-    name_words = materialize(_name_words(spread(dishes)))
-    named = (
-        dishes.join(_reduced_names(name_words), "dish_id", "left")
-        .join(orders_by(star, "dish_id"), "dish_id", "left")
-        .fillna({"total_orders": 0})
-    )
-    named = materialize(named)
-    groups = named.groupBy("group_name").agg(
-        F.min("dish_id").alias("group_id"),
-        F.count("*").alias("group_size"),
-        F.sum("total_orders").alias("group_orders"),
-    )
-    return join_lookups(named, Lookup(groups, ["group_name"], named), how="left").select(
+    dishes = group_variants(star.members(DISH), "dish_id")
+    ordered = dishes.join(orders_by(star, "dish_id"), "dish_id", "left").fillna({"total_orders": 0})
+    ordered = materialize(ordered)
+    groups = ordered.groupBy("group_id").agg(F.sum("total_orders").alias("group_orders"))
+    return join_lookups(ordered, Lookup(groups, ["group_id"], ordered)).select(
         "dish_id",
         "dish_name",
         "total_orders",
-        F.coalesce("group_id", "dish_id").alias("group_id"),
+        "group_id",
         "group_name",
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce("group_orders", "total_orders").alias("group_orders"),
+        "group_size",
+        "group_orders",
     )
 
 
-def _name_words(dishes: DataFrame) -> DataFrame:
-    plain = without_accents(F.lower("dish_name"))
-    title = words(F.regexp_replace(plain, "(?s)" + "|".join(SERVING_PATTERNS), " "))
-    titles = dishes.select("dish_id", title.alias("title")).withColumn("length", F.size("title"))
-    # With an inner explode, Spark would split each name twice to filter out empty ones at the scan.
-    placed = titles.select("dish_id", "length", F.posexplode_outer("title").alias("place", "word"))
-    return placed.withColumn("core", F.col("place") >= F.col("length") - CORE_WORDS).drop("length")
+def group_variants(entries: DataFrame, id_column: str) -> DataFrame:
+    """Each entry's id and `dish_name`, with the `group_id`, `group_name` and `group_size`.
 
+    A group goes by its smallest id and its commonest reduced name. An entry whose name has no
+    words is a group of its own, without a name.
+    """
+    plain = F.regexp_replace(without_accents(F.lower("dish_name")), r"[\s\p{Z}]+", " ")
+    title = F.array_join(words(F.regexp_replace(plain, "|".join(PORTION_PATTERNS), " ")), " ")
+    titled = materialize(spread(entries.select(id_column, "dish_name")).withColumn("title", title))
+    titles = materialize(titled.where("title != ''").groupBy("title").count())
 
-def _reduced_names(name_words: DataFrame) -> DataFrame:
-    vocabulary = name_words.groupBy("word").agg(
-        F.count_if("core").alias("uses"),
-        (F.avg(F.col("core").cast("int")) >= FOOD_WORD_SHARE).alias("food"),
+    dishes = Lookup(_dishes(titles), ["title"], derived_from=titled, key_counts=titles)
+    named = materialize(join_lookups(titled, dishes, how="left"))
+    spellings = named.groupBy("dish", "name").agg(
+        F.min(id_column).alias("first_id"), F.count("*").alias("count")
     )
-    vocabulary = materialize(vocabulary.where("uses > 0"))
-    spelled = vocabulary.join(_corrections(vocabulary), "word", "left")
-    kept = join_lookups(name_words, Lookup(spelled, ["word"], vocabulary)).where("core OR food")
-    placed_word = F.struct("place", F.coalesce("correction", "word").alias("word"))
-    in_order = F.array_sort(F.collect_list(placed_word))["word"]
-    return kept.groupBy("dish_id").agg(F.array_join(in_order, " ").alias("group_name"))
-
-
-def _corrections(vocabulary: DataFrame) -> DataFrame:
-    """(`word`, `correction`) for each word that is a rare misspelling of another."""
-    entries = one_edit_blocks(vocabulary.select("word", "uses"), "word")
-    established = entries.where(
-        (F.length("word") >= MIN_CORRECTED_LENGTH) & (F.col("uses") >= CORRECTION_FACTOR)
+    groups = spellings.groupBy("dish").agg(
+        F.min("first_id").alias("group_id"),
+        commonest("name", "count").alias("group_name"),
+        F.sum("count").alias("group_size"),
     )
-    proposals = established.groupBy("block").agg(
-        commonest("word", "uses").alias("proposal"), F.max("uses").alias("proposal_uses")
+    return join_lookups(named, Lookup(groups, ["dish"], named), how="left").select(
+        id_column,
+        "dish_name",
+        F.coalesce("group_id", id_column).alias("group_id"),
+        "group_name",
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )
+
+
+def _dishes(titles: DataFrame) -> DataFrame:
+    """For each `title`, its reduced `name` and the key of its `dish`."""
+    placed = titles.select("count", F.posexplode(F.split("title", " ")).alias("place", "word"))
+    vocabulary = placed.groupBy("word").agg(
+        F.sum("count").alias("uses"), F.sum(F.expr("if(place > 0, count, 0)")).alias("inner_uses")
+    )
+    vocabulary = materialize(vocabulary)
+    proposals = materialize(_proposals(vocabulary))
+
+    parted = titles.withColumns(
+        {"word": F.substring_index("title", " ", 1), "rest": F.regexp_extract("title", " (.*)", 1)}
+    )
+    houses = Lookup(materialize(_houses(parted, vocabulary, proposals)), ["word"])
+    name = F.when(F.col("is_house") & _names_a_dish("rest", 1), F.col("rest")).otherwise(F.col("title"))
+    names = join_lookups(parted, houses, how="left").select("title", "count", name.alias("name"))
+    return _corrected(materialize(names), proposals)
+
+
+def _houses(parted: DataFrame, vocabulary: DataFrame, proposals: DataFrame) -> DataFrame:
+    """A word that may be a misspelt food word is left for correction, not taken for a house."""
+    leading = vocabulary.where(_only_leads() & ~F.col("word").isin(FOOD_WORDS)).select("word")
+    leading = leading.join(proposals.where("resembles_food"), "word", "left_anti")
+    headed = parted.where(_names_a_dish("rest", 2))
+    headed = join_lookups(headed, Lookup(leading, ["word"], derived_from=vocabulary))
+    headed = materialize(headed.withColumn("opener", F.substring_index("rest", " ", 1)))
+    openers = headed.groupBy("opener").agg(
+        F.count_distinct("word").alias("houses"), F.count_distinct("rest").alias("dishes")
+    )
+    openers = openers.where((F.col("houses") >= MIN_HOUSES) & (F.col("dishes") >= MIN_DISHES))
+    proven = join_lookups(headed, Lookup(openers, ["opener"], derived_from=headed))
+    return proven.select("word", F.lit(True).alias("is_house")).distinct()
+
+
+def _proposals(vocabulary: DataFrame) -> DataFrame:
+    """For each doubtful `word`, the much commoner words one edit away, as `corrections`."""
+    entries = one_edit_blocks(vocabulary.where(~F.col("word").rlike(r"\d")), "word")
+    common = entries.where((F.length("word") >= MIN_CORRECTION_LENGTH) & (F.col("uses") > 1))
+    common = top_n_per_group(common, ["block"], "uses", "word", 3).select(
+        "block",
+        F.col("word").alias("correction"),
+        F.col("uses").alias("correct_uses"),
+        (~_only_leads() | F.col("word").isin(FOOD_WORDS)).alias("is_food"),
     )
     # Spark's size estimate ignores that each word became many rows, so it must not broadcast here.
     return (
-        entries.join(proposals.hint("merge"), "block")
-        .where(F.col("proposal_uses") >= F.col("uses") * CORRECTION_FACTOR)
+        entries.where(~F.col("word").isin(FOOD_WORDS))
+        .join(common.hint("merge"), "block")
+        .where(F.col("correct_uses") >= (F.col("uses") - 1) * CORRECTION_FACTOR + 2)
         .groupBy("word")
-        .agg(commonest("proposal", "proposal_uses").alias("correction"))
+        .agg(
+            F.collect_set("correction").alias("corrections"),
+            F.bool_or("is_food").alias("resembles_food"),
+        )
+    )
+
+
+def _corrected(names: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Try each correction of each word; of the results that exist, the commonest dish wins."""
+    parts = F.split("name", " ")
+    placed = names.select("title", "name", F.posexplode(parts).alias("place", "word"))
+    doubted = join_lookups(placed, Lookup(proposals, ["word"]))
+    mended = F.transform(
+        parts, lambda word, i: F.when(i == F.col("place"), F.col("correction")).otherwise(word)
     )
+    attempts = (
+        doubted.withColumn("correction", F.explode("corrections"))
+        .select("title", F.array_join(mended, " ").alias("mended"))
+        .withColumn("dish", _dish_key("mended"))
+    )
+    known = names.groupBy(_dish_key("name").alias("dish")).agg(F.sum("count").alias("uses"))
+    successes = join_lookups(materialize(attempts), Lookup(known, ["dish"], derived_from=names))
+    best = successes.groupBy("title").agg(commonest("mended", "uses").alias("mended"))
+    final = names.join(best, "title", "left").withColumn("name", F.coalesce("mended", "name"))
+    return final.select("title", "name", _dish_key("name").alias("dish"))
+
+
+def _dish_key(name: str) -> Column:
+    """The words before and after the first "with", each in alphabetical order."""
+    halves = F.split(name, " with ", 2)
+    in_order = F.transform(halves, lambda half: F.array_join(F.sort_array(F.split(half, " ")), " "))
+    return F.array_join(in_order, " + ")
+
+
+def _names_a_dish(name: str, min_words: int) -> Column:
+    return F.col(name).rlike(rf"^((?!with\b)\S+( |$)){{{min_words}}}")
+
+
+def _only_leads() -> Column:
+    return F.col("inner_uses") <= STRAY_SHARE * F.col("uses")

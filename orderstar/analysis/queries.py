@@ -11,7 +11,7 @@ from orderstar.analysis import (
     restaurants,
     time_series,
 )
-from orderstar.sources.datasets import stored_star
+from orderstar.sources.datasets import menu_listings, stored_star
 from orderstar.sources.warehouse import Warehouse
 
 
@@ -105,6 +105,11 @@ def match_dish_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return dish_variants.match_dish_variants(stored_star(spark, data_dir))
 
 
+def match_menu_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the restaurants' own menus, grouped by the dish that they mean."""
+    return dish_variants.group_variants(menu_listings(spark, data_dir), "listing_id")
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's approximate median and upper prices."""
     return estimates.city_price_quantiles(stored_star(spark, data_dir))

@@ -23,6 +23,7 @@ ORDER_SCHEMA = (
 )
 FEED_SCHEMA = f"message_id bigint, received_at timestamp_ntz, {ORDER_SCHEMA}"
 EXPORT_LINE_SCHEMA = "file_name string, line_no bigint, line string"
+LISTING_SCHEMA = "listing_id bigint, dish_name string"
 
 # What the star can hold: the longest label in characters, and the type of each measure.
 TEXT_LIMITS = {

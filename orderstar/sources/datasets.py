@@ -6,6 +6,7 @@ from orderstar.schema import (
     EXPORT_LINE_SCHEMA,
     FACT_SCHEMA,
     FEED_SCHEMA,
+    LISTING_SCHEMA,
     ORDER_SCHEMA,
     STAR_SCHEMAS,
 )
@@ -32,6 +33,11 @@ def staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "staged_facts", FACT_SCHEMA)
 
 
+def menu_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dish names as restaurants type them, a row per menu entry."""
+    return _read(spark, data_dir, "menu_listings", LISTING_SCHEMA)
+
+
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
     """The star of earlier years, whose tables the dataset keeps as `hist_<table>`."""
     return Star(lambda table: _read(spark, data_dir, f"hist_{table}", STAR_SCHEMAS[table]))

@@ -8,6 +8,7 @@ from orderstar.schema import (
     EXPORT_LINE_SCHEMA,
     FACT_SCHEMA,
     FEED_SCHEMA,
+    LISTING_SCHEMA,
     ORDER_SCHEMA,
     STAR_SCHEMAS,
 )
@@ -19,6 +20,7 @@ SCHEMAS = {
     "order_export_lines": EXPORT_LINE_SCHEMA,
     "order_feed": FEED_SCHEMA,
     "staged_facts": FACT_SCHEMA,
+    "menu_listings": LISTING_SCHEMA,
     **{f"hist_{table}": schema for table, schema in STAR_SCHEMAS.items()},
 }
 HEADER = ",".join(field.header for field in EXPORT_LAYOUT)
@@ -76,6 +78,7 @@ def write_awkward(folder: Path, seed: int = 1) -> str:
         "order_feed": [(k, rng.choice(arrivals), *_order(rng)) for k in range(400)],
         "order_export_lines": _export_lines(rng),
         "staged_facts": staged + staged[:20] + facts[:3],
+        "menu_listings": list(enumerate([*_ODD_VALUES["dish_name"], "with", "(Half)", "Dosa with"])),
         "hist_fact_orders": facts,
         "hist_dim_date": [date_member(date_id, day) for date_id, day in enumerate(days, 1)],
         "hist_dim_location": [

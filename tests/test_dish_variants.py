@@ -1,33 +1,103 @@
+"""Grouping dish names. The names are made up, and some are deliberately misspelt."""
+
+from itertools import combinations
+
+import pytest
+
 from orderstar.analysis import queries
-from orderstar.analysis.dish_variants import match_dish_variants
+from orderstar.analysis.dish_variants import group_variants, match_dish_variants
 from orderstar.schema import DISH
-from orderstar.sources.datasets import stored_star
-from tests.builders import fact, star_of
+from orderstar.sources.datasets import menu_listings, stored_star
+from tests.builders import fact, frame, star_of
 from tests.comparison import rows_of, sorted_rows
 
-# Made-up menu names, some deliberately misspelt, under the dish that each one means.
-VARIANTS = {
-    "paneer biryani": [
-        "Paneer Biryani",
-        "Nawabi Royal PANEER BIRYANI (Half) ",
-        "Paneer Biriyani [Serves 2, Boxed]",
-        "Paneer Biryani 500 g with Raita, with Salan",
-        *(f"House{k} Classic Paneer Biryani" for k in range(10)),
-    ],
-    "chicken biryani": ["Chicken Biryani", "Zaika Royal Chicken Biryani 🌶", "Chicken Biryni Full"],
-    "corn crepe": ['Corn Crêpe 9"', "Corn Crêpe", "Large Corn Crepe"],
-    "paneer butter masala": ["Paneer Butter Masala", "Udupi Paneer Butter Masala"],
-    "chicken butter masala": ["Chicken Butter Masala"],
-    "chicken 65": ["Chicken 65", "Chicken 65 - 6 pcs"],
-    "poha": ["Poha", "poha (mini)"],
-}
-
-
-def test_variants_share_a_group_and_different_dishes_do_not(spark):
-    names = [name for variants in VARIANTS.values() for name in variants]
-    star = star_of(spark, [], dim_dish=list(enumerate(names)))
-    groups = dict(rows_of(match_dish_variants(star).select("dish_name", "group_name")))
-    assert groups == {name: dish for dish, variants in VARIANTS.items() for name in variants}
+# A dish per line, with its names. These are the cases that the rules were written for.
+KNOWN_CASES = """
+Paneer Biryani | Nawabi PANEER BIRYANI (Half) | Paneer Biriyani [Serves 2, Boxed] | Biryani, Paneer
+Paneer Biryani 500 g with Raita, with Salan | Paneer Biryani with Salan, with Raita
+Biryani (Chicken) | Chicken Biryani | Zaika Chicken Biryani 🌶 | Chicken Biryni Full
+Biryani (Veg)
+Corn Crêpe 9" | Corn Crêpe | Large Corn Crepe
+Paneer Butter Masala | Udupi Paneer Butter Masala
+Chicken Butter Masala
+Chicken 65 | Chicken 65 - 6 pcs
+Poha | poha (mini)
+Chocolate Ice Cream
+Vanilla Ice Cream
+Rice with Dal
+Dal with Rice
+Rice with Chicken Curry
+Masala Dosa | Masala Dosa Family Pack
+Veg Fried Rice
+Veg Fries
+"""
+# The same for a menu that played no part in choosing the rules or their limits.
+UNSEEN_MENU = """
+Mutton Rogan Josh | Mutton Rogan Josh (Full) | Kashmira Mutton Rogan Josh | Muton Rogan Josh
+Dal Makhani | DAL MAKHANI 300 ml | Dal Makhni | Makhani Dal | Punjabia Dal Makhani
+Dal Tadka | Dal Tadka - Half Plate | Tadka (Dal)
+Aloo Paratha | Aloo Paratha (2 pcs) | Alu Paratha | Sharmaji Aloo Paratha | Aloo Parantha
+Aloo Paratha with Butter | Aloo Paratha (2 Pieces) with Butter
+Chole Bhature | Chole Bhature Regular | Sitaram Chole Bhature | Chhole Bhature
+Rava Idli | Idli (Rava) | Rava Idli [4 pcs]
+Mysore Bonda | mysore bonda
+Mysore Pak | Mysore Pak 250 g
+Gulab Jamun | Gulab Jamun - Pack of 6 | Gulab Jamoon
+Kala Jamun | Kala Jamun 1 kg
+Cold Coffee | Cold Coffee (Large) | Coffee - Cold
+Filter Coffee | Filter Cofee
+Egg Bhurji | Egg Burji | Anandas Egg Bhurji
+Paneer Bhurji | Paner Bhurji | Bhurji (Paneer) Half
+Margherita Pizza | Margherita Pizza 12 inch | Pizza Margherita (Medium) | Margarita Pizza
+Farmhouse Pizza | Farmhouse Pizza 7"
+Fish Moilee | Malabaris Fish Moilee | Fish Moilée
+Sweet Lassi | Lassi (Sweet) 500 ml
+Salted Lassi | Lassi - Salted
+"""
+
+
+def pairs_within(groups) -> set[frozenset]:
+    return {frozenset(pair) for names in groups for pair in combinations(names, 2)}
+
+
+@pytest.fixture(scope="module")
+def found_and_true_pairs(spark, sample_dir):
+    """Group a labelled list along with the sample's listings, and compare its pairs."""
+    menus = {
+        menu: [line.split(" | ") for line in menu.strip().splitlines()]
+        for menu in (KNOWN_CASES, UNSEEN_MENU)
+    }
+    names = [name for dishes in menus.values() for variants in dishes for name in variants]
+    added = frame(spark, "listing_id bigint, dish_name string", enumerate(names, -len(names)))
+    grouped = group_variants(menu_listings(spark, sample_dir).union(added), "listing_id")
+    group_of = dict(rows_of(grouped.where("listing_id < 0").select("dish_name", "group_name")))
+
+    def compare(menu: str) -> tuple[set, set]:
+        every_pair = pairs_within([sum(menus[menu], [])])
+        found = {pair for pair in every_pair if len({group_of[name] for name in pair}) == 1}
+        return found, pairs_within(menus[menu])
+
+    assert group_of["Veg Fried Rice"] == "veg fried rice"
+    return compare
+
+
+def test_variants_share_a_group_and_different_dishes_do_not(found_and_true_pairs):
+    found, true = found_and_true_pairs(KNOWN_CASES)
+    assert found == true
+
+
+def test_precision_and_recall_on_an_unseen_menu(found_and_true_pairs):
+    found, true = found_and_true_pairs(UNSEEN_MENU)
+    assert len(found & true) / len(found) >= 0.95
+    assert len(found & true) / len(true) >= 0.7
+
+
+def test_every_listing_is_in_exactly_one_group(spark, data_dir):
+    listings = menu_listings(spark, data_dir)
+    result = queries.match_menu_listings(spark, data_dir).toArrow()
+    assert sorted_rows(result.select(listings.columns)) == sorted_rows(listings)
+    sizes = set(rows_of(result.select(["group_id", "group_size"])))
+    assert sum(size for _, size in sizes) == result.num_rows
 
 
 def test_a_group_sums_its_orders_and_nameless_dishes_stay_apart(spark):
