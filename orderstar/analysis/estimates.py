@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.aggregates import ratio
+from orderstar.operators.quantiles import exact_quantiles
 from orderstar.operators.sampling import stratified_sample
-from orderstar.sources.scratch import scratch_scope
+from orderstar.sources.scratch import materialize, scratch_scope
 from orderstar.sources.warehouse import Warehouse
 from orderstar.star.facts import labelled_facts
 from orderstar.star.model import Star
@@ -18,8 +19,9 @@ SAMPLE_TABLE = "sampled_orders"
 
 # 2^14 HyperLogLog registers have a standard error of 0.8% and take about 8 KB.
 REGISTER_BITS = 14
-# A price's place is off by at most one in this many orders.
+# A sketch puts a price off by at most one in this many orders, and so does a summary of this size.
 QUANTILE_ACCURACY = 1000
+SUMMARY_PRICES = 500
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The sketches of the scan's tasks are merged in this many groups before they meet in one.
 MERGE_GROUPS = 256
@@ -58,16 +60,26 @@ def active_members(monthly_activity: DataFrame) -> DataFrame:
 
 
 def city_price_quantiles(star: Star) -> DataFrame:
-    """Each city's approximate median, 90th and 99th percentile. All are prices paid there."""
-    quantiles = F.percentile_approx("price_inr", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    cities = (
-        labelled_facts(star, "city")
-        .where("price_inr IS NOT NULL")
-        .groupBy("city")
-        .agg(F.count("*").alias("priced_orders"), quantiles.alias("quantiles"))
+    """Each city's approximate median, 90th and 99th percentile. All are prices paid there.
+
+    Each group of scan tasks boils a city down to evenly spaced prices, weighted by its orders. So
+    no task has to merge the sketches of all the others.
+    """
+    shares = F.expr(
+        f"array({', '.join(f'{(n + 0.5) / SUMMARY_PRICES}D' for n in range(SUMMARY_PRICES))})"
+    )
+    parts = (
+        _with_merge_group(labelled_facts(star, "city").where("price_inr IS NOT NULL"))
+        .groupBy("city", "merge_group")
+        .agg(
+            F.count("*").alias("orders"),
+            F.percentile_approx("price_inr", shares, QUANTILE_ACCURACY).alias("prices"),
+        )
     )
-    columns = (F.get("quantiles", place).alias(name) for place, name in enumerate(QUANTILES))
-    return cities.select("city", "priced_orders", *columns)
+    points = parts.select("city", "orders", F.explode("prices").alias("price"))
+    histogram = materialize(points.groupBy("city", "price").agg(F.sum("orders").alias("weight")))
+    cities = exact_quantiles(histogram, ["city"], "price", "weight", QUANTILES)
+    return cities.selectExpr("city", f"weight DIV {SUMMARY_PRICES} AS priced_orders", *QUANTILES)
 
 
 def top_menu_items(star: Star, min_share: float = 0.001) -> DataFrame:

@@ -189,12 +189,24 @@ FROM (SELECT cluster_id, restaurant_name, count(*) AS n
 GROUP BY 1 ORDER BY 3 DESC, 1 LIMIT 10"""
 
 DAILY_ORDER_ANOMALIES_SQL = f"""
-SELECT city, full_date, total_orders, avg(total_orders) OVER neighbours AS expected_orders,
-       2 * (sqrt(total_orders + 0.375) - sqrt(expected_orders + 0.375)) AS deviation,
-       CASE WHEN deviation < -4 THEN 'dip' WHEN deviation > 4 THEN 'spike' END AS anomaly
-FROM ({ROLLING_CITY_REVENUE_SQL})
-WINDOW neighbours AS (PARTITION BY city, dayofweek(full_date) ORDER BY full_date
-                      ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING EXCLUDE CURRENT ROW)"""
+WITH sales AS (FROM {_BY_PLACE_AND_DATE}),
+grid AS (
+    SELECT city, unnest(generate_series(
+        min(full_date), (SELECT max(full_date) FROM hist_dim_date), INTERVAL 1 DAY))::DATE full_date
+    FROM sales GROUP BY city),
+days AS (
+    SELECT grid.city, grid.full_date, count(order_id) AS total_orders
+    FROM grid LEFT JOIN sales
+        ON grid.full_date = sales.full_date AND grid.city IS NOT DISTINCT FROM sales.city
+    GROUP BY ALL)
+SELECT city, full_date, total_orders, expected AS expected_orders,
+       (total_orders - expected) / greatest(1.4826 * mad, sqrt(expected + 1), expected / 10)
+       AS deviation,
+       CASE WHEN deviation < -5 THEN 'dip' WHEN deviation > 5 THEN 'spike' END AS anomaly
+FROM (SELECT *, median(total_orders::DOUBLE) OVER nearby AS expected,
+             mad(total_orders::DOUBLE) OVER nearby AS mad
+      FROM days WINDOW nearby AS (PARTITION BY city, dayofweek(full_date) ORDER BY full_date
+                                  ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING))"""
 
 REVENUE_BRIDGE_SQL = """
 WITH items AS (
@@ -204,11 +216,17 @@ WITH items AS (
     WHERE price_inr IS NOT NULL GROUP BY ALL),
 earlier AS (
     SELECT (quarter_start + INTERVAL 3 MONTH)::DATE AS quarter_start, item, n AS n0, paid AS paid0
+    FROM items),
+quarters AS (
+    SELECT min(quarter_start) AS opening, unnest(generate_series(
+        min(quarter_start), max(quarter_start), INTERVAL 3 MONTH))::DATE AS quarter_start
     FROM items)
-SELECT quarter_start, coalesce(sum(paid0), 0)::DECIMAL(20,2) AS previous_revenue,
-       coalesce(sum(n * (paid / n - paid0 / n0)), 0) AS price_effect,
-       coalesce(sum((n - n0) * paid0 / n0), 0) AS volume_effect,
-       coalesce(sum(paid) FILTER (n0 IS NULL), 0)::DECIMAL(20,2) AS new_item_revenue,
-       coalesce(sum(paid0) FILTER (n IS NULL), 0)::DECIMAL(20,2) AS lost_item_revenue,
-       sum(paid)::DECIMAL(20,2) AS revenue
-FROM items FULL JOIN earlier USING (quarter_start, item) GROUP BY 1 HAVING count(n) > 0"""
+SELECT quarter_start, (zero + coalesce(sum(paid0), 0))::DECIMAL(20,2) AS previous_revenue,
+       zero + coalesce(sum(n * (paid / n - paid0 / n0)), 0) AS price_effect,
+       zero + coalesce(sum((n - n0) * paid0 / n0), 0) AS volume_effect,
+       (zero + coalesce(sum(paid) FILTER (n0 IS NULL), 0))::DECIMAL(20,2) AS new_item_revenue,
+       (zero + coalesce(sum(paid0) FILTER (n IS NULL), 0))::DECIMAL(20,2) AS lost_item_revenue,
+       coalesce(sum(paid), 0)::DECIMAL(20,2) AS revenue
+FROM (SELECT quarter_start, if(quarter_start > opening, 0, NULL) AS zero FROM quarters)
+LEFT JOIN (FROM items FULL JOIN earlier USING (quarter_start, item)) USING (quarter_start)
+GROUP BY quarter_start, zero"""

@@ -1,16 +1,21 @@
 """How cities, categories and restaurants develop over time."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.aggregates import ratio
 from orderstar.operators.joins import join_null_safe
 from orderstar.operators.ranking import ranks_of, top_n_per_group
-from orderstar.schema import REVENUE_TYPE
+from orderstar.schema import DATE, REVENUE_TYPE
 from orderstar.sources.scratch import materialize
 from orderstar.star.model import Star
 from orderstar.star.totals import orders_by, totals_by
 
+# The standard deviation of a normal distribution, in median absolute deviations.
+MAD_TO_SIGMA = 1.4826
+
 
 def weekly_category_share(star: Star) -> DataFrame:
     """Each category's orders per week, and its share of that week's orders."""
@@ -43,21 +48,7 @@ def rolling_city_revenue(star: Star) -> DataFrame:
     open_days = totals_by(
         star, ["city", "full_date"], total_orders=F.count("*"), revenue=F.sum("price_inr")
     )
-    quiet_until = F.coalesce(F.date_sub(F.lead("full_date").over(days), 1), "full_date")
-    calendar = open_days.withColumn("quiet_until", quiet_until).select(
-        "city",
-        F.posexplode(F.sequence("full_date", "quiet_until")).alias("days_after", "full_date"),
-        "total_orders",
-        "revenue",
-    )
-    daily = calendar.select(
-        "city",
-        "full_date",
-        *(
-            F.zeroifnull(F.when(F.col("days_after") == 0, F.col(measure))).alias(measure)
-            for measure in ("total_orders", "revenue")
-        ),
-    )
+    daily = _every_day(open_days, "full_date", "total_orders", "revenue")
     starts = {"revenue_7d": -6, "revenue_28d": -27, "running_revenue": Window.unboundedPreceding}
     return daily.withColumns(
         {
@@ -67,26 +58,34 @@ def rolling_city_revenue(star: Star) -> DataFrame:
     )
 
 
-def daily_order_anomalies(star: Star, weeks: int = 4, limit: float = 4.0) -> DataFrame:
-    """Each city's daily orders against those of the same weekday `weeks` before and after.
+def daily_order_anomalies(
+    star: Star, weeks: int = 4, limit: float = 5.0, until: date | None = None
+) -> DataFrame:
+    """Each city's daily orders against the median of that weekday, `weeks` before and after.
 
-    `deviation` is about the distance in standard deviations of a random count (Anscombe, 1948).
-    Beyond `limit`, the `anomaly` is a "dip" or a "spike": often a delivery of data that was lost
-    or loaded twice.
+    The days run from the city's first order to `until`, by default the last day of the date
+    dimension, so that a delivery lost at the very end shows too. `deviation` is in units of the
+    usual spread: that of the same days, measured robustly, but no less than the noise of a random
+    count or a tenth of the level. Beyond `limit`, the `anomaly` is a "dip" or a "spike": often a
+    delivery of data that was lost or loaded twice. A bad day moves no other day's median much.
     """
+    last_day = F.lit(until) if until else star.members(DATE).agg(F.max("full_date")).scalar()
+    open_days = orders_by(star, "city", "full_date").withColumn("last_day", last_day)
+    daily = _every_day(open_days.where("full_date <= last_day"), "last_day", "total_orders")
     nearby = (
         Window.partitionBy("city", F.dayofweek("full_date"))
         .orderBy("full_date")
         .rowsBetween(-weeks, weeks)
     )
-    orders, deviation = F.col("total_orders"), F.col("deviation")
-    expected = ratio(F.sum(orders).over(nearby) - orders, F.count("*").over(nearby) - 1)
-    distance = 2 * (F.sqrt(orders + 3 / 8) - F.sqrt(F.col("expected_orders") + 3 / 8))
+    orders, expected, deviation = map(F.col, ("total_orders", "expected_orders", "deviation"))
+    distances = F.transform("nearby", lambda other: F.abs(other - expected))
+    usual = F.greatest(MAD_TO_SIGMA * _median(distances), F.sqrt(expected + 1), expected / 10)
     return (
-        rolling_city_revenue(star)
-        .select("city", "full_date", orders, expected.alias("expected_orders"))
-        .withColumn("deviation", distance)
+        daily.withColumn("nearby", F.collect_list(orders).over(nearby))
+        .withColumn("expected_orders", _median(F.col("nearby")))
+        .withColumn("deviation", (orders - expected) / usual)
         .withColumn("anomaly", F.when(deviation < -limit, "dip").when(deviation > limit, "spike"))
+        .drop("nearby")
     )
 
 
@@ -96,6 +95,9 @@ def revenue_bridge(star: Star) -> DataFrame:
     A menu item is a restaurant's dish. Items sold in both quarters contribute a `price_effect` and
     a `volume_effect`, the latter at the old mean price. `revenue` is `previous_revenue` plus those
     two and `new_item_revenue`, minus `lost_item_revenue`. Orders without a price take no part.
+
+    Every quarter from the first with sales to the last has a row, so the rows chain. The first has
+    nothing to compare with, and only a `revenue`.
     """
     item = ["restaurant_id", "dish_id"]
     priced = star.with_tables(fact_orders=star.facts.where("price_inr IS NOT NULL"))
@@ -113,7 +115,7 @@ def revenue_bridge(star: Star) -> DataFrame:
         return F.zeroifnull(F.sum(amount)).cast(REVENUE_TYPE)
 
     measures = ("orders", "paid", "orders_before", "paid_before")
-    return (
+    bridge = (
         sales.unionByName(earlier, allowMissingColumns=True)
         .groupBy("quarter_start", *item)
         .agg(*(F.max(measure).alias(measure) for measure in measures))
@@ -124,11 +126,24 @@ def revenue_bridge(star: Star) -> DataFrame:
             F.zeroifnull(F.sum(at_old_prices - F.col("paid_before"))).alias("volume_effect"),
             rupees(F.when(F.isnull("paid_before"), F.col("paid"))).alias("new_item_revenue"),
             rupees(F.when(F.isnull("paid"), F.col("paid_before"))).alias("lost_item_revenue"),
-            F.sum("paid").cast(REVENUE_TYPE).alias("revenue"),
+            rupees("paid").alias("revenue"),
         )
-        .where("revenue IS NOT NULL")
     )
 
+    # The window sees a row per quarter. The last of them is the one after the last sale.
+    quarters = Window.orderBy("quarter_start")
+    until = F.add_months(F.lead("quarter_start").over(quarters), -1)
+    spans = bridge.withColumns({"until": until, "number": F.row_number().over(quarters)})
+    steps = F.posexplode(F.expr("sequence(quarter_start, until, INTERVAL 3 MONTHS)"))
+    amounts = bridge.columns[1:]
+
+    def amount(name: str) -> Column:
+        is_known = (F.col("number") > 1) | F.lit(name == "revenue")
+        return F.when(F.col("later") > 0, 0).when(is_known, F.col(name)).alias(name)
+
+    every = spans.select(steps.alias("later", "quarter_start"), "number", *amounts)
+    return every.select("quarter_start", *map(amount, amounts))
+
 
 def city_leader_changes(star: Star, n: int = 3) -> DataFrame:
     """Each city's `n` busiest restaurants per month, with their place the month before.
@@ -146,5 +161,19 @@ def city_leader_changes(star: Star, n: int = 3) -> DataFrame:
     return compared.select(*period, "rn", name, "total_orders", "previous_rn")
 
 
+def _every_day(open_days: DataFrame, last_day: str, *measures: str) -> DataFrame:
+    """Fill in each city's missing days with 0, up to the `last_day` of its latest row."""
+    next_open = F.lead("full_date").over(Window.partitionBy("city").orderBy("full_date"))
+    spans = open_days.withColumn("quiet_until", F.coalesce(F.date_sub(next_open, 1), last_day))
+    days = F.posexplode(F.sequence("full_date", "quiet_until")).alias("days_after", "full_date")
+    own = {name: F.zeroifnull(F.when(F.col("days_after") == 0, F.col(name))) for name in measures}
+    return spans.select("city", days, *measures).withColumns(own).drop("days_after")
+
+
+def _median(values: Column) -> Column:
+    ordered, size = F.sort_array(values), F.size(values)
+    return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
+
+
 def _with_month_start(star: Star) -> Star:
     return star.with_date_labels(month_start=F.trunc("full_date", "month"))

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.operators.joins import join_null_safe
+from orderstar.operators.joins import fits_broadcast, join_null_safe
+from orderstar.sources.scratch import materialize
+
+GROUP_SALTS = 64
 
 
 def highest_first(scores: DataFrame, score: str, label: str) -> DataFrame:
@@ -46,9 +49,17 @@ def ranks_of(
     """The `rn` in `scores` of a few `chosen` labels per group, however far down they stand.
 
     A rank is the number of rows at or ahead of the label's own, so no group has to be sorted.
+    The chosen rows are broadcast if they are few enough, and each group is salted otherwise.
     """
     standing = F.struct(F.negative(score), label)
     own = join_null_safe(scores, chosen.select(*group, label), [*group, label], "left_semi")
+    own = materialize(own)
     rivals = scores.select(*group, standing.alias("_rival"))
-    ahead = join_null_safe(rivals, own, group).where(F.col("_rival") <= standing)
+    if fits_broadcast(own):
+        pairs = join_null_safe(rivals, F.broadcast(own), group)
+    else:
+        salted = rivals.withColumn("_salt", F.pmod(F.hash("_rival"), F.lit(GROUP_SALTS)))
+        copied = own.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(GROUP_SALTS - 1))))
+        pairs = join_null_safe(salted, copied, [*group, "_salt"])
+    ahead = pairs.where(F.col("_rival") <= standing)
     return ahead.groupBy(*group, label).agg(F.count("*").cast("int").alias("rn"))
