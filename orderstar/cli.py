@@ -10,9 +10,11 @@ from orderstar.plans.increments import insert_facts, merge_feed
 from orderstar.plans.intake import clean_raw_table, import_exports, validate
 from orderstar.plans.publishing import EXPORT_TABLE, export_orders, publish_reports, row_counts
 from orderstar.plans.rebuild import rebuild
+from orderstar.plans.repair import REPAIR_LOG_TABLE, repair_keys
 from orderstar.reports.pack import REPORTS
 from orderstar.schema import FACT_SCHEMA, FACT_TABLE, FEED_SCHEMA, RAW_TABLE, STAR_TABLES
 from orderstar.session import local_session, submitted_session
+from orderstar.sources.compaction import compact
 from orderstar.sources.exports import read_orders
 from orderstar.sources.warehouse import Warehouse
 from orderstar.star.storage import read_star
@@ -55,6 +57,9 @@ def _parser() -> ArgumentParser:
     importing = command("import", _import)
     importing.add_argument("path", help="folder of order files")
     importing.add_argument("--format", default="csv", choices=["csv", "parquet", "orc"])
+    importing.add_argument(
+        "--by-position", action="store_true", help="trust the order of CSV fields, not the headers"
+    )
     command("validate", _validate)
     command("clean", _clean)
     command("rebuild", _rebuild)
@@ -66,6 +71,8 @@ def _parser() -> ArgumentParser:
     inserting = command("insert", _insert)
     inserting.add_argument("path", help="Parquet files of fact rows")
     inserting.add_argument("--batch", required=True, help="name of this delivery")
+    command("repair", _repair)
+    command("compact", _compact).add_argument("table", help="a table with one partition column")
     streaming = command("stream", _stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("path", help="folder in which Parquet files of order messages appear")
@@ -76,7 +83,7 @@ def _parser() -> ArgumentParser:
 def _import(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Replace the raw order table with the orders in some files."""
     if args.format == "csv":
-        raw = import_exports(warehouse, args.path)
+        raw = import_exports(warehouse, args.path, by_header=not args.by_position)
     else:
         raw = warehouse.replace(RAW_TABLE, read_orders(warehouse.spark, args.path, args.format))
     return row_counts({RAW_TABLE: raw}, "table")
@@ -130,6 +137,17 @@ def _insert(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return insert_facts(warehouse, staged, args.batch).groupBy("status").count()
 
 
+def _repair(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Merge twin members of the star and clear keys that point nowhere."""
+    repair_keys(warehouse)
+    return warehouse.read(REPAIR_LOG_TABLE).groupBy("column_name").count()
+
+
+def _compact(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Merge the small files of a partitioned table."""
+    return compact(warehouse, args.table)
+
+
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a live table current from the feed."""
     feed = read_feed(warehouse.spark, args.path)

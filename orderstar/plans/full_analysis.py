@@ -4,22 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.rules import NULL_KEY, UNFIT
-from orderstar.plans.intake import BLANK_ROWS_TABLE, DUPLICATES_TABLE, import_exports, validate
+from orderstar.plans.intake import BLANK_ROWS_TABLE, DUPLICATES_TABLE, store_import, validate
 from orderstar.plans.publishing import publish_reports, row_counts
 from orderstar.plans.rebuild import QUARANTINE_TABLE, rebuild
+from orderstar.quality.losses import flawed_rows
 from orderstar.reports.kpis import headline_numbers
 from orderstar.schema import STAR_TABLES
+from orderstar.sources.exports import PADDED_LAYOUT, read_exports
+from orderstar.sources.scratch import scratch_scope
 from orderstar.sources.warehouse import Warehouse
 
 
 def analyse(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Validate `raw`, clean and model it as the warehouse's star, and publish the 19 reports.
 
-    Returns the `row_count` of each `stage`. The clean orders are the unfit ones, those rejected
-    for a null key, and the facts.
+    Returns the `row_count` of each `stage`. The clean orders are counted by the validation, and the
+    unfit ones, those rejected for a null key and the facts by the rebuild. If the last three do not
+    add up to the first, an order has been lost.
     """
-    validate(warehouse, raw)
-    star = rebuild(warehouse, raw)
+    with scratch_scope(warehouse.spark):
+        flawed = flawed_rows(raw)
+        summary = validate(warehouse, raw, flawed)
+        star = rebuild(warehouse, raw, flawed)
     publish_reports(warehouse, star)
 
     refused = warehouse.read(QUARANTINE_TABLE)
@@ -27,14 +33,23 @@ def analyse(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         "raw": raw,
         "blank": warehouse.read(BLANK_ROWS_TABLE),
         "duplicate_groups": warehouse.read(DUPLICATES_TABLE),
-        "clean": refused.unionByName(star.facts, allowMissingColumns=True),
+        "clean": raw,
         "unfit": refused.where(F.col("reason") == UNFIT),
         "rejected": refused.where(F.col("reason") == NULL_KEY),
         **{table: star.table(table) for table in STAR_TABLES},
     }
-    return row_counts(stages, "stage")
+    surplus = summary.where("check_name = 'surplus_rows'").first().violations
+    removed = F.when(F.col("stage") == "clean", surplus).otherwise(0)
+    return row_counts(stages, "stage").withColumn("row_count", F.col("row_count") - removed)
 
 
-def exports_to_kpis(warehouse: Warehouse, path: str) -> DataFrame:
+def exports_to_kpis(warehouse: Warehouse, path: str, by_header: bool = True) -> DataFrame:
     """Import the CSV files under `path`, rebuild the star from them and return its four KPIs."""
-    return headline_numbers(rebuild(warehouse, import_exports(warehouse, path)))
+    with scratch_scope(warehouse.spark):
+        parsed = read_exports(warehouse.spark, path, PADDED_LAYOUT, by_header)
+        return imported_kpis(warehouse, parsed)
+
+
+def imported_kpis(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Import some `parsed` lines, rebuild the star from them and return its four KPIs."""
+    return headline_numbers(rebuild(warehouse, store_import(warehouse, parsed)))

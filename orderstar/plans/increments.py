@@ -9,7 +9,14 @@ from orderstar.operators.joins import Lookup, join_lookups, missing_from, with_n
 from orderstar.operators.numbering import number_rows
 from orderstar.operators.partitioning import compacted
 from orderstar.quality.losses import refused_rows
-from orderstar.schema import DATE, FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS, ORDER_COLUMNS
+from orderstar.schema import (
+    DATE,
+    FACT_COLUMNS,
+    FACT_SCHEMA,
+    FACT_TABLE,
+    FOREIGN_KEYS,
+    ORDER_COLUMNS,
+)
 from orderstar.sources.scratch import materialize, scratch_scope
 from orderstar.sources.warehouse import Warehouse
 from orderstar.star.facts import FACT_CONTENT, facts_under_first_ids, lookup_fact_keys
@@ -83,6 +90,12 @@ def insert_facts(warehouse: Warehouse, staged: DataFrame, batch: str) -> DataFra
     return verdicts.drop("batch")
 
 
+def inserted_facts(warehouse: Warehouse) -> DataFrame:
+    """Every row that `insert_facts` has accepted, with its `batch`."""
+    warehouse.create(INSERT_LOG_TABLE, f"{FACT_SCHEMA}, status string, batch string", ["batch"])
+    return warehouse.read(INSERT_LOG_TABLE).where(F.col("status") == INSERTED).drop("status")
+
+
 def _quarantine(warehouse: Warehouse, refused: DataFrame) -> None:
     warehouse.create(REFUSED_MESSAGES_TABLE, refused.schema.toDDL())
     unseen = missing_from(warehouse.read(REFUSED_MESSAGES_TABLE), refused, refused.columns)

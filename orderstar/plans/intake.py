@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from orderstar.operators.concurrency import run_together
 from orderstar.operators.partitioning import compacted
-from orderstar.quality.checks import WHOLE_ROW, blank_rows, count_violations, missing_values
+from orderstar.quality.checks import (
+    WHOLE_ROW,
+    blank_rows,
+    count_violations,
+    missing_keys,
+    missing_measures,
+)
 from orderstar.quality.cleaning import clean, repeated_orders
+from orderstar.quality.losses import flawed_rows
 from orderstar.schema import RAW_TABLE
 from orderstar.sources.exports import audit_files, bad_lines, good_orders, read_exports
 from orderstar.sources.scratch import scratch_scope
@@ -19,40 +26,56 @@ DUPLICATES_TABLE = "duplicate_orders"
 VALIDATION_TABLE = "validation_summary"
 
 
-def import_exports(warehouse: Warehouse, path: str) -> DataFrame:
+def import_exports(warehouse: Warehouse, path: str, by_header: bool = True) -> DataFrame:
     """Make the good lines of the CSV files under `path` the raw order table, and return it.
 
+    A file's columns may come in any order, and one whose header does not name them is refused.
+    Without `by_header`, they are read by position.
+    """
+    with scratch_scope(warehouse.spark):
+        return store_import(warehouse, read_exports(warehouse.spark, path, by_header=by_header))
+
+
+def store_import(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Make the good ones of some `parsed` lines the raw order table, and return it.
+
     Bad lines go to `quarantined_lines` with their file and line number, and `import_audit`
     accounts for each file, so that a broken delivery can be requested again.
     """
-    with scratch_scope(warehouse.spark):
-        parsed = read_exports(warehouse.spark, path)
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.replace(RAW_TABLE, good_orders(parsed)),
-            lambda: warehouse.replace(BAD_LINES_TABLE, compacted(bad_lines(parsed))),
-            lambda: warehouse.replace(IMPORT_AUDIT_TABLE, audit_files(parsed)),
-        )
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(RAW_TABLE, good_orders(parsed)),
+        lambda: warehouse.replace(BAD_LINES_TABLE, compacted(bad_lines(parsed))),
+        lambda: warehouse.replace(IMPORT_AUDIT_TABLE, audit_files(parsed)),
+    )
     return warehouse.read(RAW_TABLE)
 
 
-def validate(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+def validate(warehouse: Warehouse, orders: DataFrame, flawed: DataFrame | None = None) -> DataFrame:
     """Count the nulls, blanks and duplicates of `orders`; store and return the summary.
 
     The offending rows are kept in `blank_orders` and `duplicate_orders` for someone to look at.
+    Pass the `flawed_rows` of `orders` if they are at hand, which saves a scan.
     """
-    with scratch_scope(warehouse.spark):
-        duplicates, _ = run_together(
-            warehouse.spark,
-            lambda: warehouse.replace(DUPLICATES_TABLE, repeated_orders(orders)),
-            lambda: warehouse.replace(BLANK_ROWS_TABLE, compacted(blank_rows(orders))),
-        )
+
+    def store_blank_rows() -> DataFrame:
+        rows = flawed_rows(orders) if flawed is None else flawed
+        warehouse.replace(BLANK_ROWS_TABLE, blank_rows(rows))
+        return rows
+
     repeats = {
         ("duplicate_groups", WHOLE_ROW): F.lit(1),
         ("surplus_rows", WHOLE_ROW): F.col("duplicate_count") - 1,
     }
-    summary = missing_values(orders).union(count_violations(duplicates, repeats))
-    return warehouse.replace(VALIDATION_TABLE, summary)
+    with scratch_scope(warehouse.spark):
+        duplicates, incomplete = run_together(
+            warehouse.spark,
+            lambda: warehouse.replace(DUPLICATES_TABLE, repeated_orders(orders)),
+            store_blank_rows,
+        )
+        summary = missing_keys(incomplete).union(missing_measures(orders))
+        summary = summary.union(count_violations(duplicates, repeats))
+        return warehouse.replace(VALIDATION_TABLE, summary)
 
 
 def clean_raw_table(warehouse: Warehouse) -> DataFrame:

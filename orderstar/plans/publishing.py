@@ -44,14 +44,15 @@ def export_orders(warehouse: Warehouse, star: Star) -> DataFrame:
     """Export the star as flat, labelled orders, replacing any earlier export, and return them.
 
     The table `flat_orders` is plain Parquet in folders such as `order_year=2023/order_month=04`,
-    with one more folder for undated orders.
+    with one more folder for undated orders. The rows are gathered by month first, so the number of
+    files follows the size of the data, not the number of tasks that read it.
     """
     folders = {
         folder: F.coalesce(F.date_format("order_date", pattern), F.lit(UNDATED))
         for folder, pattern in zip(EXPORT_FOLDERS, ("yyyy", "MM"))
     }
     with scratch_scope(warehouse.spark):
-        orders = flat_orders(star).withColumns(folders)
+        orders = flat_orders(star).withColumns(folders).hint("rebalance", *EXPORT_FOLDERS)
         return warehouse.replace(EXPORT_TABLE, orders, EXPORT_FOLDERS).drop(*EXPORT_FOLDERS)
 
 

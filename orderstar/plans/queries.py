@@ -13,6 +13,7 @@ from orderstar.plans.increments import insert_facts, merge_feed
 from orderstar.plans.intake import clean_raw_table, validate
 from orderstar.plans.publishing import export_orders, publish_reports
 from orderstar.plans.rebuild import rebuild
+from orderstar.plans.repair import facts_with_repairs, repair_keys
 from orderstar.plans.revenue_report import refresh_revenue_report, store_revenue_report
 from orderstar.schema import DISH, RAW_TABLE
 from orderstar.sources.datasets import order_feed, raw_orders, staged_facts, stored_star
@@ -81,6 +82,13 @@ def refresh_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_revenue_report(warehouse, star, staged_facts(spark, data_dir))
 
 
+def repair_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a repaired copy of the stored star, with how many of their keys changed."""
+    warehouse = _copy_of_star(spark, data_dir)
+    repair_keys(warehouse)
+    return facts_with_repairs(warehouse)
+
+
 def _copy_of_star(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     write_star(warehouse, stored_star(spark, data_dir))

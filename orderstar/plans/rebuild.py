@@ -11,7 +11,7 @@ from orderstar.quality.losses import refused_orders
 from orderstar.schema import DIMENSIONS, FACT_TABLE, Dimension
 from orderstar.sources.scratch import scratch_scope
 from orderstar.sources.warehouse import Warehouse
-from orderstar.star.dimensions import build_dimension
+from orderstar.star.dimensions import counted_dimension
 from orderstar.star.facts import build_facts
 from orderstar.star.integrity import require_sound_keys
 from orderstar.star.model import Star
@@ -20,28 +20,27 @@ from orderstar.star.storage import publish_star
 QUARANTINE_TABLE = "quarantined_orders"
 
 
-def rebuild(warehouse: Warehouse, raw: DataFrame) -> Star:
+def rebuild(warehouse: Warehouse, raw: DataFrame, flawed: DataFrame | None = None) -> Star:
     """Replace the warehouse's star with one modelled from `raw`, and return it.
 
     Each distinct order becomes a fact, unless it is unfit for the star's types or has a null key;
     those go to `quarantined_orders`. The labels of an order with a null key still become members.
+    Pass the `flawed_rows` of `raw` if they are at hand, which saves a scan.
 
     All six tables are written and their keys checked while the earlier star is still in service.
     After a stop at any point, running the job again is all the recovery it needs.
     """
-    refused = warehouse.stage(QUARANTINE_TABLE, refused_orders(raw))
+    refused = warehouse.stage(QUARANTINE_TABLE, refused_orders(raw if flawed is None else flawed))
+    unfit = refused.where(F.col("reason") == UNFIT)
+    staged, counted = {}, {}
+
+    def stage(dimension: Dimension) -> None:
+        members = counted[dimension.table] = counted_dimension(raw, dimension, set_aside=unfit)
+        staged[dimension.table] = warehouse.stage(dimension.table, members.drop("count"))
+
     with scratch_scope(warehouse.spark):
-        dimensions = _stage_dimensions(warehouse, raw, refused.where(F.col("reason") == UNFIT))
-        facts = warehouse.stage(FACT_TABLE, build_facts(raw, dimensions))
-    require_sound_keys(dimensions.with_tables(fact_orders=facts))
+        run_together(warehouse.spark, *(partial(stage, dimension) for dimension in DIMENSIONS))
+        staged[FACT_TABLE] = warehouse.stage(FACT_TABLE, build_facts(raw, Star.of(**counted)))
+    require_sound_keys(Star.of(**staged))
     warehouse.publish(QUARANTINE_TABLE)
     return publish_star(warehouse)
-
-
-def _stage_dimensions(warehouse: Warehouse, raw: DataFrame, unfit: DataFrame) -> Star:
-    def stage(dimension: Dimension) -> tuple[str, DataFrame]:
-        members = build_dimension(raw, dimension, set_aside=unfit)
-        return dimension.table, warehouse.stage(dimension.table, members)
-
-    staged = run_together(warehouse.spark, *(partial(stage, dimension) for dimension in DIMENSIONS))
-    return Star.of(**dict(staged))

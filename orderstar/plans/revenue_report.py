@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.joins import with_new_key
+from orderstar.plans.increments import inserted_facts
 from orderstar.reports.trends import with_running_revenue
-from orderstar.schema import FACT_SCHEMA, REVENUE_TYPE
-from orderstar.sources.scratch import scratch_scope
+from orderstar.schema import FACT_COLUMNS, FACT_SCHEMA, REVENUE_TYPE
+from orderstar.sources.scratch import materialize, scratch_scope
 from orderstar.sources.warehouse import Warehouse
 from orderstar.star.integrity import INSERTED, screen_staged_facts
 from orderstar.star.model import Star
@@ -14,6 +15,7 @@ from orderstar.star.totals import revenue_by, totals_by
 
 REPORT_TABLE = "revenue_report"
 BASELINE_TABLE = "revenue_report_baseline"
+BASELINE_BATCHES_TABLE = "revenue_report_baseline_batches"
 LATE_FACTS_TABLE = "revenue_report_late_facts"
 
 
@@ -23,6 +25,7 @@ def store_revenue_report(warehouse: Warehouse, star: Star) -> DataFrame:
     # The old baseline goes first, so that a stop never pairs a baseline with another's late facts.
     warehouse.drop(BASELINE_TABLE)
     warehouse.drop(LATE_FACTS_TABLE)
+    warehouse.replace(BASELINE_BATCHES_TABLE, inserted_facts(warehouse).select("batch").distinct())
     warehouse.publish(BASELINE_TABLE)
     return warehouse.replace(REPORT_TABLE, with_running_revenue(_baseline(warehouse)))
 
@@ -30,13 +33,17 @@ def store_revenue_report(warehouse: Warehouse, star: Star) -> DataFrame:
 def refresh_revenue_report(warehouse: Warehouse, star: Star, staged: DataFrame) -> DataFrame:
     """Add the staged facts that `star` would accept to the stored report, and return it.
 
-    Run it before the same rows are inserted into the star. `added_orders` counts the late facts
-    since the report was started. They are remembered by id, so none is ever counted twice.
+    Facts that `insert_facts` has put into this warehouse since the report was started are added
+    too, so it does not matter which of the two jobs runs first. `added_orders` counts all these
+    late facts. They are remembered by id, so none is ever counted twice.
     """
     warehouse.create(LATE_FACTS_TABLE, FACT_SCHEMA)
     with scratch_scope(warehouse.spark):
         accepted = screen_staged_facts(star, staged).where(F.col("status") == INSERTED)
-        unseen = with_new_key(warehouse.read(LATE_FACTS_TABLE), accepted, "order_id")
+        reported = warehouse.read(BASELINE_BATCHES_TABLE)
+        inserted = inserted_facts(warehouse).join(reported, "batch", "left_anti")
+        arrived = accepted.select(*FACT_COLUMNS).union(inserted.select(*FACT_COLUMNS)).distinct()
+        unseen = with_new_key(warehouse.read(LATE_FACTS_TABLE), materialize(arrived), "order_id")
         warehouse.append(LATE_FACTS_TABLE, unseen)
     late = totals_by(
         star.with_tables(fact_orders=warehouse.read(LATE_FACTS_TABLE)),

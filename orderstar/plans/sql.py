@@ -17,7 +17,7 @@ from orderstar.quality.sql import (
 )
 from orderstar.reports import sql as report_sql
 from orderstar.reports.pack import REPORTS
-from orderstar.schema import KEY_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
+from orderstar.schema import DIMENSIONS, FOREIGN_KEYS, KEY_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
 from orderstar.star.sql import SCREENED_FACTS
 
 _COPIES = f"(SELECT {FOLDED_COLUMNS}, count(*) AS copies FROM raw_orders GROUP BY ALL)"
@@ -96,3 +96,18 @@ SELECT year, month, count(status) AS added_orders, sum(price_inr)::DECIMAL(20,2)
 FROM (FROM hist_fact_orders UNION ALL BY NAME FROM {SCREENED_FACTS} WHERE status = 'inserted')
 JOIN hist_dim_date USING (date_id)
 GROUP BY 1, 2"""
+
+_HEIRS = " ".join(
+    f"""LEFT JOIN (
+        SELECT {d.id_column}, min({d.id_column}) OVER (
+            PARTITION BY {", ".join(map(fold, d.text_columns)) or "full_date"}) AS new_{d.id_column}
+        FROM hist_{d.table}) USING ({d.id_column})"""
+    for d in DIMENSIONS
+)
+_MERGED = " + ".join(f"coalesce({key} <> new_{key}, false)::INT" for key in FOREIGN_KEYS)
+_CLEARED = " + ".join(f"({key} IS NOT NULL AND new_{key} IS NULL)::INT" for key in FOREIGN_KEYS)
+
+REPAIR_STAR_KEYS_SQL = f"""
+SELECT f.* REPLACE ({", ".join(f"new_{key} AS {key}" for key in FOREIGN_KEYS)}),
+       {_MERGED} AS merged_keys, {_CLEARED} AS cleared_keys
+FROM hist_fact_orders f {_HEIRS}"""

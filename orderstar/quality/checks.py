@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.rules import any_blank, has_null_key, oversize_checks
 from orderstar.functions.text import fold_text, is_blank
-from orderstar.schema import KEY_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
+from orderstar.schema import KEY_COLUMNS, MEASURE_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
 
 WHOLE_ROW = "*"
 
@@ -41,10 +41,15 @@ def type_violations(orders: DataFrame) -> DataFrame:
     return count_violations(orders, checks).drop("check_name")
 
 
-def missing_values(orders: DataFrame) -> DataFrame:
-    """The nulls and blanks of each column and the number of rows with a blank, from one scan."""
+def missing_measures(orders: DataFrame) -> DataFrame:
+    """The nulls of each measure."""
+    return count_violations(orders, {("null", name): F.isnull(name) for name in MEASURE_COLUMNS})
+
+
+def missing_keys(orders: DataFrame) -> DataFrame:
+    """The nulls and blanks of the date and each label, and the number of rows with a blank."""
     checks = {
-        **{("null", column): F.isnull(column) for column in ORDER_COLUMNS},
+        **{("null", column): F.isnull(column) for column in KEY_COLUMNS},
         **{("blank", column): is_blank(column) for column in TEXT_COLUMNS},
         ("blank_rows", WHOLE_ROW): any_blank(),
     }

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.text import fold_text
+from orderstar.operators.concurrency import run_together
 from orderstar.quality.spellings import canonicalize_text, family_spellings, respell
 from orderstar.schema import ORDER_COLUMNS
+from orderstar.sources.scratch import materialize
 
 
 def duplicate_groups(rows: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
@@ -30,7 +32,12 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
 
     The rows are grouped on folded text, so only the few repeated ones need respelling.
     """
-    return respell(duplicate_groups(fold_text(orders)), family_spellings(orders))
+    groups, spellings = run_together(
+        orders.sparkSession,
+        lambda: materialize(duplicate_groups(fold_text(orders))),
+        lambda: materialize(family_spellings(orders)),
+    )
+    return respell(groups, spellings)
 
 
 def clean(orders: DataFrame) -> DataFrame:

@@ -3,20 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.functions.rules import NULL_KEY, UNFIT, has_null_key, refusal_reason
+from orderstar.functions.rules import NULL_KEY, UNFIT, any_blank, has_null_key, refusal_reason
 from orderstar.functions.text import folded_columns
+from orderstar.operators.partitioning import compacted
 from orderstar.quality.cleaning import deduplicate
 from orderstar.quality.spellings import respell, variant_spellings
 from orderstar.schema import KEY_COLUMNS, ORDER_COLUMNS, REVENUE_TYPE
+from orderstar.sources.scratch import materialize
 
 
 def rejected_rows(orders: DataFrame) -> DataFrame:
     """The cleaned orders with a null date or label. `null_keys` names the null columns."""
-    rejected = deduplicate(respell(orders.where(has_null_key()), variant_spellings(orders)))
+    incomplete = materialize(compacted(orders.where(has_null_key())))
+    rejected = deduplicate(respell(incomplete, materialize(variant_spellings(orders))))
     null_keys = F.concat_ws(",", *(F.when(F.isnull(column), column) for column in KEY_COLUMNS))
     return rejected.withColumn("null_keys", null_keys)
 
 
+def flawed_rows(orders: DataFrame) -> DataFrame:
+    """A stored copy of the few rows that have a blank or cannot become facts.
+
+    One scan of `orders` then serves every check that looks only at such rows.
+    """
+    return materialize(compacted(orders.where(any_blank() | refusal_reason().isNotNull())))
+
+
 def refused_rows(orders: DataFrame) -> DataFrame:
     """The rows that cannot become facts, unchanged, with the `reason`."""
     return orders.withColumn("reason", refusal_reason()).where("reason IS NOT NULL")

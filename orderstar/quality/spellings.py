@@ -50,8 +50,7 @@ def variant_spellings(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) ->
 def respell(
     rows: DataFrame, spellings: DataFrame, columns: Sequence[str] = TEXT_COLUMNS
 ) -> DataFrame:
-    """Replace each value that `spellings` lists for its column with the `canonical` one."""
-    spellings = materialize(spellings)
+    """Replace each value that the stored `spellings` list for its column with the `canonical` one."""
 
     def lookup(column: str) -> Lookup:
         listed = spellings.where(F.col("column_name") == column).select("spelling", "canonical")
@@ -64,7 +63,7 @@ def respell(
 
 def canonicalize_text(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Give every value of `columns` its canonical spelling, so that plain equality suffices."""
-    return respell(rows, variant_spellings(rows, columns), columns)
+    return respell(rows, materialize(variant_spellings(rows, columns)), columns)
 
 
 def _spelling_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -54,22 +54,29 @@ RESPELLED_ORDERS = "(SELECT {} FROM raw_orders {})".format(
 )
 
 _FIELD = '("(?:[^"]|"")*"|[^,"]*)'
-_AMOUNT = r"-?\d{1,12}(\.\d{1,6})?"
 
-# The data lines of the exports, with their fields as the list `f`.
-CHECKED_LINES = rf"""(
-    SELECT *, well_formed
+# The lines of the exports, with their fields as the list `f`.
+SPLIT_LINES = rf"""(
+    SELECT *, regexp_full_match(line, '{_FIELD}(,{_FIELD}){{9}}') AS well_formed,
+        [CASE WHEN x LIKE '"%' THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+              WHEN x NOT IN ('', '\N') THEN x END
+         FOR x IN regexp_extract_all(line || ',', '{_FIELD},', 1)] AS f
+    FROM order_export_lines)"""
+
+
+def readable(amount_digits: str = "{1,12}", count_digits: str = "{1,18}") -> str:
+    """Whether one of the `SPLIT_LINES` is good, given how often a digit may be repeated."""
+    amount = rf"-?\d{amount_digits}(\.\d{{1,6}})?"
+    return rf"""(well_formed
         AND (f[3] IS NULL OR regexp_full_match(f[3], '\d{{4}}-\d\d-\d\d')
              AND coalesce(try_cast(f[3] AS DATE) >= DATE '0001-01-01', false))
-        AND coalesce(regexp_full_match(f[8], '{_AMOUNT}'), true)
-        AND coalesce(regexp_full_match(f[9], '{_AMOUNT}'), true)
-        AND coalesce(regexp_full_match(f[10], '-?\d{{1,18}}'), true) AS good
-    FROM (
-        SELECT file_name, regexp_full_match(line, '{_FIELD}(,{_FIELD}){{9}}') AS well_formed,
-            [CASE WHEN x LIKE '"%' THEN replace(substr(x, 2, length(x) - 2), '""', '"')
-                  WHEN x NOT IN ('', '\N') THEN x END
-             FOR x IN regexp_extract_all(line || ',', '{_FIELD},', 1)] AS f
-        FROM order_export_lines WHERE line_no <> 1 AND line <> ''))"""
+        AND coalesce(regexp_full_match(f[8], '{amount}'), true)
+        AND coalesce(regexp_full_match(f[9], '{amount}'), true)
+        AND coalesce(regexp_full_match(f[10], '-?\d{count_digits}'), true))"""
+
+
+CHECKED_LINES = f"""(
+    SELECT *, {readable()} AS good FROM {SPLIT_LINES} WHERE line_no <> 1 AND line <> '')"""
 
 NULL_COUNTS_SQL = "SELECT {} FROM raw_orders".format(
     ", ".join(

@@ -21,6 +21,7 @@ GOOD = "good"
 EMPTY = "empty"
 MALFORMED = "malformed"
 MISTYPED = "mistyped"
+BAD_HEADER = "bad_header"
 
 
 class ExportField(NamedTuple):
@@ -47,6 +48,12 @@ EXPORT_LAYOUT = (
     ExportField("Rating", "rating", "decimal(18,6)", _AMOUNT),
     ExportField("Rating Count", "rating_count", "bigint", r"-?[0-9]{1,18}"),
 )
+# The same for exporters that pad numbers with zeros: any digits will do if the value fits its type.
+PADDED_LAYOUT = (
+    *EXPORT_LAYOUT[:7],
+    *(field._replace(pattern=r"-?[0-9]+(\.[0-9]{1,6})?") for field in EXPORT_LAYOUT[7:9]),
+    EXPORT_LAYOUT[9]._replace(pattern="-?[0-9]+"),
+)
 
 # A field and its comma: wholly quoted with inner quotes doubled, or free of quotes.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
@@ -58,59 +65,83 @@ def read_orders(
     path: str,
     file_format: str = "csv",
     layout: Sequence[ExportField] = EXPORT_LAYOUT,
+    by_header: bool = True,
 ) -> DataFrame:
     """The flat orders in the files at `path`.
 
-    CSV files have their fields in the order of `layout` and give their good lines; `read_exports`
-    shows the others as well. Files of a typed format, such as Parquet or ORC, are read by name
-    and may use either the layout's headers or its column names.
+    CSV files give their good lines, and one whose header does not fit raises an error;
+    `read_exports` shows every line instead. Files of a typed format, such as Parquet or ORC, are
+    read by name and may use either the layout's headers or its column names.
     """
     if file_format == "csv":
-        return good_orders(read_exports(spark, path, layout))
+        parsed = read_exports(spark, path, layout, by_header)
+        if refused := parsed.where(F.col("verdict") == BAD_HEADER).first():
+            raise ValueError(f"the header of {refused.file_name} does not name the layout's fields")
+        return good_orders(parsed)
     names = {field.header: field.column for field in layout}
     source = spark.read.format(file_format).load(path).withColumnsRenamed(names)
     return source.select(*(F.col(field.column).cast(field.kind) for field in layout))
 
 
 def read_exports(
-    spark: SparkSession, path: str, layout: Sequence[ExportField] = EXPORT_LAYOUT
+    spark: SparkSession,
+    path: str,
+    layout: Sequence[ExportField] = EXPORT_LAYOUT,
+    by_header: bool = True,
 ) -> DataFrame:
     """Every line of the CSV files under `path`, parsed, with its `file_name` and `line_no`.
 
-    Large files are read in blocks by many tasks, and only once. A line's number is its position
-    in its block plus the lengths of the blocks before it.
+    Each file's columns are found by its header. Without `by_header`, they are taken to be in the
+    order of `layout`, whatever the first line says.
     """
-    text = spark.read.schema("line string").text(path, recursiveFileLookup=True)
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        "line",
-    )
-    parsed = materialize(parse_lines(lines, layout))
-    blocks = parsed.groupBy("file_name", "block").agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
+    if by_header:
+        return materialize(parse_by_header(read_lines(spark, path), layout))
+    return _numbered(parse_lines(_blocks_of_lines(spark, path), layout))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(`file_name`, `line`, `line_no`) for every line of the text files under `path`."""
+    return _numbered(_blocks_of_lines(spark, path))
+
+
+def parse_by_header(lines: DataFrame, layout: Sequence[ExportField] = EXPORT_LAYOUT) -> DataFrame:
+    """`parse_lines` with each file's own order of fields, which is added as `positions`.
+
+    Line 1 must name exactly the headers of `layout`, in any order and case and with any outer
+    spaces. Otherwise `positions` is null and all the file's lines are `BAD_HEADER`.
+    """
+    line, fields = F.col("line"), F.col("fields")
+    names = F.transform(fields, lambda field: F.lower(F.trim(_field_text(field))))
+    places = (F.array_position("names", field.header.lower()).cast("int") for field in layout)
+    headers = (
+        lines.where("line_no = 1")
+        .withColumn("fields", split_fields(line))
+        .where(has_fields(line, fields, len(layout)))
+        .withColumn("names", names)
+        .select("file_name", F.array(*places).alias("positions"))
+        .where(F.array_min("positions") > 0)
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shift = (last_line_no - F.col("last_position")).alias("shift")
-    shifts = Lookup(blocks.select("file_name", "block", shift), ["file_name", "block"], parsed)
-    numbered = join_lookups(parsed, shifts).withColumn("line_no", F.expr("position + shift"))
-    return numbered.drop("block", "position", "shift")
+    headed = join_lookups(lines, Lookup(materialize(headers), ["file_name"]), how="left")
+    return parse_lines(headed, layout, F.col("positions"))
 
 
-def parse_lines(lines: DataFrame, layout: Sequence[ExportField] = EXPORT_LAYOUT) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, layout: Sequence[ExportField] = EXPORT_LAYOUT, positions: Column | None = None
+) -> DataFrame:
     """Add a `verdict` and the ten order columns to each `line`. Only bad lines keep their text.
 
     A line is `MALFORMED` unless it has just the layout's fields, and `MISTYPED` if a date or
     number breaks its pattern. An unquoted field that is empty or \\N is null; "" is empty text.
+    `positions` says where each field of the layout stands, from 1, if they are not in its order.
     """
     line, fields = F.col("line"), F.col("fields")
+    if positions is None:
+        positions = F.sequence(F.lit(1), F.lit(len(layout)))
     texts = {
-        f"{field.column}_text": _field_text(F.get(fields, position))
-        for position, field in enumerate(layout)
+        f"{field.column}_text": _field_text(F.get(fields, positions[index] - 1))
+        for index, field in enumerate(layout)
     }
     values = {field.column: _value(F.col(f"{field.column}_text"), field) for field in layout}
-    whole = (F.size(fields) == len(layout)) & (F.array_join(fields, ",") == line)
     unreadable = (
         F.isnotnull(f"{field.column}_text") & F.isnull(field.column)
         for field in layout
@@ -118,12 +149,13 @@ def parse_lines(lines: DataFrame, layout: Sequence[ExportField] = EXPORT_LAYOUT)
     )
     verdict = (
         F.when(line == "", EMPTY)
-        .when(~whole, MALFORMED)
+        .when(positions.isNull(), BAD_HEADER)
+        .when(~has_fields(line, fields, len(layout)), MALFORMED)
         .when(reduce(or_, unreadable), MISTYPED)
         .otherwise(GOOD)
     )
     return (
-        lines.withColumn("fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)))
+        lines.withColumn("fields", split_fields(line))
         .withColumns(texts)
         .withColumns(values)
         .select(*lines.columns, verdict.alias("verdict"), *ORDER_COLUMNS)
@@ -131,28 +163,56 @@ def parse_lines(lines: DataFrame, layout: Sequence[ExportField] = EXPORT_LAYOUT)
     )
 
 
+def split_fields(line: Column) -> Column:
+    """The fields of `line` as they are written, up to the first that is not well formed."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+
+
+def has_fields(line: Column, fields: Column, count: int) -> Column:
+    """Whether the `fields` split off are `count` in number and all there is to `line`."""
+    return (F.size(fields) == count) & (F.array_join(fields, ",") == line)
+
+
 def good_orders(parsed: DataFrame) -> DataFrame:
     """The orders on the good lines, repeats included."""
     return parsed.where(_is_data_line(GOOD)).select(*ORDER_COLUMNS)
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
-    """The malformed and mistyped lines, with the place where each was found."""
-    bad = parsed.where(_is_data_line(MALFORMED, MISTYPED))
+    """The lines that are refused, with the place where each was found."""
+    bad = parsed.where(_is_data_line(MALFORMED, MISTYPED) | (F.col("verdict") == BAD_HEADER))
     return bad.select("file_name", "line_no", "verdict", "line")
 
 
+def line_outcomes(parsed: DataFrame) -> DataFrame:
+    """Each data line of `parse_by_header` as "loaded", with its order, "bad_line" or "bad_header".
+
+    `state_position` is where the layout's first field stands in the file.
+    """
+    loaded = F.col("verdict") == GOOD
+    status = F.when(loaded, "loaded").when(F.isnull("positions"), BAD_HEADER).otherwise("bad_line")
+    return parsed.where(_is_data_line(GOOD, MALFORMED, MISTYPED, BAD_HEADER)).select(
+        "file_name",
+        "line_no",
+        status.alias("status"),
+        F.col("positions")[0].alias("state_position"),
+        *(F.when(loaded, F.col(column)).alias(column) for column in ORDER_COLUMNS),
+    )
+
+
 def audit_files(parsed: DataFrame, layout: Sequence[ExportField] = EXPORT_LAYOUT) -> DataFrame:
     """Per file, its data lines by verdict and the range of dates on the good ones.
 
-    Line 1 is never imported. `has_header` is false if it is not the layout's header: then the file
-    has lost an order, or its columns may be in another order.
+    Line 1 is never imported, and `has_header` says whether it fits. If not, a file read by header
+    was refused whole; one read by position has lost an order or may have its columns mixed up.
     """
     header = ",".join(field.header for field in layout)
     is_header = (F.col("line_no") == 1) & (F.replace("line", F.lit('"')) == header)
+    if "positions" in parsed.columns:
+        is_header = F.isnotnull("positions")
     good_date = F.when(_is_data_line(GOOD), F.col("order_date"))
     return parsed.groupBy("file_name").agg(
-        F.count_if(_is_data_line(MALFORMED, MISTYPED, GOOD)).alias("data_lines"),
+        F.count_if(_is_data_line(MALFORMED, MISTYPED, GOOD, BAD_HEADER)).alias("data_lines"),
         F.count_if(_is_data_line(MALFORMED)).alias("malformed_lines"),
         F.count_if(_is_data_line(MISTYPED)).alias("mistyped_lines"),
         F.count_if(_is_data_line(GOOD)).alias("good_lines"),
@@ -162,6 +222,32 @@ def audit_files(parsed: DataFrame, layout: Sequence[ExportField] = EXPORT_LAYOUT
     )
 
 
+def _blocks_of_lines(spark: SparkSession, path: str) -> DataFrame:
+    text = spark.read.schema("line string").text(path, recursiveFileLookup=True)
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        "line",
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A line's number is its position in its block plus the lengths of the blocks before it.
+
+    So large files are read by many tasks, and only once.
+    """
+    lines = materialize(lines)
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count("*").alias("lines"), F.max("position").alias("last_position")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shift = (last_line_no - F.col("last_position")).alias("shift")
+    shifts = Lookup(blocks.select("file_name", "block", shift), ["file_name", "block"], lines)
+    numbered = join_lookups(lines, shifts).withColumn("line_no", F.expr("position + shift"))
+    return numbered.drop("block", "position", "shift")
+
+
 def _is_data_line(*verdicts: str) -> Column:
     """True for a line with one of `verdicts`, unless it is its file's header."""
     return (F.col("line_no") != 1) & F.col("verdict").isin(*verdicts)

@@ -24,6 +24,16 @@ def build_dimension(
     a null date is not. `set_aside` lists some of the orders, with their number of `copies`, that
     count towards spellings but do not make a member by themselves.
     """
+    return counted_dimension(orders, dimension, set_aside, week_start).drop("count")
+
+
+def counted_dimension(
+    orders: DataFrame,
+    dimension: Dimension,
+    set_aside: DataFrame | None = None,
+    week_start: str = "sunday",
+) -> DataFrame:
+    """`build_dimension` with the `count` of orders behind each member, which tells the hot ones."""
     return _numbered(_members(orders, dimension, set_aside), dimension, 0, week_start)
 
 
@@ -36,7 +46,7 @@ def new_members(star: Star, dimension: Dimension, orders: DataFrame, after: int)
     def with_folded_key(rows: DataFrame) -> DataFrame:
         return rows.withColumn("key", F.struct(*folded_columns(dimension.natural_key)))
 
-    needed = _members(orders, dimension).dropna()
+    needed = _members(orders, dimension).drop("count").dropna()
     for column in dimension.text_columns:
         needed = needed.where(F.length(column) <= TEXT_LIMITS[column])
     stored = with_folded_key(star.natural_keys(dimension)).select("key")
@@ -48,17 +58,18 @@ def new_members(star: Star, dimension: Dimension, orders: DataFrame, after: int)
 def _members(
     orders: DataFrame, dimension: Dimension, set_aside: DataFrame | None = None
 ) -> DataFrame:
-    """The canonical natural keys. Only the first count reads `orders`, and only its key columns."""
+    """The canonical natural keys with their `count`, from one scan of the key columns."""
     key = dimension.natural_key
     counts = orders.groupBy(*key).agg(F.count("*").alias("row_count"))
     net = counts if set_aside is None else counts.union(set_aside.select(*key, -F.col("copies")))
     families = fold_text(net, dimension.text_columns).groupBy(*key)
-    members = families.agg(F.sum("row_count").alias("orders")).where("orders > 0")
+    members = families.agg(F.sum("row_count").alias("count")).where("count > 0")
     for column in dimension.text_columns:
         spellings = canonical_by_family(counts, column).withColumnRenamed("family", column)
         matched = join_null_safe(members, spellings, [column])
         members = matched.drop(column).withColumnRenamed("canonical", column)
-    return members.select(*key).dropna() if dimension == DATE else members.select(*key)
+    members = members.select(*key, "count")
+    return members.dropna() if dimension == DATE else members
 
 
 def _numbered(

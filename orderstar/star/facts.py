@@ -33,6 +33,7 @@ def build_facts(orders: DataFrame, dimensions: Star) -> DataFrame:
 
     Duplicates are removed after the labels have become ids, which makes the shuffle a fraction of
     the size, and before the measures are rounded, which would make different orders look alike.
+    With counted dimensions, `orders` is read once however large they are.
     """
     distinct = _with_member_ids(orders, dimensions).select(*FACT_CONTENT).distinct()
     return number_rows(distinct.withColumns(star_measures()), "order_id")
@@ -88,7 +89,8 @@ def _with_member_ids(orders: DataFrame, star: Star) -> DataFrame:
 
     def ids(dimension: Dimension) -> Lookup:
         members = prefilter(star.folded_keys(dimension), orders, dimension.natural_key)
-        return _first_ids(members, dimension, dimension.id_column)
+        firsts = _first_ids(members, dimension, dimension.id_column)
+        return firsts._replace(key_counts=star.key_counts(dimension))
 
     return join_lookups(orders, *map(ids, _SMALL_TO_LARGE))
 

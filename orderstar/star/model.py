@@ -46,6 +46,11 @@ class Star:
         """`natural_keys` in the form in which orders are matched to them."""
         return fold_text(self.natural_keys(dimension), dimension.text_columns)
 
+    def key_counts(self, dimension: Dimension) -> DataFrame | None:
+        """The `count` of orders per folded natural key, if the dimension's table has one."""
+        members = self.members(dimension).withColumnRenamed("full_date", "order_date")
+        return fold_text(members, dimension.text_columns) if "count" in members.columns else None
+
     def label_tables(self, labels: Iterable[str]) -> dict[str, DataFrame]:
         """By id column, the ids and `labels` of each dimension that supplies one of them.
 

@@ -2,8 +2,12 @@
 
 import gzip
 
+import pytest
+
+from orderstar.cli import main
 from orderstar.plans.full_analysis import exports_to_kpis
 from orderstar.plans.intake import BAD_LINES_TABLE, IMPORT_AUDIT_TABLE, import_exports
+from orderstar.schema import RAW_TABLE
 from orderstar.sources.exports import (
     EXPORT_LAYOUT,
     ExportField,
@@ -102,14 +106,45 @@ def test_the_audit_notices_a_missing_or_different_header(spark, tmp_path):
     starts = {"a": "\ufeff" + HEADER, "b": line(), "c": HEADER.replace("State,City", "City,State")}
     for name, start in starts.items():
         (tmp_path / name).write_text(f"{start}\n{line()}", encoding="utf-8")
-    audit = audit_files(read_exports(spark, str(tmp_path))).select("file_name", "has_header")
-    assert [found for _, found in sorted_rows(audit)] == [True, False, False]
+    for by_header in (False, True):
+        audit = audit_files(read_exports(spark, str(tmp_path), by_header=by_header))
+        found = [fits for _, fits in sorted_rows(audit.select("file_name", "has_header"))]
+        assert found == [True, False, by_header]
+
+
+def test_reordered_files_are_mapped_and_unknown_headers_refused(spark, warehouse, tmp_path):
+    def backwards(text: str) -> str:
+        return ",".join(text.split(",")[::-1])
+
+    reordered = backwards(HEADER).upper().replace("CITY", '" city "')
+    (tmp_path / "a.csv").write_text(f"{reordered}\n{backwards(line(city='Pune'))}\n{line()}")
+    expected = rows_of(orders(spark, order(city="Pune")))
+    assert rows_of(read_orders(spark, str(tmp_path))) == expected
+
+    (tmp_path / "b.csv").write_text(f"{HEADER.replace('City', 'State')}\n{line()}")
+    with pytest.raises(ValueError, match="header of .*b.csv"):
+        read_orders(spark, str(tmp_path))
+    main(["--warehouse", warehouse.name, "import", str(tmp_path)])
+    assert rows_of(warehouse.read(RAW_TABLE)) == expected
+    bad = warehouse.read(BAD_LINES_TABLE).selectExpr("right(file_name, 5)", "line_no", "verdict")
+    assert sorted_rows(bad) == [
+        ("a.csv", 3, "mistyped"),
+        ("b.csv", 1, "bad_header"),
+        ("b.csv", 2, "bad_header"),
+    ]
+
+
+def test_padded_numbers_count_for_the_kpis_but_fail_a_strict_import(warehouse, tmp_path):
+    padded = line(price_inr="0000000000249", rating_count="0" * 40 + "7")
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{padded}")
+    assert import_exports(warehouse, str(tmp_path)).count() == 0
+    assert exports_to_kpis(warehouse, str(tmp_path)).first()[:2] == (1, 249)
 
 
 def test_csv_of_another_layout(spark, tmp_path):
     (tmp_path / "a.csv").write_text("header\n" + ",".join(["cash", *line().split(",")[::-1]]))
     layout = [ExportField("Paid By", "paid_by"), *EXPORT_LAYOUT[::-1]]
-    read = read_orders(spark, str(tmp_path), layout=layout)
+    read = read_orders(spark, str(tmp_path), layout=layout, by_header=False)
     assert rows_of(read) == rows_of(orders(spark, order()))
 
 

@@ -1,19 +1,21 @@
 """What the batch jobs leave in the warehouse, also when they are stopped or repeated."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderstar.plans import increments, intake, publishing, revenue_report
+from orderstar.plans import increments, intake, publishing, repair, revenue_report
 from orderstar.plans import rebuild as rebuilding
+from orderstar.plans.full_analysis import analyse
 from orderstar.reports import sql as report_sql
 from orderstar.reports.pack import REPORTS
 from orderstar.schema import DISH, FACT_SCHEMA, FACT_TABLE, RAW_TABLE, STAR_TABLES
 from orderstar.sources.datasets import stored_star
 from orderstar.star.facts import build_facts, flat_orders
-from orderstar.star.integrity import KeyViolationError, key_ranges
+from orderstar.star.integrity import KeyViolationError, key_ranges, require_sound_keys
 from orderstar.star.storage import extend_dimension, read_star, write_star
 from tests.builders import (
     Outage,
@@ -25,6 +27,7 @@ from tests.builders import (
     message,
     order,
     orders,
+    settings,
     star_of,
 )
 from tests.comparison import assert_matches_sql, rows_of, sorted_rows
@@ -189,6 +192,59 @@ def test_late_facts_enter_the_revenue_report_once(spark, warehouse):
     assert sorted_rows(report) == initial
 
 
+def test_the_revenue_report_takes_facts_that_were_inserted_first(spark, stocked):
+    before, after = (frame(spark, FACT_SCHEMA, [fact(order_id)]) for order_id in (2, 3))
+    increments.insert_facts(stocked, before, "before the report")
+    revenue_report.store_revenue_report(stocked, read_star(stocked))
+    increments.insert_facts(stocked, after, "after the report")
+    for _ in range(2):
+        report = revenue_report.refresh_revenue_report(stocked, read_star(stocked), after)
+        assert rows_of(report) == [(2025, 1, 1, 400, 400)]
+
+
+def test_the_stage_counts_reveal_a_lost_order(warehouse, raw, monkeypatch):
+    monkeypatch.setattr(rebuilding, "build_facts", lambda *given: build_facts(*given).limit(1))
+    stages = dict(rows_of(analyse(warehouse, raw)))
+    assert stages["clean"] == 4 == stages["unfit"] + stages["rejected"] + stages[FACT_TABLE] + 1
+
+
+def test_a_repair_that_stops_leaves_a_whole_star_and_is_completed_later(spark, warehouse):
+    names = list(enumerate(["Udupi", "UDUPI ", " Udupi", None, None, ""], 1))
+    facts = [fact(k, restaurant_id=k) for k in range(1, 8)] + [fact(8, dish_id=None, date_id=9)]
+    write_star(warehouse, star_of(spark, facts, dim_restaurant=names))
+    with fail_on_call(warehouse, "publish", "dim_restaurant"), pytest.raises(Outage):
+        repair.repair_keys(warehouse)
+    require_sound_keys(read_star(warehouse))
+
+    star = repair.repair_keys(warehouse)
+    assert sorted_rows(star.table("dim_restaurant")) == [names[k] for k in (0, 2, 3, 5)]
+    assert sorted_rows(warehouse.read(repair.REPAIR_LOG_TABLE)) == [
+        (2, "restaurant_id", 2, 1),
+        (5, "restaurant_id", 5, 4),
+        (7, "restaurant_id", 7, None),
+        (8, "date_id", 9, None),
+    ]
+    repaired = contents(warehouse, *STAR_TABLES, repair.REPAIR_LOG_TABLE)
+    repair.repair_keys(warehouse)
+    assert contents(warehouse, *repaired) == repaired
+
+
+def test_an_export_has_a_file_per_small_month_and_splits_a_large_one(spark, warehouse):
+    days = [date_member(month, date(2025, month, 1)) for month in range(1, 7)]
+    one = star_of(spark, [fact(0)], dim_date=days)
+    ids = spark.range(60_000, numPartitions=32).selectExpr(
+        "id AS order_id", "if(id % 200 < 5, id % 200 + 2, 1) AS date_id"
+    )
+    star = one.with_tables(fact_orders=ids.join(one.facts.drop(*ids.columns)))
+    many = {"spark.sql.shuffle.partitions": "32"}
+    with settings(spark, many | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        exported = publishing.export_orders(warehouse, star)
+    files = Counter(path.split("/")[-2] for path in exported.inputFiles())
+    large = files.pop("order_month=01")
+    # One small month hashes to the partition of the large one, and is split along with it.
+    assert 1 < large <= 8 and sorted(files.values()) == [1, 1, 1, 1, large]
+
+
 def test_an_export_has_a_folder_per_month_and_replaces_the_last(spark, warehouse):
     days = [date_member(1, date(2025, 1, 1)), date_member(2, date(2024, 12, 31))]
     publishing.export_orders(warehouse, star_of(spark, [fact(1)], dim_date=days))

@@ -3,13 +3,16 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from orderstar.analysis import queries as analysis
+from orderstar.plans import queries as plans
 from orderstar.quality import queries as quality
 from orderstar.reports import queries as reports
 from orderstar.reports.pack import REPORTS
+from orderstar.schema import ORDER_COLUMNS
 from orderstar.sources.datasets import stored_star
+from tests.builders import settings
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas")
 
@@ -65,3 +68,28 @@ def test_exact_percentiles_read_the_facts_once(spark, sample_dir, final_plan):
 
 def test_an_export_line_is_split_only_once(spark, sample_dir, final_plan):
     assert final_plan(quality.import_file_audit(spark, sample_dir)).count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "full_width", "in_all"), [(plans.rebuild_star, 2, 7), (plans.run_full_analysis, 3, 10)]
+)
+def test_a_load_without_broadcasts_scans_the_raw_orders_a_fixed_few_times(
+    spark, sample_dir, as_if_large, monkeypatch, job, full_width, in_all
+):
+    scans = []
+
+    def recording(write):
+        def record(writer, *arguments):
+            # Equal scans in one plan feed one shuffle, which Spark then reuses.
+            plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+            raw_scans = "\n".join(re.findall(r"FileScan.*raw_orders.*", plan))
+            scans.extend(set(map(tuple, scanned_columns(raw_scans))))
+            return write(writer, *arguments)
+
+        return record
+
+    for method in ("parquet", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job(spark, sample_dir)
+    assert (scans.count(ORDER_COLUMNS), len(scans)) == (full_width, in_all)
