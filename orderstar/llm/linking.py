@@ -1,34 +1,39 @@
 """From candidate neighbourhoods to exact groups, verifying about as many pairs as documents.
 
-A first pass lets each document propose its likeliest partners in a small part of each of its
-neighbourhoods. Verifying those joins nearly every family of copies. Later passes are exhaustive,
-but look only at what is still apart: the members outside a neighbourhood's largest group are held
-against all other members, in tiles of bounded size. Bitmaps rule pairs out for certain, and each
-document proposes a quota of the rest. The quota grows until nobody has more to propose.
+A neighbourhood is worked on in tiles of bounded size. Within a tile, bitmaps rule pairs out for
+certain, the likeliest of the rest are verified on their full sets first, and a pair that is already
+connected is skipped. So a tile emits fewer links than it has documents.
+
+The first pass only compares documents with those in their own small part of a neighbourhood, which
+joins nearly every family of copies. The second is exhaustive, but looks only at what is still
+apart: the members outside a neighbourhood's largest group are held against all other members.
 
 Only a neighbourhood with very many members that are alike, yet not alike enough, costs quadratic
 work, and that work is bitmap comparisons spread over all tasks.
 """
 
-from functools import cache, partial
-from itertools import count
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.shingles import bitmap_words, folded, parity_bitmap, shingle_sets
+from orderstar.llm.shingles import bitmap_words, parity_bitmap, shingle_sets
 from orderstar.llm.tasks import map_partitions, map_texts
 from orderstar.operators.components import connected_components
 from orderstar.operators.joins import Lookup, join_lookups
 from orderstar.operators.partitioning import spread
 from orderstar.sources.scratch import materialize
 
-# The expected number of documents on a side of a tile, in the first pass and in later ones.
-FIRST_TILE = 128
-TILE = 1024
+# The weight on a side of a tile, in the first and the second pass. A document weighs its number of
+# shingles, at 8 bytes each, plus a constant that keeps very short ones from crowding a tile.
+FIRST_TILE = 100_000
+TILE = 250_000
+DOCUMENT_WEIGHT = 200
+# The first pass takes a document to so many of its neighbourhoods, whose parts then interlock.
+FIRST_NEIGHBOURHOODS = 3
 # So many links, 16 MB, are joined into groups by one task. More are contracted across the cluster.
 LINKS_PER_TASK = 1_000_000
 
@@ -44,147 +49,121 @@ class Similarity(NamedTuple):
         return 100 * common >= self.percent * (total - common)
 
 
-def link_candidates(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """(`node`, `component`) for linked nodes, as if all pairs with a `leader` had been verified.
+def link_candidates(neighbours: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """(`node`, `component`) for linked nodes, as if all pairs with a common leader were verified.
 
-    `members` is (`leader`, `node`), and a node is a `doc_id` of `texts`.
+    `neighbours` has a row per `node`, a `doc_id` of `texts`, with the array of its `leaders`.
     """
-    members = materialize(members)
-    nodes = members.select("node").distinct().hint("shuffle_hash")
-    candidates = texts.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
-    candidates = materialize(_with_bitmaps(candidates, similarity))
-    sketches = candidates.drop("text").hint("shuffle_hash")
-
-    verdicts = members.limit(0).selectExpr("node AS a", "node AS b", "true AS linked")
-    components = members.limit(0).toDF("component", "node")
-    for number in count():
-        quota = 8**number
-        placed = members.join(components, "node", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "node"))
-        tiles = _tiles(placed, sketches, exhaustive=number > 0)
-        proposals = materialize(_proposals(tiles, similarity, quota + 1))
-        ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-        pairs = materialize(proposals.select(*ends).distinct().join(verdicts, ["a", "b"], "anti"))
-        if not pairs.isEmpty():
-            verdicts = verdicts.union(materialize(_verify(pairs, candidates, similarity)))
-            components = _components(verdicts.where("linked").drop("linked"))
-        if number > 0 and proposals.where(F.col("rank") > quota).isEmpty():
-            return components
-
-
-def _with_bitmaps(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per node. Should an id have several texts, the least stands for it."""
-
-    def sketch(batch: pa.RecordBatch, texts: pa.Array):
-        sets = shingle_sets(texts, similarity.shingle_words)
+    candidates = materialize(_with_shingles(neighbours, texts, similarity))
+
+    first_leaders = F.slice(F.sort_array("leaders"), 1, FIRST_NEIGHBOURHOODS)
+    alone = candidates.withColumns({"leaders": first_leaders, "component": F.col("node")})
+    links = materialize(_links(_tiles(alone, exhaustive=False), similarity))
+    components = _components(links)
+
+    placed = candidates.join(components, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    more_links = materialize(_links(_tiles(placed, exhaustive=True), similarity))
+    return components if more_links.isEmpty() else _components(links.union(more_links))
+
+
+def _with_shingles(neighbours: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Should an id have several texts, the least stands for it."""
+
+    def shingle(batch: pa.RecordBatch, some: pa.Array):
+        sets = shingle_sets(some, similarity.shingle_words)
         return {
             "node": batch["node"],
-            "text": texts,
+            "leaders": batch["leaders"],
             "size": [len(shingles) for shingles in sets],
-            "bitmap": [parity_bitmap(shingles) for shingles in sets],
+            "shingles": [shingles.tobytes() for shingles in sets],
         }
 
-    once = candidates.groupBy("node").agg(F.min("text").alias("text"))
-    return map_texts(once, sketch, "node long, text string, size long, bitmap binary")
+    # The candidates grow with the corpus and are never broadcast; a hash join spares the texts a sort.
+    joined = texts.withColumnRenamed("doc_id", "node").join(neighbours.hint("shuffle_hash"), "node")
+    once = joined.groupBy("node", "leaders").agg(F.min("text").alias("text"))
+    return map_texts(once, shingle, "node long, leaders array<long>, size long, shingles binary")
 
 
-def _tiles(placed: DataFrame, sketches: DataFrame, exhaustive: bool) -> DataFrame:
+def _tiles(placed: DataFrame, exhaustive: bool) -> DataFrame:
     """Deal the members of each unfinished neighbourhood to tiles (`row`, `column`).
 
     A member `asks` in the tiles of its row and `answers` in those of its column. The first pass
     has only the diagonal.
     """
-    groups = placed.groupBy("leader", "component").agg(F.count("*").alias("n"))
-    census = groups.groupBy("leader").agg(
-        F.sum("n").alias("count"), F.max(F.struct("n", "component")).alias("largest")
+    members = placed.withColumn("leader", F.explode("leaders")).drop("leaders")
+    groups = members.groupBy("leader", "component").agg(
+        F.sum(F.col("size") + DOCUMENT_WEIGHT).alias("weight")
     )
-    census = materialize(census.where("largest.n < count"))
-    unfinished = join_lookups(
-        placed.join(sketches, "node"), Lookup(census, ["leader"], key_counts=census)
+    census = groups.groupBy("leader").agg(
+        F.sum("weight").alias("weight"), F.max(F.struct("weight", "component")).alias("largest")
     )
+    census = materialize(census.where("largest.weight < weight"))
+    weights = census.withColumnRenamed("weight", "count")
+    unfinished = join_lookups(members, Lookup(census, ["leader"], key_counts=weights))
 
     lot = F.xxhash64("leader", "node")
     if exhaustive:
-        rows, columns = (F.ceil(F.expr(size) / TILE) for size in ("count - largest.n", "count"))
-        asks = F.col("component") != F.col("largest.component")
-        row, column = F.pmod(lot, rows), F.pmod(lot, columns)
-        asked = F.when(asks & (F.col("row") == row), F.sequence(F.lit(0), columns - 1))
+        rows, columns = (F.ceil(F.expr(side) / TILE) for side in ("weight - largest.weight", "weight"))
+        asks = (F.col("component") != F.col("largest.component")) & (F.col("row") == F.pmod(lot, rows))
+        column = F.pmod(lot, columns)
+        visited = F.when(asks, F.sequence(F.lit(0), columns - 1)).otherwise(F.array(column))
         seats = unfinished.withColumn("row", F.explode(F.sequence(F.lit(0), rows - 1)))
-        seats = seats.withColumn("column", F.explode(asked.otherwise(F.array(column))))
-        roles = {"asks": asks & (F.col("row") == row), "answers": F.col("column") == column}
+        seats = seats.withColumn("column", F.explode(visited))
+        roles = {"asks": asks, "answers": F.col("column") == column}
     else:
-        part = F.pmod(lot, F.ceil(F.col("count") / FIRST_TILE))
+        part = F.pmod(lot, F.ceil(F.col("weight") / FIRST_TILE))
         seats = unfinished.withColumns({"row": part, "column": part})
         roles = {"asks": F.lit(True), "answers": F.lit(True)}
-    return seats.withColumns(roles).drop("count", "largest")
+    return seats.withColumns(roles).drop("weight", "largest")
 
 
-def _proposals(tiles: DataFrame, similarity: Similarity, most: int) -> DataFrame:
-    """(`node`, `other`, `rank`): each node's likeliest partners in other groups, up to `most`."""
+def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     tile = ("leader", "row", "column")
-    propose = partial(_propose_in_tile, similarity=similarity, most=most)
-    found = spread(tiles, *tile).groupBy(*tile)
-    found = found.applyInArrow(lambda rows: propose(rows), "node long, other long, apart long")
-    likeliest = Window.partitionBy("node").orderBy("apart", "other")
-    ranked = spread(found, "node").distinct().withColumn("rank", F.row_number().over(likeliest))
-    return ranked.where(F.col("rank") <= most)
+    grouped = spread(tiles, *tile).groupBy(*tile)
+    return grouped.applyInArrow(lambda rows: _link_tile(rows, similarity), "a long, b long")
 
 
-def _propose_in_tile(tile: pa.Table, similarity: Similarity, most: int) -> pa.Table:
+def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Enough verified links to connect every asker with every answerer that is similar to it."""
     tile = tile.sort_by([("size", "ascending"), ("node", "ascending")])
     nodes, groups, sizes, asks, answers = (
-        tile[name].to_numpy() for name in ("node", "component", "size", "asks", "answers")
+        tile[name].to_numpy().copy() for name in ("node", "component", "size", "asks", "answers")
     )
-    bitmaps = tile["bitmap"].to_pylist()
+    sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
     answering = np.flatnonzero(answers)
     answering_sizes = sizes[answering]
 
     @cache
-    def answering_bitmaps(words: int) -> tuple[int, np.ndarray]:
-        """How many answering sets have narrower bitmaps, and the others' folded to `words`."""
-        wide = [folded(bitmaps[i], words) for i in answering if len(bitmaps[i]) >= 8 * words]
-        return len(answering) - len(wide), np.array(wide)
+    def answering_bitmaps(words: int) -> np.ndarray:
+        return np.array([parity_bitmap(sets[other], words) for other in answering])
 
-    proposals = [np.empty((0, 3), np.int64)]
-    for asker in np.flatnonzero(asks):
+    def possible_partners(asker: int) -> np.ndarray:
+        """Those of other groups that neither sizes nor bitmaps rule out, the likeliest first."""
         size = int(sizes[asker])
-        smallest, largest = -(-size * similarity.percent // 100), size * 100 // similarity.percent
-        first, last = np.searchsorted(answering_sizes, [smallest, largest + 1])
-        others = answering[first:last]
-        is_foreign = groups[others] != groups[asker]
-        if not is_foreign.any():
-            continue
-        words = bitmap_words(smallest)
-        narrower, theirs = answering_bitmaps(words)
-        differing = theirs[first - narrower : last - narrower] ^ folded(bitmaps[asker], words)
+        limits = -(-size * similarity.percent // 100), size * 100 // similarity.percent + 1
+        fitting = np.arange(*np.searchsorted(answering_sizes, limits))
+        fitting = fitting[groups[answering[fitting]] != groups[asker]]
+        if not len(fitting):
+            return fitting
+        words = bitmap_words(size)
+        differing = answering_bitmaps(words)[fitting] ^ parity_bitmap(sets[asker], words)
         apart = np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
-        total = size + sizes[others]
-        possible = np.flatnonzero(is_foreign & similarity.allows((total - apart) // 2, total))
-        best = possible[np.argsort(apart[possible], kind="stable")[:most]]
-        own = np.full(len(best), nodes[asker])
-        proposals.append(np.column_stack([own, nodes[others[best]], apart[best]]))
-    return pa.table(list(np.vstack(proposals).T), ["node", "other", "apart"])
-
-
-def _verify(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add to each pair (`a`, `b`) whether their full shingle sets are `linked`."""
-
-    def judge(batch: pa.RecordBatch, texts: pa.Array):
-        both = pa.concat_arrays([texts, batch["other_text"].cast(texts.type)]).dictionary_encode()
-        sets = shingle_sets(both.dictionary, similarity.shingle_words)
-        linked = [
-            similarity.allows(
-                len(np.intersect1d(sets[a], sets[b], assume_unique=True)), len(sets[a]) + len(sets[b])
-            )
-            for a, b in both.indices.to_numpy().reshape(2, -1).T
-        ]
-        return {"a": batch["a"], "b": batch["b"], "linked": linked}
-
-    texts = candidates.select("node", "text")
-    with_texts = join_lookups(
-        pairs, Lookup(texts.toDF("a", "text"), ["a"]), Lookup(texts.toDF("b", "other_text"), ["b"])
-    )
-    return map_texts(with_texts, judge, "a long, b long, linked boolean")
+        total = size + answering_sizes[fitting]
+        possible = similarity.allows((total - apart) // 2, total)
+        return answering[fitting[possible][np.argsort(apart[possible], kind="stable")]]
+
+    links = []
+    for asker in np.flatnonzero(asks):
+        others = possible_partners(asker)
+        while len(others):
+            other, others = others[0], others[1:]
+            common = len(np.intersect1d(sets[asker], sets[other], assume_unique=True))
+            if similarity.allows(common, sizes[asker] + sizes[other]):
+                links.append((nodes[asker], nodes[other]))
+                groups[groups == groups[other]] = groups[asker]
+                others = others[groups[others] != groups[asker]]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
 def _components(links: DataFrame) -> DataFrame:

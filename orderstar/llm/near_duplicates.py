@@ -9,8 +9,6 @@
 No bucket is capped, and no step holds a whole bucket in a task or emits all its pairs.
 """
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -89,22 +87,24 @@ def _signatures(texts: DataFrame, similarity: Similarity, banding: Banding) -> D
 
 
 def _neighbourhoods(sets: DataFrame, banding: Banding) -> DataFrame:
-    """(`leader`, `node`) such that any two sets with a table key in common share a leader.
+    """(`node`, `leaders`) such that any two sets with a table key in common share a leader.
 
     A bucket is led by its smallest node. Near copies meet in hundreds of buckets, but those have
     only a few leaders between them.
     """
-    pairs = combinations(range(banding.collections), 2)
-    keys = F.expr(f"array({', '.join(f'halves[{a}] ^ halves[{b}]' for a, b in pairs)})")
+    later_halves = F.slice("halves", F.col("place") + 2, banding.collections)
     entries = (
-        spread(_with_shared_halves(sets, banding), "node")
-        .select("node", F.explode(keys).alias("key"))
-        .where("key IS NOT NULL")
+        _with_shared_halves(sets, banding)
+        .select("node", "halves", F.posexplode("halves").alias("place", "first"))
+        .where("first IS NOT NULL")
+        .select("node", "first", F.explode(later_halves).alias("second"))
+        .where("second IS NOT NULL")
+        .select("node", F.xxhash64("first", "second").alias("key"))
     )
     buckets = entries.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("count"))
     buckets = materialize(buckets.where("count > 1"))
     led = join_lookups(entries, Lookup(buckets.drop("count"), ["key"], key_counts=buckets))
-    return led.select("leader", "node").distinct()
+    return led.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
 
 
 def _with_shared_halves(sets: DataFrame, banding: Banding) -> DataFrame:

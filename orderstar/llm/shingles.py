@@ -70,27 +70,21 @@ class Banding:
         return (random_words(self.seed, 2 * self.collections * self.rows) | 1).reshape(2, -1, 1)
 
 
-def parity_bitmap(shingles: np.ndarray) -> bytes:
-    """A bitmap in which each shingle flips one bit.
+def parity_bitmap(shingles: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap of 64-bit `words` in which each shingle flips one bit.
 
     Two sets differ in at least as many shingles as their bitmaps do in bits (Sandes et al., 2020),
-    so bitmaps can rule a pair out for certain, at a fraction of the sets' size.
+    so bitmaps can rule a pair out for certain, at a fraction of the cost of comparing the sets.
     """
-    bits = 64 * bitmap_words(len(shingles))
-    flips = np.bincount((shingles % bits).astype(np.intp), minlength=bits)
-    return np.packbits(flips & 1).tobytes()
+    flips = np.bincount((shingles % (64 * words)).astype(np.intp), minlength=64 * words)
+    return np.packbits(flips & 1).view(np.uint64)
 
 
 def bitmap_words(shingles: int) -> int:
-    """The 64-bit words in the bitmap of a set of so many shingles; always a power of two."""
+    """A bitmap size at which few of so many shingles cancel each other; a power of two."""
     return min(1 << (shingles * _BITS_PER_SHINGLE // 64).bit_length(), _MAX_BITMAP_WORDS)
 
 
-def folded(bitmap: bytes, words: int) -> np.ndarray:
-    """The bitmap that the same set would have with fewer `words`."""
-    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, words))
-
-
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     is_first = np.ones(len(values), bool)
