@@ -106,4 +106,5 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
     for start, end in pairwise([*starts.tolist(), len(texts)]):
-        yield start, texts[start:end].cast(pa.large_string()).fill_null("")
+        # Copied, as Arrow's `ascii_lower` garbles a cast slice whose bytes start inside a buffer.
+        yield start, pa.concat_arrays([texts[start:end]]).cast(pa.large_string()).fill_null("")

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from orderstar.llm import tasks
 from orderstar.llm.arrays import running_max, running_sum
 from orderstar.llm.hashing import permute
+from orderstar.llm.shingles import shingle_sets
 from orderstar.llm.words import WORD, plain_letters, split_words
 from tests.comparison import rows_of
+from tests.llm.corpora import ODD_TEXTS
 
-PIECES = [*"aZé9.,'s -\n\t\x0b\x1c\x85\xa0   　Жр東🌶", "<|endoftext|>", "'ll"]
+PIECES = [*"aZé9.,'s !&|<-\n\t\x0b\x1c\x85\xa0   　Жр東🌶", "<|endoftext|>", "'ll"]
 texts_of_pieces = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1)
 
 
@@ -59,6 +61,20 @@ def test_slices_cover_a_batch_and_stay_small(monkeypatch):
     assert all(len("".join(some[1:])) < 10 for some in slices)
 
 
+def test_results_do_not_depend_on_the_slice_that_a_text_is_in(monkeypatch, vocabulary):
+    def results() -> list[tuple]:
+        found = []
+        for _, some in tasks._slices(pa.array(ODD_TEXTS * 5)):
+            ids, bounds = vocabulary.encode(some)
+            tokens = (ids[a:b].tolist() for a, b in pairwise(bounds))
+            found += zip(map(list, shingle_sets(some, 2)), plain_letters(some).to_pylist(), tokens)
+        return found
+
+    in_one_slice = results()
+    monkeypatch.setattr(tasks, "SLICE_BYTES", 100)
+    assert results() == in_one_slice
+
+
 def test_running_values_across_blocks(spark):
     arrays = [[], [4], *([k * 7 % 23 for k in range(size)] for size in (128, 129, 1000))]
     table = spark.createDataFrame(pa.table({"values": pa.array(arrays, pa.list_(pa.int32()))}))
