@@ -59,10 +59,31 @@ def join_lookups(rows: DataFrame, *lookups: Lookup, how: JoinType = "inner") ->
             joined = joined.join(F.broadcast(table), list(keys), how)
         else:
             counts = rows.groupBy(*keys).count() if key_counts is None else key_counts
-            joined = _salted_join(joined, table, list(keys), _hot_keys(counts, keys), how)
+            joined = join_salted(joined, table, keys, counts, how)
     return joined
 
 
+def join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    key_counts: DataFrame,
+    how: JoinType = "inner",
+) -> DataFrame:
+    """`join_lookups` for one table that grows with `rows`, so that no broadcast is considered."""
+    keys, hot_keys = list(keys), _hot_keys(key_counts, keys)
+    # A retried task has to deal its rows as before, so the salt is not random. It comes from the
+    # columns that are exact and narrow, and from the input partition, which parts exact copies.
+    numbers = (column for column, kind in rows.dtypes if kind.startswith(_EXACT_TYPES))
+    scatter = F.xxhash64(F.spark_partition_id(), *numbers)
+    salts = F.coalesce("_salts", F.lit(1))
+    salt = F.when(any_null(keys), scatter).otherwise(F.pmod(scatter, salts))
+    salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt)
+    all_salts = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = table.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", all_salts)
+    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -108,18 +129,3 @@ def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.where(share > HOT_SHARE)
     return materialize(hot.select(*keys, F.ceil(share * salts).alias("_salts")))
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot_keys: DataFrame, how: JoinType
-) -> DataFrame:
-    # A retried task has to deal its rows as before, so the salt is not random. It comes from the
-    # columns that are exact and narrow, and from the input partition, which parts exact copies.
-    numbers = (column for column, kind in rows.dtypes if kind.startswith(_EXACT_TYPES))
-    scatter = F.xxhash64(F.spark_partition_id(), *numbers)
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = F.when(any_null(keys), scatter).otherwise(F.pmod(scatter, salts))
-    salted = rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt)
-    all_salts = F.explode(F.sequence(F.lit(0), salts - 1))
-    copied = table.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", all_salts)
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
