@@ -1,14 +1,14 @@
-"""From candidate neighbourhoods to exact groups, verifying about as many pairs as documents.
+"""From candidate buckets to exact groups, verifying about as many pairs as documents.
 
-A neighbourhood is worked on in tiles of bounded size. Within a tile, bitmaps rule pairs out for
+A bucket is worked on in tiles of bounded size. Within a tile, bitmaps rule pairs out for
 certain, the likeliest of the rest are verified on their full sets first, and a pair that is already
 connected is skipped. So a tile emits fewer links than it has documents.
 
-The first pass only compares documents with those in their own small part of a neighbourhood, which
+The first pass only compares documents with those in their own small part of a bucket, which
 joins nearly every family of copies. The second is exhaustive, but looks only at what is still
-apart: the members outside a neighbourhood's largest group are held against all other members.
+apart: the members outside a bucket's largest group are held against all other members.
 
-Only a neighbourhood with very many members that are alike, yet not alike enough, costs quadratic
+Only a bucket with very many members that are alike, yet not alike enough, costs quadratic
 work, and that work is bitmap comparisons spread over all tasks.
 """
 
@@ -32,8 +32,8 @@ from orderstar.sources.scratch import materialize
 FIRST_TILE = 100_000
 TILE = 250_000
 DOCUMENT_WEIGHT = 200
-# The first pass takes a document to so many of its neighbourhoods, whose parts then interlock.
-FIRST_NEIGHBOURHOODS = 3
+# The first pass takes a document to so many of its buckets, whose parts then interlock.
+FIRST_BUCKETS = 3
 # So many links, 16 MB, are joined into groups by one task. More are contracted across the cluster.
 LINKS_PER_TASK = 1_000_000
 
@@ -49,15 +49,15 @@ class Similarity(NamedTuple):
         return 100 * common >= self.percent * (total - common)
 
 
-def link_candidates(neighbours: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """(`node`, `component`) for linked nodes, as if all pairs with a common leader were verified.
+def link_candidates(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """(`node`, `component`) for linked nodes, as if all pairs with a common bucket were verified.
 
-    `neighbours` has a row per `node`, a `doc_id` of `texts`, with the array of its `leaders`.
+    `keyed` has a row per `node`, a `doc_id` of `texts`, with the array of its `buckets`.
     """
-    candidates = materialize(_with_shingles(neighbours, texts, similarity))
+    candidates = materialize(_with_shingles(keyed, texts, similarity))
 
-    first_leaders = F.slice(F.sort_array("leaders"), 1, FIRST_NEIGHBOURHOODS)
-    alone = candidates.withColumns({"leaders": first_leaders, "component": F.col("node")})
+    first_buckets = F.slice("buckets", 1, FIRST_BUCKETS)
+    alone = candidates.withColumns({"buckets": first_buckets, "component": F.col("node")})
     links = materialize(_links(_tiles(alone, exhaustive=False), similarity))
     components = _components(links)
 
@@ -67,45 +67,47 @@ def link_candidates(neighbours: DataFrame, texts: DataFrame, similarity: Similar
     return components if more_links.isEmpty() else _components(links.union(more_links))
 
 
-def _with_shingles(neighbours: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_shingles(keyed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Should an id have several texts, the least stands for it."""
 
     def shingle(batch: pa.RecordBatch, some: pa.Array):
         sets = shingle_sets(some, similarity.shingle_words)
         return {
             "node": batch["node"],
-            "leaders": batch["leaders"],
+            "buckets": batch["buckets"],
             "size": [len(shingles) for shingles in sets],
             "shingles": [shingles.tobytes() for shingles in sets],
         }
 
-    # The candidates grow with the corpus and are never broadcast; a hash join spares the texts a sort.
-    joined = texts.withColumnRenamed("doc_id", "node").join(neighbours.hint("shuffle_hash"), "node")
-    once = joined.groupBy("node", "leaders").agg(F.min("text").alias("text"))
-    return map_texts(once, shingle, "node long, leaders array<long>, size long, shingles binary")
+    # Candidates grow with the corpus and are never broadcast; a hash join spares the texts a sort.
+    joined = texts.withColumnRenamed("doc_id", "node").join(keyed.hint("shuffle_hash"), "node")
+    once = joined.groupBy("node", "buckets").agg(F.min("text").alias("text"))
+    return map_texts(once, shingle, "node long, buckets array<long>, size long, shingles binary")
 
 
 def _tiles(placed: DataFrame, exhaustive: bool) -> DataFrame:
-    """Deal the members of each unfinished neighbourhood to tiles (`row`, `column`).
+    """Deal the members of each unfinished bucket to tiles (`row`, `column`).
 
     A member `asks` in the tiles of its row and `answers` in those of its column. The first pass
     has only the diagonal.
     """
-    members = placed.withColumn("leader", F.explode("leaders")).drop("leaders")
-    groups = members.groupBy("leader", "component").agg(
+    members = placed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    groups = members.groupBy("bucket", "component").agg(
         F.sum(F.col("size") + DOCUMENT_WEIGHT).alias("weight")
     )
-    census = groups.groupBy("leader").agg(
+    census = groups.groupBy("bucket").agg(
         F.sum("weight").alias("weight"), F.max(F.struct("weight", "component")).alias("largest")
     )
     census = materialize(census.where("largest.weight < weight"))
     weights = census.withColumnRenamed("weight", "count")
-    unfinished = join_lookups(members, Lookup(census, ["leader"], key_counts=weights))
+    unfinished = join_lookups(members, Lookup(census, ["bucket"], key_counts=weights))
 
-    lot = F.xxhash64("leader", "node")
+    lot = F.xxhash64("bucket", "node")
     if exhaustive:
-        rows, columns = (F.ceil(F.expr(side) / TILE) for side in ("weight - largest.weight", "weight"))
-        asks = (F.col("component") != F.col("largest.component")) & (F.col("row") == F.pmod(lot, rows))
+        rows = F.ceil((F.col("weight") - F.col("largest.weight")) / TILE)
+        columns = F.ceil(F.col("weight") / TILE)
+        is_apart = F.col("component") != F.col("largest.component")
+        asks = is_apart & (F.col("row") == F.pmod(lot, rows))
         column = F.pmod(lot, columns)
         visited = F.when(asks, F.sequence(F.lit(0), columns - 1)).otherwise(F.array(column))
         seats = unfinished.withColumn("row", F.explode(F.sequence(F.lit(0), rows - 1)))
@@ -119,7 +121,7 @@ def _tiles(placed: DataFrame, exhaustive: bool) -> DataFrame:
 
 
 def _links(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    tile = ("leader", "row", "column")
+    tile = ("bucket", "row", "column")
     grouped = spread(tiles, *tile).groupBy(*tile)
     return grouped.applyInArrow(lambda rows: _link_tile(rows, similarity), "a long, b long")
 

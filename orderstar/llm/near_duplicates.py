@@ -11,15 +11,14 @@ No bucket is capped, and no step holds a whole bucket in a task or emits all its
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from orderstar.llm.linking import Similarity, link_candidates
 from orderstar.llm.shingles import Banding, shingle_sets
 from orderstar.llm.tasks import map_texts
-from orderstar.operators.joins import Lookup, join_lookups
-from orderstar.operators.partitioning import spread
+from orderstar.operators.joins import join_salted
 from orderstar.sources.scratch import freeing_shuffles, materialize
 
 
@@ -41,15 +40,16 @@ def near_duplicate_groups(
             .groupBy("digest", "halves")
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
         )
-        components = link_candidates(_neighbourhoods(sets, banding), texts, similarity)
+        components = link_candidates(_table_keys(sets), texts, similarity)
         groups = sets.join(components.hint("shuffle_hash"), "node", "left").select(
             "digest", F.coalesce("component", "node").alias("component")
         )
-        by_digest = Lookup(groups, ["digest"], derived_from=sets, key_counts=sets)
-        grouped = join_lookups(signed.drop("halves"), by_digest, how="left")
+        grouped = join_salted(signed.drop("halves"), groups, ["digest"], sets, how="left")
     component = F.coalesce("component", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    return grouped.select(
+        "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")
+    )
 
 
 def drop_near_duplicates(
@@ -86,37 +86,22 @@ def _signatures(texts: DataFrame, similarity: Similarity, banding: Banding) -> D
     return map_texts(texts, sign, "doc_id long, n_shingles long, digest binary, halves array<long>")
 
 
-def _neighbourhoods(sets: DataFrame, banding: Banding) -> DataFrame:
-    """(`node`, `leaders`) such that any two sets with a table key in common share a leader.
-
-    A bucket is led by its smallest node. Near copies meet in hundreds of buckets, but those have
-    only a few leaders between them.
-    """
-    later_halves = F.slice("halves", F.col("place") + 2, banding.collections)
-    entries = (
-        _with_shared_halves(sets, banding)
-        .select("node", "halves", F.posexplode("halves").alias("place", "first"))
-        .where("first IS NOT NULL")
-        .select("node", "first", F.explode(later_halves).alias("second"))
-        .where("second IS NOT NULL")
-        .select("node", F.xxhash64("first", "second").alias("key"))
-    )
-    buckets = entries.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("count"))
-    buckets = materialize(buckets.where("count > 1"))
-    led = join_lookups(entries, Lookup(buckets.drop("count"), ["key"], key_counts=buckets))
-    return led.groupBy("node").agg(F.collect_set("leader").alias("leaders"))
-
-
-def _with_shared_halves(sets: DataFrame, banding: Banding) -> DataFrame:
-    """The sets that can meet another, with null for each half key that is theirs alone.
+def _table_keys(sets: DataFrame) -> DataFrame:
+    """(`node`, `buckets`) such that any two sets that agree in two collections share a bucket.
 
-    A table key is shared only if both its halves are, so most sets never have theirs formed.
+    Before the half keys are paired, each is renamed to the smallest node that has it, and dropped
+    if no other node does. Most sets then have no pair left. Near copies meet in hundreds of tables,
+    but under the new names those buckets coincide, so they have only a few distinct keys.
     """
-    halves = sets.select("node", F.posexplode("halves").alias("place", "half"))
-    owners = halves.groupBy("place", "half").agg(F.min("node").alias("node"), F.count("*").alias("n"))
-    bit = F.expr("shiftleft(1L, place)")
-    alone = owners.where("n = 1").groupBy("node").agg(F.bit_or(bit).alias("alone"))
-    marked = sets.join(alone.hint("shuffle_hash"), "node", "left").fillna({"alone": 0})
-    shared = F.transform("halves", lambda half, place: F.when(F.getbit("alone", place) == 0, half))
-    sociable = marked.where(F.bit_count("alone") <= banding.collections - 2)
-    return materialize(sociable.select("node", shared.alias("halves")))
+    halves = sets.select("node", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("node").alias("name"), F.count("*").alias("count"))
+    shared = materialize(shared.where("count > 1"))
+    renamed = join_salted(halves, shared.drop("count"), ["half"], key_counts=shared)
+    named = renamed.groupBy("node").agg(F.sort_array(F.collect_list("name")).alias("names"))
+
+    def paired_with_later(first: Column, place: Column) -> Column:
+        later = F.slice("names", place + 2, F.size("names"))
+        return F.transform(later, lambda second: F.xxhash64(first, second))
+
+    keys = F.array_distinct(F.flatten(F.transform("names", paired_with_later)))
+    return named.where(F.size("names") >= 2).select("node", keys.alias("buckets"))
