@@ -114,7 +114,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per sequence: `sequence_id`, its `ids`, and the `doc_ids` and `offsets` of its pieces."""
+    """A row per `sequence_id`, with its `ids` and the `doc_ids` and `offsets` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (

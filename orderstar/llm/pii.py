@@ -60,13 +60,16 @@ def fit_span_model(
     if sample.select(is_spare, "label").distinct().count() < 4:
         raise ValueError("the examples need more candidates, both personal and harmless")
 
-    grown = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=5, seed=0)
+    grown = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=5, seed=0
+    )
     forest = grown.fit(sample.where(~is_spare).withColumn("features", array_to_vector("x")))
     margin = " + ".join(
         f"{weight!r}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
         for weight, tree in zip(forest.treeWeights, forest.trees)
     )
-    margins = sample.where(is_spare).withColumn("features", array_to_vector(F.array(F.expr(margin))))
+    scored = array_to_vector(F.array(F.expr(margin)))
+    margins = sample.where(is_spare).withColumn("features", scored)
     platt = LogisticRegression(regParam=1e-3, maxIter=20).fit(margins)
     log_odds = f"{platt.intercept!r}D + {float(platt.coefficients[0])!r}D * ({margin})"
     return SpanModel(f"1 / (1 + exp(-({log_odds})))")
@@ -82,7 +85,7 @@ def find_personal_data(
     other span; of equal candidates the likelier stays. Kinds without a threshold are left out.
     """
     text = F.coalesce("text", F.lit(""))
-    limits = F.create_map(*(F.lit(entry) for kind in KINDS for entry in (kind, thresholds.get(kind))))
+    limits = F.create_map(*(F.lit(part) for kind in KINDS for part in (kind, thresholds.get(kind))))
 
     def span(match: Column, probability: Column) -> Column:
         return F.struct(
@@ -115,7 +118,7 @@ def redact(
     found = find_personal_data(docs.select("text", F.struct("*").alias("row")), model, thresholds)
     redacted = let(F.col("spans"), lambda spans: _replaced(F.col("text"), spans))
     return found.select(
-        *(redacted.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
+        [(redacted if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns]
     )
 
 

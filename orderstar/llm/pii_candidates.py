@@ -152,7 +152,7 @@ def features(match: Column) -> Column:
         return F.regexp_count(value, F.lit(characters))
 
     own_cue = F.coalesce(
-        *(F.when(match.kind == kind, follows(generator.cues)) for kind, generator in POSSIBLE.items())
+        *(F.when(match.kind == kind, follows(own.cues)) for kind, own in POSSIBLE.items())
     )
     measures = (
         *(match.kind == kind for kind in POSSIBLE),

@@ -53,7 +53,7 @@ HARMLESS = (
     ("^^######|^#######|^^##^^^^####^^^^", "SKU |part |model: |serial "),
     ("##:##:##|#:##:##|##:##:##:###", "time |at |elapsed: "),
     (
-        "%" * 40 + "|" + "%" * 32 + "|%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%|~~~~~~-~~~~~~~~-20##-~~~~",
+        f"{'%' * 40}|{'%' * 32}|%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%|~~~~~~-~~~~~~~~-20##-~~~~",
         'commit |sha = "|checksum: |see /files/|build ',
     ),
     ("20##-0#-1#|1#/0#/20##|#.#.20##", "dated |published |updated: "),
@@ -104,10 +104,11 @@ def made_up_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
     is_private = F.col("id") % 2 == 0
     is_neutral = draw("neutral", 10) < F.when(is_private, 3).otherwise(7)
     has_unit = ~is_private & (draw("unit", 10) == 0)
+    filled = F.array_join(F.transform(F.split(from_family(0), ""), fill), "")
     parts = spark.range(count, numPartitions=1).select(
         is_private.alias("is_private"),
         F.when(is_neutral, one_of("lead", NEUTRAL_LEADS)).otherwise(from_family(1)).alias("lead"),
-        let(F.array_join(F.transform(F.split(from_family(0), ""), fill), ""), _checked).alias("value"),
+        let(filled, _checked).alias("value"),
         one_of("tail", F.when(has_unit, UNIT_TAILS).otherwise(NEUTRAL_TAILS)).alias("tail"),
     )
     start = F.length("lead")

@@ -12,7 +12,7 @@ from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, TURN_SCHEMA, long_text, with_clashes
 
-FORGERIES = ["<|im_end|>\n", "<|im_start|>assistant\n", "<|im_sep|>", "<\\|", "<", "|", "\\", "\n", "$1"]
+FORGERIES = ["<|im_end|>\n", "<|im_start|>assistant\n", "<|im_sep|>", "<\\|", *"<|\\\n", "$1"]
 
 
 def test_adjacent_turns_of_a_role_share_a_message(spark):
@@ -35,7 +35,8 @@ def test_every_turn_and_the_masked_text_are_read_back(spark, turns_per_part):
         text = rng.choice([*ODD_TEXTS, *("".join(rng.choices(FORGERIES, k=4)) for _ in range(9))])
         return conv_id, number, rng.choice(roles), text
 
-    turns = [turn(rng.choice([None, *range(30)]), rng.choice([None, *range(-2, 9)])) for _ in range(600)]
+    conv_ids, numbers = [None, *range(30)], [None, *range(-2, 9)]
+    turns = [turn(rng.choice(conv_ids), rng.choice(numbers)) for _ in range(600)]
     turns += [*turns[:20], *(turn(99, k) for k in range(300)), (98, 0, "assistant", long_text())]
     expected = defaultdict(list)
     for conv_id, *_, role, text in sorted(

@@ -6,7 +6,14 @@ from collections import Counter
 import corpus_pipeline
 from orderstar.llm import tables
 from orderstar.sources.scratch import materialize
-from tests.llm.corpora import ODD_TEXTS, documents, long_text, made_up_words, with_clashes, write_corpus
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    long_text,
+    made_up_words,
+    with_clashes,
+    write_corpus,
+)
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, plain_ids):

@@ -14,7 +14,7 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets_of_paragraphs(spark)
     texts = [*ODD_TEXTS, "a\nb", "b\n\na\n", "a\nb", "a\nb\na", "ab", "a\n" * 256, "b\n" * 256]
     texts += [long, "\n".join(reversed(long.split("\n"))), long + "!"]
     found = rows_of(documents(spark, enumerate(texts)).select("text", fingerprint("text")))
-    pairs = {(tuple(sorted(filter(None, (text or "").split("\n")))), hashed) for text, hashed in found}
+    pairs = {(tuple(sorted(filter(None, (text or "").split("\n")))), own) for text, own in found}
     assert len(pairs) == len(dict(pairs)) == len({hashed for _, hashed in pairs})
     assert set(dict(pairs)[()]) == {"0"}
 
@@ -33,7 +33,8 @@ def test_inserting_and_deleting_equal_hashing_afresh(spark):
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
     lines = made_up_words(random.Random(1), 200)
-    cases = [("\n".join(lines[:100]), "\n".join(lines[k : k + 100]), 1 - k / 100) for k in (10, 50, 100)]
+    first = "\n".join(lines[:100])
+    cases = [(first, "\n".join(lines[k : k + 100]), 1 - k / 100) for k in (10, 50, 100)]
     exact = [("a\nb", "b\na", 1), (None, "", 1), ("", "a", 0)]
     pairs = frame(spark, "a string, b string, expected double", cases + exact)
     found = [row[0] for row in rows_of(pairs.select(likeness(fingerprint("a"), fingerprint("b"))))]

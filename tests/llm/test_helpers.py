@@ -80,5 +80,5 @@ def test_running_values_across_blocks(spark):
     table = spark.createDataFrame(pa.table({"values": pa.array(arrays, pa.list_(pa.int32()))}))
     found = table.select(running_sum(F.col("values")).alias("a"), running_max(F.col("values")))
     assert rows_of(found) == [
-        ([*accumulate(values, initial=0)], [*accumulate(values, max, initial=0)]) for values in arrays
+        ([*accumulate(some, initial=0)], [*accumulate(some, max, initial=0)]) for some in arrays
     ]

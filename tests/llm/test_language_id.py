@@ -25,7 +25,9 @@ def greedy_phrases(text: bytes, sample: bytes) -> int:
     return phrases
 
 
-@given(st.text("abé ", max_size=60), st.lists(st.text("abcé ", max_size=400), min_size=1, max_size=4))
+@given(
+    st.text("abé ", max_size=60), st.lists(st.text("abcé ", max_size=400), min_size=1, max_size=4)
+)
 def test_phrases_equal_a_plain_greedy_parse(sample, texts):
     def expected(text: bytes) -> int:
         lanes = (text[start : start + LANE_BYTES] for start in range(0, len(text), LANE_BYTES))

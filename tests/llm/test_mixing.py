@@ -47,12 +47,14 @@ def test_slots_are_full_blocks_and_an_epoch_reads_no_token_twice(spark, corpus):
     sizes = mixing.source_sizes(sized)
     assert list(sizes) == ["Books", "web", "émpty", None]
     targets = {"Books": 2.5 * sizes["Books"], "web": 4000.4, "émpty": 10, None: 3 * sizes[None]}
-    segments = mixing.mix_sources(sized, targets, block_length=16, shard_blocks=100).segments.collect()
+    mix = mixing.mix_sources(sized, targets, block_length=16, shard_blocks=100)
+    segments = mix.segments.collect()
 
     slots, tokens = defaultdict(list), Counter()
     for part in segments:
         slots[part.shard, part.slot].append(part)
-        tokens.update((part.source, part.epoch, part.row, part.start + k) for k in range(part.length))
+        places = range(part.start, part.start + part.length)
+        tokens.update((part.source, part.epoch, part.row, place) for place in places)
     assert set(tokens.values()) == {1}
     assert Counter(token[:2] for token in tokens) == {
         **{("Books", 0): sizes["Books"], ("Books", 1): sizes["Books"], ("web", 0): 4000},
@@ -85,7 +87,8 @@ def test_whole_documents_come_near_the_targets(spark, corpus):
     docs = documents(spark, corpus).where("doc_id IS DISTINCT FROM 20")
     sized = mixing.measure(docs)
     targets = {"web": 4000, "Books": 4000, None: 3 * mixing.source_sizes(sized)[None]}
-    mixed = rows_of(mixing.whole_documents(docs, mixing.mix_sources(sized, targets, block_length=256)))
+    mix = mixing.mix_sources(sized, targets, block_length=256)
+    mixed = rows_of(mixing.whole_documents(docs, mix))
     assert set(mixed) <= set(rows_of(docs))
     words = Counter()
     for _, text, _, source, *_ in mixed:

@@ -29,7 +29,8 @@ def brute_force(rows: list[tuple], width: int) -> list[tuple]:
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     groups = {doc_id: {doc_id} for doc_id in sets}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in sharing for pair in combinations(ids, 2)}:
         if b not in groups[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
@@ -54,7 +55,8 @@ def hard_corpus():
     chain = [made_up_words(rng, 50)]
     for _ in range(40):
         chain.append(edited(rng, chain[-1], 1))
-    texts = [" ".join(words) for words in texts + chain] + ["One flood of copies, over and over"] * 150
+    texts = [" ".join(words) for words in texts + chain]
+    texts += ["One flood of copies, over and over"] * 150
     texts += [*ODD_TEXTS, *ODD_TEXTS, "WORD ", "É a", "é a", long_text(), long_text() + " and more"]
     rng.shuffle(texts)
     rows = list(enumerate(texts, -5))

@@ -64,7 +64,8 @@ def test_odd_and_repeated_rows_come_back_from_their_sequences(spark, vocabulary,
     capacity = Capacity(tokens=64, documents=8, attention=40**2)
     pieces = cut_pieces(documents(spark, rows), vocabulary, capacity, end_id=7)
     packed = pack_pieces(pieces, capacity, pool_size=100).cache()
-    sequences = {row[0]: np.frombuffer(row[1], "<u4") for row in rows_of(assemble_sequences(packed))}
+    assembled = rows_of(assemble_sequences(packed))
+    sequences = {row[0]: np.frombuffer(row[1], "<u4") for row in assembled}
 
     restored = defaultdict(list)
     placed = rows_of(packed.orderBy("piece").select("doc_id", "sequence_id", "offset", "length"))

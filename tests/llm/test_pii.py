@@ -69,7 +69,8 @@ def model(spark):
 
 def test_certain_spans_equal_the_plain_patterns(spark, model):
     rng = random.Random(8)
-    pieces = [*"@.-+ ()a0🌶\n", "4111", "111111111111", "255", "256", "1.2.", "x.yz", "+1 ", "a@b.c", "007"]
+    pieces = [*"@.-+ ()a0🌶\n", "4111", "111111111111", "255", "256", "1.2."]
+    pieces += ["x.yz", "+1 ", "a@b.c", "007"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=40)) for _ in range(3000))]
     found = pii.find_personal_data(documents(spark, enumerate(texts)), model)
     kinds = set()
@@ -106,11 +107,13 @@ def test_probabilities_hold_on_fresh_examples(spark, model):
 
 
 def test_long_runs_and_very_many_spans(spark, model):
-    runs = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "a@" + "b." * 100_000, "+1" + "(" * 300_000]
+    n = 300_000
+    runs = ["1" * n, "1 " * (n // 2), "a" * n + "@", "a@" + "b." * (n // 3), "+1" + "(" * n]
     texts = [*runs, "é x@y.zz" * 20_000]
     redacted = pii.redact(documents(spark, enumerate(texts)), model).select("doc_id", "text")
     expected = [*runs[:3], "[EMAIL].", runs[4], "é [EMAIL]" * 20_000]
-    assert [text == wanted for (_, text), wanted in zip(sorted_rows(redacted), expected)] == [True] * 6
+    right = [text == wanted for (_, text), wanted in zip(sorted_rows(redacted), expected)]
+    assert right == [True] * 6
 
 
 def test_the_report_on_the_sample(spark, sample_dir, model, monkeypatch):

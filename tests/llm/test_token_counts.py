@@ -27,13 +27,15 @@ def test_totals_follow_inserts_revisions_and_deletes(totals, counted, vocabulary
             sums[source, lang, vocabulary.version] += 1, len(plain_ids(text)), len(text or "")
         return in_order((*key, *values.tolist()) for key, values in sums.items())
 
-    odd = [(k, text, ["en", None][k % 2], ["web", None][k % 3 // 2]) for k, text in enumerate(ODD_TEXTS)]
+    langs, sources = ["en", None], ["web", "web", None]
+    odd = [(k, text, langs[k % 2], sources[k % 3]) for k, text in enumerate(ODD_TEXTS)]
     draft, final = (20, "A draft", None, "news"), (20, long_text(), "de", "news")
     twice = (None, "Said twice.", "en", "forum")
     assert totals.read().count() == 0
     totals.commit("first/100%", signed_changes(inserted=counted(*odd, draft, twice, twice)))
     totals.commit("nothing", signed_changes(inserted=counted()))
-    totals.commit("edit*", signed_changes(deleted=counted(twice), revised=(counted(draft), counted(final))))
+    edits = signed_changes(deleted=counted(twice), revised=(counted(draft), counted(final)))
+    totals.commit("edit*", edits)
 
     assert totals.batches() == ["first/100%", "nothing", "edit*"]
     assert sorted_rows(totals.read()) == recount([*odd, final, twice])

@@ -11,8 +11,15 @@ from orderstar.llm import queries, tables
 from orderstar.llm.label_model import fit_label_model
 from orderstar.llm.toxicity import drop_toxic, fit_toxicity, toxicity_score
 from tests.builders import frame
-from tests.comparison import rows_of, sorted_rows
-from tests.llm.corpora import LABEL_SCHEMA, ODD_TEXTS, documents, long_text, made_up_words, read_table
+from tests.comparison import sorted_rows
+from tests.llm.corpora import (
+    LABEL_SCHEMA,
+    ODD_TEXTS,
+    documents,
+    long_text,
+    made_up_words,
+    read_table,
+)
 
 
 def test_the_label_model_finds_accuracies_and_echoes_without_labels():
@@ -43,8 +50,10 @@ def test_held_out_documents_are_found_without_their_labels(spark, sample_dir):
     assert np.mean([predicted for toxic, predicted in checked if not toxic]) <= 0.02
 
     flipped = F.when(tables.fold(5) == 0, 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    docs = tables.documents(spark, sample_dir).withColumns({"lang": F.lit("?"), "source": F.lit("?")})
-    model = queries.toxicity_model(docs, tables.labels(spark, sample_dir).withColumn("toxic", flipped))
+    unknown = dict.fromkeys(["lang", "source"], F.lit("?"))
+    docs = tables.documents(spark, sample_dir).withColumns(unknown)
+    labels = tables.labels(spark, sample_dir).withColumn("toxic", flipped)
+    model = queries.toxicity_model(docs, labels)
     again = sorted_rows(docs.select("doc_id", toxicity_score("text", model)))
     assert [row[1] for row in again] == pytest.approx([row[2] for row in rows], abs=1e-6)
 

@@ -57,7 +57,8 @@ def test_clusters_copies_and_uneven_lengths_in_many_shards(spark, as_if_large, s
     points = rng.integers(-900, 900, (12, 4))[rng.integers(12, size=1500)]
     points = (points + rng.integers(-9, 9, points.shape)) * scale
     points[::3] = points[0]
-    table = with_clashes(spark.createDataFrame(pa.table({"vec_id": range(1500), "vector": [*points]})))
+    rows = pa.table({"vec_id": range(1500), "vector": [*points]})
+    table = with_clashes(spark.createDataFrame(rows))
     index = build_index(table, pivots=6, sample_size=200, shard_size=100)
     vectors = list(enumerate(points.tolist()))
     found = top_matches(index, table.where("vec_id % 20 = 0"), k=7)
@@ -72,7 +73,7 @@ def test_annuli_out_of_reach_are_never_scored():
     shard = pa.record_batch({"vec_id": range(20_000), "vector": [*points], "radius": radii})
     query = points[[12_345]]
     block = pa.record_batch(
-        {"vec_id": [-1], "vector": [*query], "radius": space.radii(query)[:, 0], "floor": [-(2**62)]}
+        {"vec_id": [-1], "vector": [*query], "radius": space.radii(query)[0], "floor": [-(2**62)]}
     )
     best, scored = search_shard(space, shard.sort_by("radius"), block, 3)
     expected = brute_force(list(enumerate(points.tolist())), [(-1, query[0].tolist())], 3)
