@@ -7,7 +7,7 @@ on evidence:
 - A portion, such as "(Half)" or "500 g", is known by its pattern.
 - A house name is a word that only ever stands first, and stands before a word that many other such
   words stand before, as "Udupi" and "Zaika" do before "Masala".
-- A misspelling is a rare word one edit from a common one, in a name that exists with the common one.
+- A misspelling is a rare word one edit from a common one, if the name exists with the common one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +32,7 @@ PORTION_PATTERNS = (
     r"\b(family|party|value)\s+pack\b",
     r"\bboxed\b",
 )
-# Common ingredients, flavours and styles. However rare in a menu, these are never dropped or changed.
+# Common ingredients, flavours and styles, which are never dropped or changed, however rare here.
 FOOD_WORDS = """
     almond aloo apple baked banana beef butter butterscotch caramel chana cheese chicken chilli
     chocolate coconut coffee cold corn crab curd dal egg fish fried fries garlic ghee ginger gobi
@@ -113,7 +113,8 @@ def _dishes(titles: DataFrame) -> DataFrame:
         {"word": F.substring_index("title", " ", 1), "rest": F.regexp_extract("title", " (.*)", 1)}
     )
     houses = Lookup(materialize(_houses(parted, vocabulary, proposals)), ["word"])
-    name = F.when(F.col("is_house") & _names_a_dish("rest", 1), F.col("rest")).otherwise(F.col("title"))
+    has_house = F.col("is_house") & _names_a_dish("rest", 1)
+    name = F.when(has_house, F.col("rest")).otherwise(F.col("title"))
     names = join_lookups(parted, houses, how="left").select("title", "count", name.alias("name"))
     return _corrected(materialize(names), proposals)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.rules import is_loadable
 from orderstar.operators.concurrency import run_together
-from orderstar.operators.joins import Lookup, join_lookups, missing_from, with_new_key
+from orderstar.operators.joins import missing_from, with_new_key
 from orderstar.operators.numbering import number_rows
 from orderstar.operators.partitioning import compacted
 from orderstar.quality.losses import refused_rows
@@ -103,8 +103,10 @@ def _quarantine(warehouse: Warehouse, refused: DataFrame) -> None:
 
 
 def _on_days_of(orders: DataFrame, star: Star) -> Star:
-    """The star with only the facts of those days that `orders` have too."""
-    dates = star.natural_keys(DATE)
-    days = dates.join(orders.select("order_date").distinct(), "order_date").select("date_id")
-    facts = join_lookups(star.facts, Lookup(days, ["date_id"], derived_from=dates))
-    return star.with_tables(fact_orders=facts)
+    """The star with only the facts of those days that `orders` have too.
+
+    The calendar bounds the days. As a list they reach the scan, which skips files of other days.
+    """
+    days = star.natural_keys(DATE).join(orders.select("order_date").distinct(), "order_date")
+    date_ids = [day.date_id for day in days.collect()]
+    return star.with_tables(fact_orders=star.facts.where(F.col("date_id").isin(date_ids)))

@@ -40,7 +40,8 @@ def repair_keys(warehouse: Warehouse) -> Star:
             twins = table.where(f"{key} != new_{key}")
             repaired[dimension.table] = star.members(dimension).join(twins, key, "left_anti")
 
-        staged = run_together(spark, *(partial(warehouse.stage, *item) for item in repaired.items()))
+        steps = (partial(warehouse.stage, table, rows) for table, rows in repaired.items())
+        staged = run_together(spark, *steps)
         require_sound_keys(Star.of(**dict(zip(repaired, staged))))
         _log_changes(warehouse, matched)
     for table in repaired:
@@ -62,7 +63,8 @@ def facts_with_repairs(warehouse: Warehouse) -> DataFrame:
 def _heirs(star: Star, dimension: Dimension) -> DataFrame:
     """Each member's id, and as `new_<id>` the smallest among itself and its twins."""
     key = dimension.id_column
-    members = star.folded_keys(dimension).select(key, F.struct(*dimension.natural_key).alias("name"))
+    name = F.struct(*dimension.natural_key).alias("name")
+    members = star.folded_keys(dimension).select(key, name)
     firsts = members.groupBy("name").agg(F.min(key).alias(f"new_{key}"))
     return materialize(join_lookups(members, Lookup(firsts, ["name"], members)).drop("name"))
 

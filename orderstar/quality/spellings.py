@@ -50,7 +50,7 @@ def variant_spellings(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) ->
 def respell(
     rows: DataFrame, spellings: DataFrame, columns: Sequence[str] = TEXT_COLUMNS
 ) -> DataFrame:
-    """Replace each value that the stored `spellings` list for its column with the `canonical` one."""
+    """Replace each value that the stored `spellings` list for its column by its `canonical`."""
 
     def lookup(column: str) -> Lookup:
         listed = spellings.where(F.col("column_name") == column).select("spelling", "canonical")

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderstar.operators.joins import join_null_safe
 from orderstar.operators.partitioning import spread
 from orderstar.session import setting
+from orderstar.sources.scratch import materialize
 from orderstar.sources.warehouse import Warehouse
 
 ROWS_PER_FILE = 1_000_000
@@ -34,16 +36,11 @@ def compact(warehouse: Warehouse, table: str, rows_per_file: int = ROWS_PER_FILE
         _restore_missing_rows(warehouse, table, copy, column)
 
     rows = warehouse.read(table)
-    before = _census(rows, column)
-    census = before.collect()
-    untidy = [
-        partition
-        for partition in census
-        if partition.largest > rows_per_file
-        or partition.files > 2 * -(-partition.rows // rows_per_file)
-    ]
-    if untidy:
-        old = in_partitions(rows, column, [partition[column] for partition in untidy])
+    before = materialize(_census(rows, column))
+    needed = F.ceil(F.col("rows") / rows_per_file)
+    untidy = before.where((F.col("largest") > rows_per_file) | (F.col("files") > 2 * needed))
+    if partitions := partition_values(untidy, column):
+        old = in_partitions(rows, column, partitions)
         new = warehouse.stage(copy, _in_files(old, column, untidy, rows_per_file), columns)
         if _checksums(new, column) != _checksums(old, column):
             raise CompactionError(f"the compacted copy of {warehouse.qualified(table)} differs")
@@ -53,11 +50,8 @@ def compact(warehouse: Warehouse, table: str, rows_per_file: int = ROWS_PER_FILE
             warehouse.overwrite_partitions(table, checked, columns)
         warehouse.drop(copy)
 
-    earlier = warehouse.spark.createDataFrame(census, before.schema).alias("earlier")
-    now = _census(warehouse.read(table), column).alias("now")
-    return now.join(earlier, F.expr(f"now.{column} <=> earlier.{column}")).selectExpr(
-        f"now.{column}", "earlier.files AS files_before", "now.files AS files_after"
-    )
+    after = _census(warehouse.read(table), column).selectExpr(column, "files AS files_after")
+    return join_null_safe(before.selectExpr(column, "files AS files_before"), after, columns)
 
 
 def in_partitions(rows: DataFrame, column: str, values: Sequence) -> DataFrame:
@@ -77,13 +71,14 @@ def _census(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _in_files(rows: DataFrame, column: str, census: list[Row], rows_per_file: int) -> DataFrame:
+def _in_files(rows: DataFrame, column: str, census: DataFrame, rows_per_file: int) -> DataFrame:
     """Deal each partition to as many tasks as it needs files, with room for uneven hashing."""
-    sizes = F.array(*(F.struct(F.lit(entry[column]), F.lit(entry.rows)) for entry in census))
-    size = F.filter(sizes, lambda entry: entry.col1.eqNullSafe(F.col(column)))[0].col2
+    size = F.col("rows")
     files = F.when(size > rows_per_file, F.ceil(size / (0.9 * rows_per_file))).otherwise(1)
-    dealt = rows.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), files))
-    return spread(dealt, column, "_file").drop("_file")
+    # A row per partition is less than the catalog itself holds in memory.
+    sized = join_null_safe(rows, F.broadcast(census.select(column, files.alias("_n"))), [column])
+    dealt = sized.withColumn("_file", F.pmod(F.xxhash64(*rows.columns), "_n"))
+    return spread(dealt, column, "_file").select(rows.columns)
 
 
 def _checksums(rows: DataFrame, column: str) -> set[Row]:

@@ -78,7 +78,7 @@ def write_awkward(folder: Path, seed: int = 1) -> str:
         "order_feed": [(k, rng.choice(arrivals), *_order(rng)) for k in range(400)],
         "order_export_lines": _export_lines(rng),
         "staged_facts": staged + staged[:20] + facts[:3],
-        "menu_listings": list(enumerate([*_ODD_VALUES["dish_name"], "with", "(Half)", "Dosa with"])),
+        "menu_listings": [*enumerate([*_ODD_VALUES["dish_name"], "with", "(Half)", "Dosa with"])],
         "hist_fact_orders": facts,
         "hist_dim_date": [date_member(date_id, day) for date_id, day in enumerate(days, 1)],
         "hist_dim_location": [

@@ -116,7 +116,8 @@ def test_a_stop_before_the_digests_counts_no_order_twice(warehouse, work_off, ta
     work_off(start, message(1), message(2))
     with fail_on_call(warehouse, "append", digest_table(table)):
         with pytest.raises(StreamingQueryException, match="Outage"):
-            work_off(start, message(3, city="BENGALURU"), message(4, rating=1), message(5, rating=1))
+            copies = message(4, rating=1), message(5, rating=1)
+            work_off(start, message(3, city="BENGALURU"), *copies)
     work_off(start)
     assert rows_of(warehouse.read(table).selectExpr(orders)) == [(2,)]
     assert warehouse.read(digest_table(table)).count() == 2
@@ -133,7 +134,8 @@ def test_a_flooded_order_is_combined_in_every_task_before_the_shuffle(spark, cap
 def test_a_stream_merges_its_small_files(warehouse, work_off, tmp_path, monkeypatch):
     monkeypatch.setattr(appends, "BATCHES_PER_GROUP", 3)
     for k in range(4):
-        write_parquet(tmp_path / f"{k}.parquet", FEED_SCHEMA, [message(k, rating=k), message(k + 9)])
+        messages = [message(k, rating=k), message(k + 9)]
+        write_parquet(tmp_path / f"{k}.parquet", FEED_SCHEMA, messages)
     work_off(live.keep_distinct_orders)
     for table in (live.ORDERS_TABLE, digest_table(live.ORDERS_TABLE)):
         assert warehouse.read(table).count() == 5
