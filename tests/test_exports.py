@@ -79,7 +79,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         (tmp_path / name).write_text("\r\n".join(line(rating_count=k + 1) for k in range(length)))
     blocks = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
     with settings(spark, blocks):
-        parsed = read_exports(spark, str(tmp_path))
+        parsed = read_exports(spark, str(tmp_path), by_header=False)
     assert parsed.where("line_no = rating_count").count() == parsed.count() == 343
 
 
