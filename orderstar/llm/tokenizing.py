@@ -2,11 +2,14 @@
 
 import hashlib
 import os
+import string
+import struct
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -14,9 +17,8 @@ from orderstar.llm.tasks import as_bytes, from_bytes
 
 # Ids travel as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-# A Python worker remembers the ids of so many words, of at most so many characters each.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_LENGTH = 40
+# A Python worker remembers so many bytes of words and their ids.
+REMEMBERED_BYTES = 48 * 2**20
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _BEFORE_LAST_OF_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
@@ -48,29 +50,38 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _never_merges_words(self._tokenizer)
-        self._known: dict[str, bytes] = {}
+        added = "".join(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+        self._is_stop = np.isin(np.arange(256), [*map(ord, set(string.punctuation) - set(added))])
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = as_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._by_word:
-            is_cut[_word_ends(data)] = True
+            is_cut[_word_ends(data, self._is_stop)] = True
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts, pa.large_string()).dictionary_encode()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        known = self._known.get
-        ids = [known(word) or self._tokenize(word) for word in words.dictionary.to_pylist()]
-        packed, offsets = as_bytes(pa.array(ids, pa.large_binary()).take(words.indices))
+        packed, offsets = as_bytes(self._ids_of(words.dictionary).take(words.indices))
         return packed.view(ID_TYPE), offsets[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        new_ids = pa.array([self._tokenize(word) for word in new.to_pylist()], pa.large_binary())
+        words, ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        # The words met first are mostly the common ones, so when memory is full the latest go.
+        is_full = words.nbytes + ids.nbytes > REMEMBERED_BYTES
+        kept = len(self._words) * 7 // 8 if is_full else len(words)
+        self._words, self._ids = words[:kept], ids[:kept]
+        return ids.take(places)
+
     def _tokenize(self, word: str) -> bytes:
         ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        packed = np.array(ids, ID_TYPE).tobytes()
-        if len(word) <= REMEMBERED_LENGTH:
-            self._known[word] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
@@ -87,16 +98,16 @@ def _never_merges_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or set(token.content) & set(" \n.,") for token in added)
+        and not any(t.rstrip or t.single_word or set(t.content) & set(" \n") for t in added)
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where a space or line feed follows a visible character, or `.` or `,` an ASCII letter."""
+def _word_ends(data: np.ndarray, is_stop: np.ndarray) -> np.ndarray:
+    """Where a space or line feed follows a visible character, or a stop byte an ASCII letter."""
     gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last = data[gaps - 1]
     maybe_space = (last > 127) & np.isin(data[gaps - 2], _BEFORE_LAST_OF_WIDE_SPACE)
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = np.flatnonzero(is_stop[data[1:]]) + 1
     lowered = data[stops - 1] | 0x20
     after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     return np.concatenate([gaps[(last > ord(" ")) & ~maybe_space], stops[after_letter]])
