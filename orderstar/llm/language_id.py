@@ -18,6 +18,7 @@ from orderstar.llm.suffix_automaton import PADDING, SuffixAutomaton
 from orderstar.llm.tasks import as_bytes, bounds_of, map_texts, text_function
 from orderstar.llm.words import plain_letters
 from orderstar.operators.partitioning import spread
+from orderstar.sources.scratch import materialize
 
 UNDETERMINED = "und"
 # Texts are parsed in lanes of so many bytes, side by side. A phrase ends where its lane does.
@@ -41,12 +42,20 @@ def fit_languages(
     """Learn every `lang` from its `text`s; rows without a language or a letter are ignored.
 
     The sample of a language is at most `sample_passages` distinct passages of 256 characters,
-    drawn by hash from anywhere in as many documents. Each task passes on only its own best draws,
-    so a dominant language is no hot key. An automaton takes about 1 MB by default; more than
-    `max_languages` of them raise an error.
+    drawn by hash from anywhere in as many documents. The scan lets only about twice that many of a
+    language through, so a dominant one is no hot key. An automaton takes about 1 MB by default;
+    more than `max_languages` of them raise an error.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    docs = _draw(usable.select("lang", "doc_id", "text"), sample_passages)
+    usable = usable.select("lang", "doc_id", "text")
+    lot = F.xxhash64("doc_id", "text")
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(lot).alias("count"))
+    sizes = materialize(sizes.limit(max_languages + 1))
+    if sizes.count() > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
+    is_lucky = F.pmod(lot, F.col("count")) < 2 * sample_passages
+    lucky = usable.join(F.broadcast(sizes), "lang").where(is_lucky).drop("count")
+    docs = _draw(lucky.distinct(), sample_passages)
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
     passages = docs.select("lang", F.explode(cut).alias("text")).distinct()
     passages = _draw(passages.where(F.col("text").rlike(_LETTER)), sample_passages)
@@ -54,9 +63,7 @@ def fit_languages(
     samples = spread(passages.groupBy("lang").agg(joined.alias("text")), "lang")
 
     schema = "lang string, symbol binary, target binary, size long"
-    built = map_texts(samples, _build_automata, schema).orderBy("lang").take(max_languages + 1)
-    if len(built) > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
+    built = map_texts(samples, _build_automata, schema).collect()
     return [
         Language(
             name,
@@ -64,7 +71,7 @@ def fit_languages(
             # However short the sample, a phrase costs no less than spelling out one byte.
             math.log2(size + 256),
         )
-        for name, symbol, target, size in built
+        for name, symbol, target, size in sorted(built)
     ]
 
 
