@@ -6,7 +6,7 @@
 3. A source's n-th slot is mapped to a block by a pseudorandom permutation, a new one per epoch.
 4. Slots and blocks are joined by block index.
 
-Only ids and sizes are shuffled, and no step groups by source, so a dominant one costs nothing extra.
+Only ids and sizes are shuffled, and never by source alone, so a dominant source is no hot key.
 """
 
 import math
@@ -44,7 +44,7 @@ class Mix(NamedTuple):
 
 
 def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
-    """A stored table of `doc_id`, `source` and `size`: by default the words of `text`, null as 0."""
+    """A stored table of `doc_id`, `source` and `size`, by default the words of `text`, or 0."""
     size = F.regexp_count("text", F.lit(WORD)) if size is None else size
     size = F.coalesce(size, F.lit(0)).cast("long")
     return materialize(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
@@ -118,8 +118,10 @@ def mix_sources(
         lambda batches: schedule.slots({n for batch in batches for n in batch["id"].to_pylist()}),
         "shard long, slot long, source_number int, epoch long, block long, slot_length long",
     )
+    # Spark's size estimate ignores that each shard became many slots, so it must not broadcast.
     segments = (
-        slots.join(_block_segments(placed, block_length), ["source_number", "block"])
+        _block_segments(placed, block_length)
+        .join(slots.hint("merge"), ["source_number", "block"])
         .withColumn("length", F.least("length", F.col("slot_length") - F.col("offset")))
         .where("length > 0")
         .select("shard", "slot", "offset", "source", "epoch", "row", "doc_id", "start", "length")
