@@ -26,11 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.llm.tasks import map_partitions
+from orderstar.operators.joins import fits_broadcast
 from orderstar.operators.partitioning import shuffle_partitions, spread
 from orderstar.sources.scratch import materialize
 
 QUERIES_PER_BLOCK = 1024
 VECTORS_PER_ANNULUS = 256
+LANES_PER_PIVOT = 128
 
 _NO_FLOOR = np.iinfo(np.int64).min
 # Distances are rounded, so every reach is widened by this share of the vectors' length.
@@ -113,9 +115,11 @@ def build_index(
 
     order = ("pivot", "radius", "vec_id")
     keyed = map_partitions(usable, key, "pivot int, radius double, vec_id long, vector array<long>")
-    ordered = keyed.repartitionByRange(shuffle_partitions(keyed), *order).sortWithinPartitions(*order)
+    ranges = keyed.repartitionByRange(shuffle_partitions(keyed), *order)
+    ordered = ranges.sortWithinPartitions(*order)
     shards = map_partitions(ordered, cut, "pivot int, inner double, outer double, vectors binary")
-    return PivotIndex(space, materialize(shards.withColumn("shard", F.monotonically_increasing_id())))
+    numbered = shards.withColumn("shard", F.monotonically_increasing_id())
+    return PivotIndex(space, materialize(numbered))
 
 
 def top_matches(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -127,7 +131,7 @@ def top_matches(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     queries = _usable(queries)
     first = _search(index, queries.withColumn("floor", F.lit(_NO_FLOOR)), k, home_only=True)
     floors = first.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
-    floored = queries.join(floors, "vec_id", "left")
+    floored = queries.join(floors.hint("shuffle_hash"), "vec_id", "left")
     floored = floored.withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
     return _search(index, floored, k, home_only=False)
 
@@ -194,7 +198,7 @@ def _search(index: PivotIndex, queries: DataFrame, k: int, home_only: bool) -> D
         innermost = F.min(F.struct("inner", "outer", "shard")).alias("first")
         directory = directory.groupBy("pivot").agg(innermost).select("pivot", "first.*")
     blocks = map_partitions(queries, route, "pivot int, near double, far double, vectors binary")
-    visits = blocks.join(directory, "pivot").where("near <= outer AND far >= inner")
+    visits = _by_pivot(blocks, materialize(directory)).where("near <= outer AND far >= inner")
     arrivals = index.shards.select("shard", F.lit(False).alias("is_block"), "vectors").union(
         visits.select("shard", F.lit(True), "vectors")
     )
@@ -204,6 +208,16 @@ def _search(index: PivotIndex, queries: DataFrame, k: int, home_only: bool) -> D
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _by_pivot(blocks: DataFrame, directory: DataFrame) -> DataFrame:
+    """Pivots are few, so a directory too large to broadcast is joined in many lanes per pivot."""
+    if fits_broadcast(directory):
+        return blocks.join(F.broadcast(directory), "pivot")
+    dealt = blocks.withColumn("lane", F.pmod(F.hash("vectors"), F.lit(LANES_PER_PIVOT)))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(LANES_PER_PIVOT - 1)))
+    copied = directory.withColumn("lane", every_lane)
+    return dealt.join(copied.hint("shuffle_hash"), ["pivot", "lane"])
+
+
 def _query_blocks(space: Space, batch: pa.RecordBatch, home_only: bool) -> Iterator[dict]:
     """For each pivot, blocks of queries of similar radius, and the radii that they can reach."""
     queries = _matrix(batch, space.dimensions)
