@@ -35,14 +35,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
 
     Known labels stay fixed and together weigh at least as much as the unknown ones, which keeps
     the hidden label from drifting to some other trait of the corpus. Without any, the fit starts
-    from the guess that two unrelated votes mean yes.
+    from the guess that two votes mean yes.
     """
     known = ~np.isnan(labels)
     boost = max(1, counts[~known].sum() / max(counts[known].sum(), 1))
     weights = counts * np.where(known, boost, 1)
-    shared = _mutual_information(votes, weights)
-    echoes = np.maximum((shared > 0.5 * np.diag(shared)).sum(axis=0), 1)
-    belief = np.where(votes @ (1 / echoes) > 1.5, 0.9, 0.01)
+    belief = _first_guess(votes, weights)
     if len(np.unique(labels[known])) == 2:
         belief = _maximise(votes[known], weights[known], labels[known]).posterior(votes)
     for _ in range(_STEPS):
@@ -56,6 +54,14 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def _first_guess(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Voters that echo each other share one vote, unless hardly any other voter ever speaks."""
+    shared = _mutual_information(votes, weights)
+    say = 1 / np.maximum((shared > 0.5 * np.diag(shared)).sum(axis=0), 1)
+    quorum = min(1.5, 0.5 * votes.any(axis=0) @ say)
+    return np.where((votes @ say > quorum) & (votes.sum(axis=1) >= 2), 0.9, 0.01)
+
+
 def _maximise(votes: np.ndarray, weights: np.ndarray, belief: np.ndarray) -> LabelModel:
     by_label = np.array([weights * (1 - belief), weights * belief])
     parents = _spanning_tree(sum(_mutual_information(votes, own) for own in by_label))
