@@ -21,7 +21,7 @@ from orderstar.sources.files import write_bytes
 from orderstar.sources.scratch import application_path
 
 # Working arrays are some ten times the size of their text. A longer text is a slice of its own.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 Columns = Mapping[str, Any]
 
@@ -108,3 +108,5 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     for start, end in pairwise([*starts.tolist(), len(texts)]):
         # Copied, as Arrow's `ascii_lower` garbles a cast slice whose bytes start inside a buffer.
         yield start, pa.concat_arrays([texts[start:end]]).cast(pa.large_string()).fill_null("")
+        # A worker outlives its task, and would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()

@@ -18,7 +18,7 @@ from orderstar.llm.tasks import as_bytes, from_bytes
 # Ids travel as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # A Python worker remembers so many bytes of words and their ids.
-REMEMBERED_BYTES = 48 * 2**20
+REMEMBERED_BYTES = 32 * 2**20
 
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _BEFORE_LAST_OF_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
