@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from orderstar.llm.label_model import LabelModel, fit_label_model, logistic
 from orderstar.llm.lexicons import STEM_MARK, count_terms, mine_lexicon
 from orderstar.llm.tasks import bounds_of, map_texts, text_function
-from orderstar.operators.partitioning import spread
 from orderstar.sources.scratch import materialize
 
 THRESHOLD = 0.5
 
 # Common English words of abuse, by voter.
 WORD_LISTS = {
-    "name_calling": "idiot idiots moron morons imbecile cretin loser losers jerk fool clown dumbass",
+    "insults": "idiot idiots moron morons imbecile cretin loser losers jerk fool clown dumbass",
     "contempt": "stupid dumb pathetic worthless disgusting vile scum trash filth vermin",
     "profanity": "fuck fucking shit bullshit bitch bastard asshole dickhead cunt wanker",
 }
@@ -96,8 +95,8 @@ def fit_toxicity(
     texts = docs.select("doc_id", "text").join(_drawn(marks, sample_size), "doc_id", "left")
     others = _drawn(docs.select("doc_id", F.lit(True).alias("drawn")).distinct(), sample_size)
     drawn = texts.join(others, "doc_id", "left").where("drawn OR label IS NOT NULL")
-    once = spread(drawn, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    sample = materialize(spread(once, "text").groupBy("text").agg(F.max("label").alias("label")))
+    once = drawn.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    sample = materialize(once.groupBy("text").agg(F.max("label").alias("label")))
 
     voters = Voters(mine_lexicon(sample.where("label IS NOT NULL"), lexicon_size))
     label_model = _weigh_voters(texts, voters)
