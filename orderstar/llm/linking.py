@@ -12,16 +12,17 @@ Only a bucket with very many members that are alike, yet not alike enough, costs
 work, and that work is bitmap comparisons spread over all tasks.
 """
 
+from collections.abc import Iterable
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.llm.shingles import bitmap_words, parity_bitmap, shingle_sets
-from orderstar.llm.tasks import map_partitions, map_texts
+from orderstar.llm.tasks import Columns, map_partitions, map_texts
 from orderstar.operators.components import connected_components
 from orderstar.operators.joins import Lookup, join_lookups
 from orderstar.operators.partitioning import spread
@@ -34,9 +35,11 @@ TILE = 250_000
 DOCUMENT_WEIGHT = 200
 # The first pass takes a document to so many of its buckets, whose parts then interlock.
 FIRST_BUCKETS = 3
-# So many links, 16 MB, are joined into groups by one task. More are contracted across the cluster.
+# Of the links left between roots, one task joins up so many, 16 MB. More take the whole cluster.
 LINKS_PER_TASK = 1_000_000
 
+_MEMBERSHIP = "node long, component long"
+
 
 class Similarity(NamedTuple):
     """Two texts are linked if `percent` of all their shingles of `shingle_words` are common."""
@@ -169,12 +172,29 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    if links.count() > LINKS_PER_TASK:
-        return materialize(connected_components(links).select("node", "component"))
-    return materialize(map_partitions(links.repartition(1), _join_up, "node long, component long"))
+    """Each linked `node` with the smallest that it reaches, its `component`.
+
+    A tile's links lie together, so joining up each batch where it is read settles most groups.
+    What is left are bridges between the roots that different batches gave to the same node.
+    """
+    stars = map_partitions(links, lambda batches: (_join_up([b]) for b in batches), _MEMBERSHIP)
+    least = F.min("component").over(Window.partitionBy("node"))
+    rooted = materialize(stars.repartition("node").distinct().withColumn("root", least))
+    bridges = rooted.where("component != root").select("component", "root").toDF("a", "b")
+    merged = _merged_roots(bridges).toDF("root", "component")
+    members = rooted.where("component = root").drop("component")
+    placed = join_lookups(members, Lookup(merged, ["root"]), how="left")
+    return materialize(placed.select("node", F.coalesce("component", "root").alias("component")))
+
+
+def _merged_roots(bridges: DataFrame) -> DataFrame:
+    if bridges.count() > LINKS_PER_TASK:
+        return materialize(connected_components(bridges).select("node", "component"))
+    together = bridges.repartition(1)
+    return materialize(map_partitions(together, lambda batches: [_join_up(batches)], _MEMBERSHIP))
 
 
-def _join_up(batches):
+def _join_up(batches: Iterable[pa.RecordBatch]) -> Columns:
     """Hook each link's larger root under the smaller one, and shorten paths, until all agree."""
     ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
     nodes, links = np.unique(np.vstack([np.empty((0, 2), np.int64), *ends]), return_inverse=True)
@@ -183,4 +203,4 @@ def _join_up(batches):
         np.minimum.at(parent, roots[:, 1], roots[:, 0])
         while (parent != parent[parent]).any():
             parent = parent[parent]
-    yield {"node": nodes, "component": nodes[parent]}
+    return {"node": nodes, "component": nodes[parent]}

@@ -2,7 +2,7 @@ import random
 import re
 import string
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -14,6 +14,7 @@ from orderstar.llm.hashing import scramble
 from orderstar.llm.linking import Similarity
 from orderstar.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from orderstar.llm.shingles import Banding, bitmap_words, parity_bitmap
+from tests.builders import frame
 from tests.comparison import in_order, rows_of, sorted_rows
 from tests.llm.corpora import ODD_TEXTS, documents, long_text, made_up_words, read_table
 
@@ -94,6 +95,17 @@ def test_a_large_family_is_joined_by_a_few_pairs_per_document(spark, monkeypatch
     assert max(emitted) <= 4 * 1500
 
 
+@pytest.mark.parametrize("links_per_task", [0, linking.LINKS_PER_TASK])
+def test_groups_are_joined_across_batches(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", links_per_task)
+    nodes = random.Random(8).sample(range(-50, 50), 60)
+    chain, star, pair = nodes[:20], nodes[20:58], nodes[58:]
+    links = [*pairwise(chain), *((star[0], leaf) for leaf in star[1:]), *[tuple(pair)] * 9]
+    scattered = frame(spark, "a bigint, b bigint", links).repartition(6)
+    expected = in_order((node, min(group)) for group in (chain, star, pair) for node in group)
+    assert sorted_rows(linking._components(scattered)) == expected
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
