@@ -22,6 +22,10 @@ from orderstar.sources.scratch import application_path
 
 # Working arrays are some ten times the size of their text. A longer text is a slice of its own.
 SLICE_BYTES = 2 * 2**20
+# A batch is held twice outside the heap, by the JVM and by its worker. Spark ends one just past
+# this size, so that it still fits a buffer of 8 MB.
+BATCH_BYTES = 7 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -50,6 +54,7 @@ def map_texts(
             for start, texts in _slices(batch["text"]):
                 yield step(batch.slice(start, len(texts)), texts)
 
+    _bound_batches(rows.sparkSession)
     return map_partitions(rows, run, schema)
 
 
@@ -59,6 +64,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Call
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(some) for _, some in _slices(texts)])
 
+    _bound_batches(SparkSession.active())
     return arrow_function(run, returns)
 
 
@@ -102,6 +108,12 @@ def ship_library(context: SparkContext) -> None:
     context.addPyFile(path)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Give the session `BATCH_BYTES`, unless it has a limit of its own. No result depends on it."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))

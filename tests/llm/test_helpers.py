@@ -14,6 +14,7 @@ from orderstar.llm.arrays import running_max, running_sum
 from orderstar.llm.hashing import permute
 from orderstar.llm.shingles import shingle_sets
 from orderstar.llm.words import WORD, plain_letters, split_words
+from orderstar.session import setting
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS
 
@@ -61,6 +62,23 @@ def test_slices_cover_a_batch_and_stay_small(monkeypatch):
     assert all(len("".join(some[1:])) < 10 for some in slices)
 
 
+def test_batches_of_long_texts_are_bounded_in_bytes(spark):
+    def measure(batch: pa.RecordBatch, texts: pa.Array):
+        return {"texts": [len(texts)], "held": [batch.get_total_buffer_size()]}
+
+    docs = spark.range(200, numPartitions=1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    slices = tasks.map_texts(docs, measure, "texts long, held long")
+    texts, held = slices.agg(F.sum("texts"), F.max("held")).first()
+    assert texts == 200 and held < 8 * 2**20
+
+
+def test_a_session_keeps_its_own_batch_limit(spark):
+    with setting(spark, tasks.BATCH_BYTES_SETTING, "1m"):
+        tasks.text_function(plain_letters, "string")
+        assert spark.conf.get(tasks.BATCH_BYTES_SETTING) == "1m"
+    spark.conf.unset(tasks.BATCH_BYTES_SETTING)
+
+
 def test_results_do_not_depend_on_the_slice_that_a_text_is_in(monkeypatch, vocabulary):
     def results() -> list[tuple]:
         found = []
