@@ -36,8 +36,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> Star:
     that cannot become facts go to `quarantined_messages`. Every step adds only what is missing,
     so a second run, also after a stop, adds nothing twice.
     """
-    stored = read_star(warehouse).facts
-    highest = stored.agg(*(F.max(key).alias(key) for key in ("order_id", *FOREIGN_KEYS))).first()
+    highest = warehouse.maxima(FACT_TABLE, ("order_id", *FOREIGN_KEYS))
     last_order_id = highest.order_id or 0
     with scratch_scope(warehouse.spark):
         orders, _ = run_together(

@@ -7,10 +7,11 @@ from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from orderstar.session import is_local
 from orderstar.sources import files
+from orderstar.sources.footers import column_maxima
 from orderstar.sources.scratch import scratch_path
 
 _STAGED = "__staged"
@@ -76,6 +77,10 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def maxima(self, table: str, columns: Sequence[str]) -> Row:
+        """The largest value in each of the integer `columns`, taken from the files' footers."""
+        return column_maxima(self.spark, self.qualified(self._current(table)), columns)
+
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the next version of `table` without publishing it, and return it for checking."""
         staged = table + _STAGED

@@ -24,6 +24,28 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
     assert [table.name for table in spark.catalog.listTables(warehouse.name)] == ["numbers"]
 
 
+def test_maxima_come_from_the_footers_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, "footers", str(tmp_path / "a 50% folder"))
+    warehouse.create("numbers", "id bigint, minus bigint")
+    assert warehouse.maxima("numbers", ["id", "minus"]) == (None, None)
+    warehouse.append("numbers", spark.range(5, 900, 1, 2).selectExpr("id", "-id AS minus"))
+    # The damage is made up for the test: it leaves the rows unreadable and the footers whole.
+    for file in (tmp_path / "a 50% folder").rglob("*.parquet"):
+        content = file.read_bytes()
+        file.write_bytes(content[:4] + bytes(200) + content[204:])
+        file.with_name(f".{file.name}.crc").unlink()
+    assert warehouse.maxima("numbers", ["id", "minus"]) == (899, -5)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.read("numbers").collect()
+
+
+def test_maxima_are_scanned_for_where_a_file_has_only_nulls(spark, warehouse):
+    for day, value in enumerate(["id", "CAST(NULL AS bigint)"]):
+        rows = spark.range(3, numPartitions=1).selectExpr(f"{value} AS value", f"{day} AS day")
+        warehouse.overwrite_partitions("numbers", rows, ["day"])
+        assert warehouse.maxima("numbers", ["value"]) == (2,)
+
+
 def test_a_failed_write_leaves_the_old_rows(spark, warehouse):
     warehouse.replace("numbers", spark.range(1))
     with pytest.raises(PySparkException):
