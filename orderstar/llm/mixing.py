@@ -15,6 +15,7 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,14 +97,7 @@ def mix_sources(
     """
     spark = sized.sparkSession
     sizes = source_sizes(sized)
-    starts = bounds_of(np.array(list(sizes.values()), np.int64)).tolist()
-    sources = spark.createDataFrame(
-        [
-            (source, number, size, starts[number], float(targets.get(source, 0)))
-            for number, (source, size) in enumerate(sizes.items())
-        ],
-        "name string, source_number int, source_size long, source_start long, target double",
-    )
+    sources = spark.createDataFrame(_source_table(sizes, targets))
     placed = with_running_total(
         sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name"),
         "size",
@@ -156,6 +150,19 @@ def whole_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return counted.select(F.inline(F.array_repeat("doc", "copies")))
 
 
+def _source_table(sizes: Mapping[Source, int], targets: Mapping[Source, float]) -> pa.Table:
+    """In Arrow, since Spark would start a second set of Python workers to read a list of rows."""
+    totals = np.array(list(sizes.values()), np.int64)
+    columns = {
+        "name": pa.array(list(sizes), pa.string()),
+        "source_number": np.arange(len(sizes), dtype=np.int32),
+        "source_size": totals,
+        "source_start": bounds_of(totals)[:-1],
+        "target": np.array([targets.get(source, 0) for source in sizes], float),
+    }
+    return pa.table(columns)
+
+
 def _block_segments(placed: DataFrame, block_length: int) -> DataFrame:
     """A row for each document and each block of its source that it reaches into."""
     end = F.col("running_total") - F.col("source_start")
