@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from orderstar.operators.partitioning import bounded_tasks
 from orderstar.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a task's rows from 0 in its lower 33 bits.
@@ -49,12 +50,14 @@ def _sliced(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """`rows` with their task's number and their position within it.
 
     They are written out because sort ranges are sampled and row order can differ in a retried
-    task: the slice sizes and the rows have to come from one and the same evaluation.
+    task: the slice sizes and the rows have to come from one and the same evaluation. That
+    evaluation includes whatever leads up to `rows`, such as a `distinct`, and so does its sizing.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
     position = F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
     marks = {"_slice": F.spark_partition_id(), "_position": position}
-    return materialize(ordered.withColumns(marks))
+    with bounded_tasks(rows):
+        return materialize(ordered.withColumns(marks))
 
 
 def _row_number(sliced: DataFrame) -> Column:

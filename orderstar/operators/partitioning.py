@@ -1,6 +1,23 @@
 """Sizing tasks where Spark's own measure, the bytes that come in, would mislead it."""
 
-from pyspark.sql import DataFrame
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from math import ceil
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderstar.session import setting
+
+# In a hash table or a sort, rows take ten to twenty times the bytes that they take in Parquet.
+STORED_BYTES_PER_TASK = 16 * 2**20
+# A shuffle has a block for each pair of tasks, so any more are left to the session to ask for.
+MOST_TASKS = 10_000
+
+_resizing = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_changed_settings: defaultdict[SparkSession, ExitStack] = defaultdict(ExitStack)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -16,3 +33,41 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 def compacted(rows: DataFrame) -> DataFrame:
     """Gather the few rows that a filter leaves, or every input split would write a tiny file."""
     return rows.hint("rebalance")
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[None]:
+    """Within the block, larger tables behind `rows` make more tasks instead of larger ones.
+
+    This holds for scans and shuffles, unless the session's own settings are finer already. Blocks
+    in several threads may overlap: the finest sizing holds until the last of them ends.
+    """
+    spark, stored = rows.sparkSession, _stored_bytes(rows)
+    per_task = max(STORED_BYTES_PER_TASK, ceil(stored / MOST_TASKS))
+    try:
+        with _resizing:
+            _open_blocks[spark] += 1
+            split = min(per_task, spark._jconf.filesMaxPartitionBytes())
+            partitions = max(ceil(stored / per_task), shuffle_partitions(rows))
+            change = _changed_settings[spark].enter_context
+            change(setting(spark, "spark.sql.files.maxPartitionBytes", str(split)))
+            change(setting(spark, "spark.sql.shuffle.partitions", str(partitions)))
+        yield
+    finally:
+        with _resizing:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _changed_settings.pop(spark, ExitStack()).close()
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the stored tables that `rows` reads, each once, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = {
+        leaf.semanticHash(): leaf.stats().sizeInBytes()
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName() == "LogicalRelation"
+    }
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size for size in sizes.values() if size != unknown)
